@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 ABSENT_DATE_PARTITION = (2026, 1)
 SHORT_DATE_PARTITION = (2026, 7)
 
+# Accuracy of approximate percentiles: relative rank error about 1 / accuracy.
+PERCENTILE_ACCURACY = 10_000
+
 # An integer as a lenient integer parser reads it: optional sign, digits, surrounding white space.
 _INT_PIECE = "^(?U)\\s*\\+?[0-9]+\\s*$"
 

@@ -13,9 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import gold as G
+from .operators import ingest
+from .operators import sentiment as SE
+from .operators.sentiment import Lexicon
 from .operators import silver as S
+from .plans import companies as CO
+from .plans import exhibits as EX
+from .plans import feed_reports as FR
+from .plans import identity as ID
+from .plans import learned as ML
+from .plans import quality as Q
 from .plans import reports as R
+from .plans import trends as T
 from .plans import views as V
+from .sources import feed
 from .sources.tables import load_table
 
 
@@ -151,3 +162,191 @@ def gold_sql_views(spark: SparkSession, base_dir: str,
                               "GROUP BY trading_signal") -> DataFrame:
     """Expose Gold and its four views to SQL and run a caller's query (default: watchlist by signal)."""
     return V.query_gold(spark, _gold(spark, base_dir), sql)
+
+
+# Feed ingestion and monitoring --------------------------------------------------------
+
+def _feed_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    polls = load_table(spark, base_dir, "feed_polls")
+    return feed.parse_feed(polls, load_table(spark, base_dir, "event_rules"), keep=("polled_at",))
+
+
+def parse_feed_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per entry of every readable feed poll, with Bronze fields and chosen item code."""
+    return _feed_entries(spark, base_dir).select(*feed.FEED_ENTRY_COLUMNS)
+
+
+def _ingested(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.feed_to_bronze(_feed_entries(spark, base_dir),
+                                 load_table(spark, base_dir, "seen_fingerprints"))
+
+
+def feed_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New 8-K filings from the feed, first sighting only, minus the seen set."""
+    return _ingested(spark, base_dir)
+
+
+def update_seen_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seen set merged with the fingerprints of this run's new filings."""
+    return ingest.merge_seen(load_table(spark, base_dir, "seen_fingerprints"), _ingested(spark, base_dir))
+
+
+def feed_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    polls = feed.parse_polls(load_table(spark, base_dir, "feed_polls"))
+    entries = feed.entry_fields(feed.explode_entries(polls), feed.rule_item_map(
+        load_table(spark, base_dir, "event_rules")), keep=("polled_at",))
+    return FR.poll_health(polls, entries)
+
+
+def feed_entry_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FR.entry_exposure(_feed_entries(spark, base_dir))
+
+
+def detection_latency_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FR.detection_latency_by_month(FR.first_detection(_feed_entries(spark, base_dir)))
+
+
+def detection_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FR.detection_latency_percentiles(FR.first_detection(_feed_entries(spark, base_dir)))
+
+
+def item_code_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FR.item_code_pairs(FR.first_detection(_feed_entries(spark, base_dir)))
+
+
+def feed_bronze_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    entries = _feed_entries(spark, base_dir).where(F.col("form_type") == "8-K") \
+        .select("accession_number").where(F.col("accession_number").isNotNull())
+    return FR.feed_bronze_reconcile(entries, _silver(spark, base_dir))
+
+
+# Company analytics ---------------------------------------------------------------
+
+def company_signal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.company_signal_profile(_gold(spark, base_dir))
+
+
+def top_filers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.top_filers(_silver(spark, base_dir))
+
+
+def company_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.company_name_variants(_silver(spark, base_dir))
+
+
+def approx_distinct_filers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.approx_distinct_filers_by_month(_silver(spark, base_dir))
+
+
+def approx_top_filers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.approx_top_filers(_silver(spark, base_dir))
+
+
+def cik_name_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ID.cik_name_components(_silver(spark, base_dir))
+
+
+# Quality, trends and latency -------------------------------------------------------------
+
+def duplicate_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.duplicate_filings(_silver(spark, base_dir))
+
+
+def label_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.label_changes(load_table(spark, base_dir, "sentiment_responses"))
+
+
+def unscored_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    attached = G.attach_responses(_silver(spark, base_dir), load_table(spark, base_dir, "sentiment_responses"))
+    return Q.unscored_filings(attached)
+
+
+def bronze_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.bronze_landing_volume(_parsed(spark, base_dir))
+
+
+def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = _parsed(spark, base_dir)
+    silver = S.to_silver(parsed, load_table(spark, base_dir, "event_rules"))
+    gold = G.silver_to_gold(silver, load_table(spark, base_dir, "sentiment_responses"))
+    return Q.reconcile_layers(parsed, silver, gold, V.signal_summary(gold), V.sector_intelligence(gold),
+                              V.watchlist(gold))
+
+
+def monthly_signal_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.monthly_signal_trend(_gold(spark, base_dir))
+
+
+def rule_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.rule_model_agreement(_gold(spark, base_dir))
+
+
+def event_signal_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.event_signal_mix(_gold(spark, base_dir))
+
+
+def late_filings_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.late_filings_by_month(_silver(spark, base_dir))
+
+
+def ingest_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.ingest_latency_percentiles(_silver(spark, base_dir))
+
+
+def rolling_bearish_30d(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.rolling_bearish_30d(_gold(spark, base_dir))
+
+
+def filing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.filing_gaps(_silver(spark, base_dir))
+
+
+# Classifier inputs and lexicon scoring ----------------------------------------------------
+
+def _lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
+    return Lexicon.from_table(load_table(spark, base_dir, "sentiment_lexicon"))
+
+
+def classifier_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SE.classifier_requests(_silver(spark, base_dir), load_table(spark, base_dir, "event_rules"))
+
+
+def narrative_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    requests = classifier_requests(spark, base_dir)
+    return SE.score_with_lexicon(requests, "narrative", _lexicon(spark, base_dir),
+                                 keep=["filing_id", "accession_number"])
+
+
+def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_size: int = 25) -> DataFrame:
+    """Score classifier requests with a Python classifier in batches (default: the lexicon rules)."""
+    requests = classifier_requests(spark, base_dir)
+    model = classifier or SE.LexiconClassifier(_lexicon(spark, base_dir))
+    scored = SE.score_batches(requests, "narrative", model, batch_size=batch_size)
+    return scored.select(
+        "filing_id", "accession_number", "text_chars",
+        F.coalesce("label", F.lit(G.FALLBACK_LABEL)).alias("sentiment_label"),
+        F.when(F.col("label").isNull(), F.lit(G.FALLBACK_CONFIDENCE)).otherwise(
+            F.round(F.coalesce(F.element_at("scores", F.initcap(F.lower("label"))),
+                               F.lit(G.FALLBACK_CONFIDENCE)), 4)).alias("sentiment_confidence"),
+        "failed")
+
+
+def exhibit_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EX.exhibit_lexicon_sentiment(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
+
+
+def exhibit_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    table = load_table(spark, base_dir, "sentiment_lexicon")
+    return EX.exhibit_term_counts(load_table(spark, base_dir, "filing_exhibits"), table, Lexicon.from_table(table))
+
+
+def lexicon_vs_analyst(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EX.lexicon_vs_analyst(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
+
+
+def exhibit_classifier_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EX.exhibit_classifier_inputs(load_table(spark, base_dir, "filing_exhibits"))
+
+
+def train_exhibit_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ML.train_and_predict(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
