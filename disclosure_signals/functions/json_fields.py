@@ -40,10 +40,16 @@ def is_blank(text: Column) -> Column:
     return text.rlike(_BLANK)
 
 
+def _wrapped_text(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]"))
+
+
 def parse_wrapped(text: Column) -> Column:
-    """``array<variant>``: [document, sentinel] when the text is one JSON value."""
-    wrapped = F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]"))
-    return F.from_json(wrapped, "array<variant>", STRICT_JSON_OPTIONS)
+    """``array<variant>``: [document, sentinel] when the text is one JSON value.
+
+    Uses the general JSON reader, which also accepts NaN and Infinity.
+    """
+    return F.from_json(_wrapped_text(text), "array<variant>", STRICT_JSON_OPTIONS)
 
 
 def single_valid(parsed: Column) -> Column:
@@ -52,6 +58,26 @@ def single_valid(parsed: Column) -> Column:
     return F.coalesce((F.size(parsed) == 2) & (sentinel == F.lit(_SENTINEL_TEXT)), F.lit(False))
 
 
+def parse_document(text: Column) -> tuple[Column, Column]:
+    """(valid, document variant) for a text that must be exactly one JSON value.
+
+    The fast path is the dedicated variant parser.  It rejects NaN and
+    Infinity literals, so only texts that fail it and mention one of them
+    take the general JSON reader.
+    """
+    fast = F.try_parse_json(_wrapped_text(text))
+    fast_valid = F.coalesce(
+        (F.try_variant_get(fast, "$[1]", "string") == F.lit(_SENTINEL_TEXT))
+        & F.variant_get(fast, "$[2]", "variant").isNull(), F.lit(False))
+    needs_slow = ~fast_valid & (text.contains("NaN") | text.contains("Infinity"))
+    slow = F.when(needs_slow, parse_wrapped(text))
+    slow_valid = F.coalesce(needs_slow & single_valid(slow), F.lit(False))
+    valid = fast_valid | slow_valid
+    doc = F.when(fast_valid, F.variant_get(fast, "$[0]", "variant")) \
+        .when(slow_valid, F.element_at(slow, 1))
+    return valid, doc
+
+
 def starts_with_object(text: Column) -> Column:
     """For a valid document: True when its single value is a JSON object."""
     return text.rlike("^" + _JSON_WS + "\\{")
@@ -67,37 +93,36 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_container(v: Column) -> Column:
-    k = kind(v)
+def is_container(k: Column) -> Column:
+    """True for an ARRAY or OBJECT type name."""
     return k.startswith("ARRAY") | k.startswith("OBJECT")
 
 
-def is_scalar_non_string(v: Column) -> Column:
-    """JSON null, number or boolean."""
-    k = kind(v)
+def is_scalar_non_string(k: Column) -> Column:
+    """True for the type name of a JSON null, number or boolean."""
     return (k == "VOID") | (k == "BOOLEAN") | (k == "DOUBLE") | (k == "FLOAT") | \
         k.startswith("DECIMAL") | k.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def python_text(v: Column, default: str) -> Column:
+def python_text(v: Column, k: Column, default: str) -> Column:
     """Render a JSON value as Python's ``str()`` would after a JSON load.
 
-    Absent gives ``default``; null gives 'None'; booleans 'True'/'False';
-    integers their decimal digits; strings as decoded; NaN/Infinity as
-    'nan'/'inf'/'-inf'; arrays and objects as compact JSON.
+    ``k`` is the value's type name (:func:`kind`).  Absent gives ``default``;
+    null gives 'None'; booleans 'True'/'False'; integers their decimal
+    digits; strings as decoded; NaN/Infinity as 'nan'/'inf'/'-inf'; arrays
+    and objects as compact JSON.
     """
-    k = kind(v)
     as_string = F.try_variant_get(v, "$", "string")
+    is_float = (k == "DOUBLE") | (k == "FLOAT")
     as_double = F.try_variant_get(v, "$", "double")
     return (
         F.when(v.isNull(), F.lit(default))
         .when(k == "STRING", as_string)
         .when(k == "VOID", F.lit("None"))
-        .when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True"))
-              .otherwise(F.lit("False")))
-        .when(((k == "DOUBLE") | (k == "FLOAT")) & F.isnan(as_double), F.lit("nan"))
-        .when(((k == "DOUBLE") | (k == "FLOAT")) & (as_double == float("inf")), F.lit("inf"))
-        .when(((k == "DOUBLE") | (k == "FLOAT")) & (as_double == float("-inf")), F.lit("-inf"))
+        .when(k == "BOOLEAN", F.when(as_string == "true", F.lit("True")).otherwise(F.lit("False")))
+        .when(is_float & F.isnan(as_double), F.lit("nan"))
+        .when(is_float & (as_double == float("inf")), F.lit("inf"))
+        .when(is_float & (as_double == float("-inf")), F.lit("-inf"))
         .when(k.startswith("ARRAY") | k.startswith("OBJECT"), F.to_json(v))
         .otherwise(as_string)
     )

@@ -32,8 +32,8 @@ from .sources.tables import load_table
 
 # Shared layers -------------------------------------------------------------------
 
-def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.parse_documents(load_table(spark, base_dir, "bronze_files"))
+def _parsed(spark: SparkSession, base_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    return S.parse_documents(load_table(spark, base_dir, "bronze_files"), carry=carry)
 
 
 def _silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def unscored_filings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.bronze_landing_volume(_parsed(spark, base_dir))
+    return Q.bronze_landing_volume(_parsed(spark, base_dir, carry=("size_bytes",)))
 
 
 def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:

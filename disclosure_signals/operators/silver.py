@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import json_fields as J
 from ..functions.dates import (ABSENT_DATE_PARTITION, SHORT_DATE_PARTITION, date_pieces,
                                piece_to_int)
+from ..sources.tables import spread
 from .lookup import lookup_join
 
 # The 11 Bronze keys and the text used when a key is absent.
@@ -64,60 +65,67 @@ def landed_documents(files: DataFrame) -> DataFrame:
     return files.where(in_layout(F.col("path")))
 
 
-def _filed_date_checks(fd: Column) -> tuple[Column, Column, Column]:
-    """(is_bad, year, month) for the filed_date variant of an object document."""
-    k = J.kind(fd)
+def _filed_date_checks(fd: Column, k: Column) -> tuple[Column, Column, Column]:
+    """(is_bad, year, month) from the filed_date variant ``fd`` and its type name ``k``."""
     text = F.try_variant_get(fd, "$", "string")
     p0, p1 = date_pieces(text)
     y, m = piece_to_int(p0), piece_to_int(p1)
     long_text = (k == "STRING") & (F.length(text) >= 10)
     array_len = F.size(F.try_variant_get(fd, "$", "array<variant>"))
-    is_array = k.startswith("ARRAY")
     bad = (
-        J.is_scalar_non_string(fd)
+        J.is_scalar_non_string(k)
         | k.startswith("OBJECT")
-        | (is_array & (array_len >= 10))
+        | (k.startswith("ARRAY") & (array_len >= 10))
         | (long_text & (p1.isNull() | y.isNull() | m.isNull()))
     )
     year = (F.when(fd.isNull(), F.lit(ABSENT_DATE_PARTITION[0]))
             .when(long_text, y).otherwise(F.lit(SHORT_DATE_PARTITION[0])))
     month = (F.when(fd.isNull(), F.lit(ABSENT_DATE_PARTITION[1]))
              .when(long_text, m).otherwise(F.lit(SHORT_DATE_PARTITION[1])))
-    return bad, year.cast("int"), month.cast("int")
+    return F.coalesce(bad, F.lit(False)), year.cast("int"), month.cast("int")
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
+def parse_documents(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse every laid-out document once; one row per file.
 
-    Columns: path, [modified_at, size_bytes,] reject_reason (NULL when
+    Columns: path, the ``carry`` columns of the input (such as
+    ``modified_at`` or ``size_bytes``), reject_reason (NULL when
     accepted), the 11 Bronze fields as text, filing_year, filing_month.
     Accepted and rejected rows come from the same projection, so the two
     outputs always reconcile with the number of files considered.
+
+    The work is staged in three projections (parse, extract each field and
+    its type once, render) so no expensive expression is evaluated twice.
     """
-    docs = landed_documents(files)
-    carried = [c for c in ("modified_at", "size_bytes") if c in files.columns]
-    content = F.col("content")
-    wrapped = J.parse_wrapped(content)
+    docs = spread(landed_documents(files))
+    carried = list(carry)
+    valid, doc = J.parse_document(F.col("content"))
     staged = docs.select(
-        "path", *carried, content.alias("_content"),
-        J.single_valid(wrapped).alias("_valid"),
-        F.element_at(wrapped, 1).alias("_doc"),
+        "path", *carried, J.is_blank(F.col("content")).alias("_blank"),
+        J.starts_with_object(F.col("content")).alias("_object"),
+        valid.alias("_valid"), doc.alias("_doc"),
     )
-    doc = F.col("_doc")
-    et = J.field(doc, "event_type")
-    fd = J.field(doc, "filed_date")
-    fd_bad, year, month = _filed_date_checks(fd)
+    values = staged.select(
+        "path", *carried, "_blank", "_object", "_valid",
+        *[J.field(F.col("_doc"), name).alias("_v_" + name) for name in BRONZE_COLUMNS])
+    typed = values.select("*", *[J.kind(F.col("_v_" + name)).alias("_k_" + name) for name in BRONZE_COLUMNS])
+    fd, fd_kind = F.col("_v_filed_date"), F.col("_k_filed_date")
+    fd_bad, year, month = _filed_date_checks(fd, fd_kind)
     reason = (
-        F.when(J.is_blank(F.col("_content")), F.lit("empty"))
+        F.when(F.col("_blank"), F.lit("empty"))
         .when(~F.col("_valid"), F.lit("invalid_json"))
-        .when(~J.starts_with_object(F.col("_content")), F.lit("not_object"))
-        .when(J.is_container(et), F.lit("bad_event_type"))
+        .when(~F.col("_object"), F.lit("not_object"))
+        .when(F.coalesce(J.is_container(F.col("_k_event_type")), F.lit(False)), F.lit("bad_event_type"))
         .when(fd_bad, F.lit("bad_filed_date"))
     )
-    fields = [J.python_text(J.field(doc, name), default).alias(name)
+    fields = [J.python_text(F.col("_v_" + name), F.col("_k_" + name), default).alias(name)
               for name, default in BRONZE_FIELDS]
-    return staged.select("path", *carried, reason.alias("reject_reason"), *fields,
-                         year.alias("filing_year"), month.alias("filing_month"))
+    parsed = F.struct(F.col("path"), *[F.col(c) for c in carried], reason.alias("reject_reason"), *fields,
+                      year.alias("filing_year"), month.alias("filing_month"))
+    # Filters on the parsed columns (accepted vs rejected) must not be pushed
+    # below the parse: Catalyst would inline the whole parse into the filter
+    # and evaluate it twice.  Predicate pushdown does not cross a generator.
+    return typed.select(F.inline(F.array(parsed)))
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:

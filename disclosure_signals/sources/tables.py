@@ -15,3 +15,17 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
     ensure_conf(spark)
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer partitions than the cluster can run.
+
+    CPU-heavy per-row work (JSON and XML parsing, regex scoring) on a table
+    stored as a few large row groups would otherwise run on a few cores.  At
+    scale the scan already has many more splits than cores and nothing is
+    shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
