@@ -27,7 +27,11 @@ from .plans import reports as R
 from .plans import trends as T
 from .plans import views as V
 from .sources import feed
-from .sources.tables import load_table
+from .session import scratch_path
+from .sources import layers as LY
+from .sources.tables import load_table, stream_table
+from .streaming import jobs as ST
+from .operators import upsert as UP
 
 
 # Shared layers -------------------------------------------------------------------
@@ -350,3 +354,75 @@ def exhibit_classifier_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_exhibit_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.train_and_predict(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
+
+
+
+# Layer maintenance ----------------------------------------------------------------------
+
+def silver_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver holding only the latest landed version of each accession number."""
+    parsed = _parsed(spark, base_dir, carry=("modified_at",))
+    return UP.latest_versions(S.to_silver(parsed, load_table(spark, base_dir, "event_rules"),
+                                          keep=("modified_at", "path"))).select(*S.SILVER_COLUMNS)
+
+
+def rebuild_gold_partition(spark: SparkSession, base_dir: str, year: int = 2026, month: int = 7) -> DataFrame:
+    """The Gold rows of one month, as a single-month backfill rewrites them."""
+    return LY.month_rows(_gold(spark, base_dir), year, month)
+
+
+# Streaming jobs ---------------------------------------------------------------------------
+
+def _stream_scratch(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_feed_ingest(spark: SparkSession, base_dir: str, horizon: str | None = None) -> DataFrame:
+    """Run continuous ingestion once over every landed poll; return what it appended to Bronze."""
+    out, checkpoint = _stream_scratch(spark, "feed-ingest")
+    polls = stream_table(spark, base_dir, "feed_polls", ST.FEED_POLL_SCHEMA)
+    ST.run_feed_ingest(polls, load_table(spark, base_dir, "event_rules"),
+                       load_table(spark, base_dir, "seen_fingerprints"), out, checkpoint, horizon=horizon)
+    return spark.read.schema(ST.INGEST_SCHEMA + ", landing_day string").json(out).select(*ST.INGEST_SCHEMA_COLUMNS)
+
+
+def stream_feed_ingest_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuous ingestion whose dedup state expires one day after ingestion time."""
+    return stream_feed_ingest(spark, base_dir, horizon="1 day")
+
+
+def _bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream_table(spark, base_dir, "bronze_files", ST.BRONZE_TABLE_SCHEMA)
+
+
+def stream_bronze_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming ETL once over every landed file; return the Silver rows it appended."""
+    out, checkpoint = _stream_scratch(spark, "bronze-to-silver")
+    ST.run_bronze_to_silver(_bronze_stream(spark, base_dir), load_table(spark, base_dir, "event_rules"),
+                            f"{out}/silver", f"{out}/quarantine", checkpoint)
+    return LY.read_silver(spark, f"{out}/silver").select(*S.SILVER_COLUMNS)
+
+
+def stream_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming sentiment job once; return the Gold rows it appended."""
+    out, checkpoint = _stream_scratch(spark, "signals")
+    ST.run_signals(_bronze_stream(spark, base_dir), load_table(spark, base_dir, "event_rules"),
+                   load_table(spark, base_dir, "sentiment_responses"), out, checkpoint)
+    return LY.read_gold(spark, out).select(*G.GOLD_COLUMNS)
+
+
+def stream_watchlist_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the alerting stream once; return the alerts it emitted."""
+    out, checkpoint = _stream_scratch(spark, "watchlist-alerts")
+    ST.run_watchlist_alerts(_bronze_stream(spark, base_dir), load_table(spark, base_dir, "event_rules"),
+                            load_table(spark, base_dir, "sentiment_responses"), out, checkpoint)
+    return spark.read.parquet(out).select(*V.WATCHLIST_COLUMNS)
+
+
+def stream_hourly_signal_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the live hourly counts once; return the published snapshot."""
+    out, checkpoint = _stream_scratch(spark, "hourly-signals")
+    ST.run_hourly_signal_counts(_bronze_stream(spark, base_dir), load_table(spark, base_dir, "event_rules"),
+                                load_table(spark, base_dir, "sentiment_responses"), out, checkpoint)
+    return spark.read.parquet(out).select("window_start", "trading_signal", "filing_count")

@@ -65,19 +65,21 @@ def recommended_action(label: Column, severity: Column) -> Column:
             .otherwise("ROUTINE"))
 
 
-def _join_key(accession: Column) -> Column:
+def _join_key(accession: Column, salt: Column | None = None) -> Column:
     """Join key that spreads rows without an accession instead of piling them on one reducer.
 
     Empty accessions never match a response; giving each such row its own
-    non-matching key keeps a large group of them from landing in one task.
+    non-matching key (a row id, or ``salt`` such as the source file path)
+    keeps a large group of them from landing in one task.
     """
-    return F.when(accession != "", accession).otherwise(
-        F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
+    spread = salt if salt is not None else F.monotonically_increasing_id().cast("string")
+    return F.when(accession != "", accession).otherwise(F.concat(F.lit("\u0000"), spread))
 
 
-def attach_responses(silver: DataFrame, responses: DataFrame) -> DataFrame:
+def attach_responses(silver: DataFrame, responses: DataFrame, salt_col: str | None = None) -> DataFrame:
     """Silver rows plus ``_resp_label``, ``_resp_scores`` and ``_has_response``."""
-    keyed = silver.withColumn("_join_key", _join_key(F.col("accession_number")))
+    salt = F.col(salt_col) if salt_col else None
+    keyed = silver.withColumn("_join_key", _join_key(F.col("accession_number"), salt))
     latest = latest_responses(responses)
     joined = keyed.join(latest, keyed["_join_key"] == latest["_resp_accession"], "left")
     return joined.withColumn("_has_response", F.col("_resp_accession").isNotNull()) \

@@ -25,7 +25,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     scale the scan already has many more splits than cores and nothing is
     shuffled.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet`` (a file or a folder of files) as a stream."""
+    ensure_conf(spark)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{{{name}.parquet}}")
