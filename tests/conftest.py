@@ -5,8 +5,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from disclosure_signals.session import build_session  # noqa: E402
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -15,6 +14,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from disclosure_signals.session import build_session
+
     session = build_session("local[*]", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
@@ -31,6 +32,4 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -128,8 +128,6 @@ def test_rules_applied(spark, built, sf001):
 def test_whole_table_matches_python_loader(spark, folder):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    if not os.path.isdir(base):
-        base = os.path.join(os.environ["TEST_DATA_DIR"], "..", folder)
     files = load_table(spark, base, "bronze_files")
     got = {r["path"]: r for r in S.parse_documents(files).collect()}
     expected = {}
