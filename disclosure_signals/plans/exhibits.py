@@ -8,6 +8,75 @@ from pyspark.sql import functions as F
 from ..functions.text import CLASSIFIER_CHAR_LIMIT, cut_chars, matched_terms
 from ..operators.sentiment import Lexicon, score_with_lexicon
 
+# Reference SQL (DuckDB dialect) over filing_exhibits and sentiment_lexicon.  Tokens are runs of
+# letters and '-', lower-cased, matched against the lexicon terms.
+_EXHIBIT_HITS_SQL = """
+WITH tokens AS (
+  SELECT exhibit_id, unnest(regexp_extract_all(lower(body), '[\\p{L}-]+')) AS term
+  FROM filing_exhibits
+), hits AS (
+  SELECT t.exhibit_id,
+         count(*) FILTER (WHERE l.polarity = 'POSITIVE') AS p,
+         count(*) FILTER (WHERE l.polarity = 'NEGATIVE') AS n
+  FROM tokens t JOIN sentiment_lexicon l ON t.term = l.term
+  GROUP BY t.exhibit_id
+), scored AS (
+  SELECT e.exhibit_id, e.accession_number, e.analyst_label,
+         CAST(coalesce(h.p, 0) AS INTEGER) AS positive_hits,
+         CAST(coalesce(h.n, 0) AS INTEGER) AS negative_hits
+  FROM filing_exhibits e LEFT JOIN hits h ON e.exhibit_id = h.exhibit_id
+), labelled AS (
+  SELECT *,
+         greatest(positive_hits - negative_hits, 0) AS rp,
+         greatest(negative_hits - positive_hits, 0) AS rn,
+         2 * least(positive_hits, negative_hits) AS rm,
+         positive_hits + negative_hits + 1.0 AS d
+  FROM scored
+)
+"""
+
+EXHIBIT_LEXICON_SENTIMENT_SQL = _EXHIBIT_HITS_SQL + """
+SELECT exhibit_id, accession_number, positive_hits, negative_hits,
+       CASE WHEN 1 >= greatest(rp, rn, rm) THEN 'NEUTRAL'
+            WHEN rm >= greatest(rp, rn) THEN 'MIXED'
+            WHEN rn >= rp THEN 'NEGATIVE' ELSE 'POSITIVE' END AS label,
+       rp / d AS positive, rn / d AS negative, 1 / d AS neutral, rm / d AS mixed
+FROM labelled
+"""
+
+LEXICON_VS_ANALYST_SQL = _EXHIBIT_HITS_SQL + """
+, lab AS (
+  SELECT analyst_label,
+         CASE WHEN 1 >= greatest(rp, rn, rm) THEN 'NEUTRAL'
+              WHEN rm >= greatest(rp, rn) THEN 'MIXED'
+              WHEN rn >= rp THEN 'NEGATIVE' ELSE 'POSITIVE' END AS lexicon_label
+  FROM labelled WHERE analyst_label IS NOT NULL
+)
+SELECT analyst_label, lexicon_label, count(*) AS exhibits,
+       count(*) / sum(count(*)) OVER (PARTITION BY analyst_label) AS share
+FROM lab GROUP BY analyst_label, lexicon_label
+"""
+
+EXHIBIT_TERM_COUNTS_SQL = """
+WITH tokens AS (
+  SELECT exhibit_id, unnest(regexp_extract_all(lower(body), '[\\p{L}-]+')) AS term
+  FROM filing_exhibits
+), per AS (
+  SELECT term, count(DISTINCT exhibit_id) AS exhibits, count(*) AS occurrences
+  FROM tokens GROUP BY term
+)
+SELECT l.term, l.polarity, CAST(coalesce(p.exhibits, 0) AS BIGINT) AS exhibits,
+       CAST(coalesce(p.occurrences, 0) AS BIGINT) AS occurrences
+FROM sentiment_lexicon l LEFT JOIN per p ON l.term = p.term
+"""
+
+EXHIBIT_CLASSIFIER_INPUTS_SQL = """
+SELECT exhibit_id, accession_number, substring(body, 1, 4800) AS text,
+       CAST(length(body) AS INTEGER) AS original_chars, length(body) > 4800 AS truncated
+FROM filing_exhibits
+WHERE lang = 'en'
+"""
+
 SCORED_COLUMNS = ["exhibit_id", "accession_number", "positive_hits", "negative_hits", "label",
                   "positive", "negative", "neutral", "mixed"]
 
