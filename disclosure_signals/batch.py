@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import gold as G
+from .operators import ingest as I
+from .operators import upsert as UP
 from .operators import silver as S
 from .plans import quality as Q
 from .plans import reports as R
 from .plans import views as V
+from .sources import feed as FEED
 from .sources import layers as LY
+from .sources import seen_store as SEEN
+from .session import scratch_path
 
 
 def run_etl(files: DataFrame, rules: DataFrame, silver_path: str, quarantine_path: str) -> dict[str, DataFrame]:
@@ -48,3 +54,61 @@ def run_reconcile(spark: SparkSession, files: DataFrame, silver_path: str, gold_
     written = spark.read.parquet(checks_path)
     Q.assert_reconciled(written)
     return written
+
+
+def run_feed_ingest(spark: SparkSession, polls: DataFrame, rules: DataFrame, seen_root: str,
+                    bronze_root: str) -> DataFrame:
+    """One ingestion run: land new 8-K filings in Bronze, then publish the grown seen set.
+
+    Bronze is only appended to.  The seen set is replaced by a new snapshot
+    after the landing committed; a run that dies in between lands the same
+    filings again on retry, which the Silver upsert collapses by accession.
+    """
+    seen = SEEN.read_seen(spark, seen_root)
+    new = I.feed_to_bronze(FEED.parse_feed(polls, rules, keep=("polled_at",)), seen)
+    staged = scratch_path(spark, "ingest")
+    new.write.parquet(staged)
+    landed = spark.read.parquet(staged)
+    LY.write_bronze(landed, bronze_root)
+    SEEN.write_seen(I.merge_seen(seen, landed), seen_root)
+    return landed
+
+
+UPSERT_COLUMNS = tuple(S.SILVER_COLUMNS) + UP.VERSION_COLUMNS
+
+
+def silver_versions(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """Silver rows of landed files, carrying the file's modified_at and path."""
+    return S.to_silver(S.parse_documents(files, carry=("modified_at",)), rules, keep=UP.VERSION_COLUMNS)
+
+
+def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_path: str) -> None:
+    """Merge a batch of Silver versions into the stored table, rewriting only the months it touches.
+
+    The merged months are staged under the checkpoint folder first (a job may
+    not overwrite files it is reading), then swapped in with dynamic
+    partition overwrite; a month whose rows all moved away is emptied.
+    Rerunning the same batch leaves the table unchanged.
+    """
+    batch = batch.select(*UPSERT_COLUMNS)
+    try:
+        existing = spark.read.parquet(silver_path).select(*UPSERT_COLUMNS)
+    except Exception:
+        existing = None
+    if existing is None:
+        LY.write_layer(UP.latest_versions(batch), silver_path, "overwrite")
+        return
+    staging = scratch_path(spark, "silver-merge")
+    touched = UP.touched_partitions(existing, batch)
+    touched.write.parquet(f"{staging}/months")
+    months = spark.read.parquet(f"{staging}/months")
+    scope = existing.join(F.broadcast(months), list(LY.PARTITION_COLUMNS), "left_semi")
+    LY.write_layer(UP.merge_batch(scope, batch), f"{staging}/rows", "overwrite")
+    merged = spark.read.parquet(f"{staging}/rows").select(*UPSERT_COLUMNS)
+    (merged.hint("rebalance", *LY.PARTITION_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*LY.PARTITION_COLUMNS).parquet(silver_path))
+    emptied = months.join(merged.select(*LY.PARTITION_COLUMNS).distinct(), list(LY.PARTITION_COLUMNS), "left_anti")
+    empty = spark.createDataFrame([], merged.drop(*LY.PARTITION_COLUMNS).schema)
+    for row in emptied.collect():
+        empty.write.mode("overwrite").parquet(
+            f"{silver_path.rstrip('/')}/filing_year={row['filing_year']}/filing_month={row['filing_month']}")
