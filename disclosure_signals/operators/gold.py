@@ -103,3 +103,46 @@ def derive_signals(df: DataFrame, label_col: str = "_resp_label", scores_col: st
 def silver_to_gold(silver: DataFrame, responses: DataFrame) -> DataFrame:
     """Gold rows (18 columns): one per Silver row."""
     return derive_signals(attach_responses(silver, responses)).select(*GOLD_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the Gold rows, over bronze_files, event_rules and
+# sentiment_responses: the latest response per accession gives label and confidence.
+def _gold_rows_sql() -> str:
+    from .silver import SILVER_ROWS_SQL
+    return "WITH silver AS (" + SILVER_ROWS_SQL + """),
+latest AS (
+  SELECT accession_number,
+         arg_max({'label': label, 'scores': scores}, {'t': requested_at, 'id': response_id}) AS latest
+  FROM sentiment_responses
+  WHERE accession_number IS NOT NULL AND accession_number <> ''
+  GROUP BY accession_number
+), joined AS (
+  SELECT s.*, l.latest.label AS raw_label, l.latest.scores AS raw_scores
+  FROM silver s LEFT JOIN latest l ON s.accession_number = l.accession_number
+)
+SELECT filing_id, company_name, cik, event_type, filed_date, item_code, filing_url, severity_score,
+       preliminary_sentiment AS rule_based_sentiment,
+       coalesce(raw_label, 'NEUTRAL') AS sentiment_label,
+       CAST(CASE WHEN raw_label IS NULL THEN 0.5
+            ELSE round(coalesce(CASE lower(raw_label) WHEN 'positive' THEN raw_scores.Positive
+                                                      WHEN 'negative' THEN raw_scores.Negative
+                                                      WHEN 'neutral' THEN raw_scores.Neutral
+                                                      WHEN 'mixed' THEN raw_scores.Mixed END, 0.5), 4)
+            END AS DOUBLE) AS sentiment_confidence,
+       CASE coalesce(raw_label, 'NEUTRAL') WHEN 'POSITIVE' THEN 'BULLISH' WHEN 'NEGATIVE' THEN 'BEARISH'
+            WHEN 'MIXED' THEN 'WATCH' ELSE 'NEUTRAL' END AS trading_signal,
+       CASE WHEN raw_label = 'NEGATIVE' AND severity_score >= 5 THEN 'IMMEDIATE_REVIEW'
+            WHEN raw_label = 'NEGATIVE' AND severity_score >= 4 THEN 'REVIEW'
+            WHEN raw_label = 'POSITIVE' AND severity_score >= 4 THEN 'MONITOR_OPPORTUNITY'
+            WHEN raw_label = 'MIXED' THEN 'MONITOR' ELSE 'ROUTINE' END AS recommended_action,
+       sector_relevance, is_high_severity, is_market_moving, filing_year, filing_month
+FROM joined
+"""
+
+
+GOLD_ROWS_SQL = _gold_rows_sql()
+
+
+def with_gold(select_sql: str) -> str:
+    """Reference SQL: ``select_sql`` evaluated over a ``gold`` relation built from the tables."""
+    return "WITH gold AS (" + GOLD_ROWS_SQL + ")\n" + select_sql

@@ -177,3 +177,184 @@ def to_silver(parsed: DataFrame, rules: DataFrame, version: str = ETL_VERSION,
 def bronze_to_silver(files: DataFrame, rules: DataFrame) -> DataFrame:
     """The ETL: landed files -> Silver rows (rejected documents are left out)."""
     return to_silver(parse_documents(files), rules)
+
+
+# Reference SQL (DuckDB dialect) for the parsed documents and the Silver rows, over the
+# bronze_files and event_rules tables.  A repeated key keeps its last occurrence; values are
+# rendered as Python shows a loaded JSON value.
+PARSED_DOCUMENTS_SQL = """
+WITH files AS (
+  SELECT path, content FROM bronze_files
+  WHERE regexp_matches(path, '^[^/]*/[^/_.][^/]*[.]json$')
+), checked AS (
+  SELECT path, content,
+         CASE WHEN regexp_matches(content, '^[\\s\\x0b\\x1c-\\x1f]*$') THEN 'empty'
+              WHEN NOT coalesce(json_valid(content), false) THEN 'invalid_json'
+              WHEN json_type(content::JSON) <> 'OBJECT' THEN 'not_object' END AS early
+  FROM files
+), kv AS (
+  SELECT c.path, e.key, e.value, e.type
+  FROM checked c, json_each(CASE WHEN c.early IS NULL THEN c.content ELSE '{}' END) e
+  QUALIFY row_number() OVER (PARTITION BY c.path, e.key ORDER BY e.id DESC) = 1
+), doc AS (
+  SELECT c.path, c.early,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'filing_id') AS v_filing_id,
+         max(kv.type) FILTER (WHERE kv.key = 'filing_id') AS t_filing_id,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'company_name') AS v_company_name,
+         max(kv.type) FILTER (WHERE kv.key = 'company_name') AS t_company_name,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'cik') AS v_cik,
+         max(kv.type) FILTER (WHERE kv.key = 'cik') AS t_cik,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'form_type') AS v_form_type,
+         max(kv.type) FILTER (WHERE kv.key = 'form_type') AS t_form_type,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'filed_date') AS v_filed_date,
+         max(kv.type) FILTER (WHERE kv.key = 'filed_date') AS t_filed_date,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'filed_datetime') AS v_filed_datetime,
+         max(kv.type) FILTER (WHERE kv.key = 'filed_datetime') AS t_filed_datetime,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'accession_number') AS v_accession_number,
+         max(kv.type) FILTER (WHERE kv.key = 'accession_number') AS t_accession_number,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'filing_url') AS v_filing_url,
+         max(kv.type) FILTER (WHERE kv.key = 'filing_url') AS t_filing_url,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'item_code') AS v_item_code,
+         max(kv.type) FILTER (WHERE kv.key = 'item_code') AS t_item_code,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'event_type') AS v_event_type,
+         max(kv.type) FILTER (WHERE kv.key = 'event_type') AS t_event_type,
+         max(CAST(kv.value AS VARCHAR)) FILTER (WHERE kv.key = 'ingested_at') AS v_ingested_at,
+         max(kv.type) FILTER (WHERE kv.key = 'ingested_at') AS t_ingested_at
+  FROM checked c LEFT JOIN kv ON c.path = kv.path
+  GROUP BY c.path, c.early
+), dated AS (
+  SELECT *,
+         CASE WHEN t_filed_date = 'VARCHAR' THEN v_filed_date::JSON ->> '$' END AS fd_text,
+         string_split(substring(CASE WHEN t_filed_date = 'VARCHAR' THEN v_filed_date::JSON ->> '$' END, 1, 10), '-') AS fd_parts
+  FROM doc
+), judged AS (
+  SELECT *,
+         CASE WHEN early IS NOT NULL THEN early
+              WHEN t_event_type IN ('ARRAY', 'OBJECT') THEN 'bad_event_type'
+              WHEN t_filed_date IN ('NULL', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE', 'OBJECT') THEN 'bad_filed_date'
+              WHEN t_filed_date = 'ARRAY' AND json_array_length(v_filed_date::JSON) >= 10 THEN 'bad_filed_date'
+              WHEN t_filed_date = 'VARCHAR' AND length(fd_text) >= 10 AND (
+                   len(fd_parts) < 2
+                   OR NOT regexp_matches(fd_parts[1], '^\\s*[+]?[0-9]+\\s*$')
+                   OR NOT regexp_matches(fd_parts[2], '^\\s*[+]?[0-9]+\\s*$')) THEN 'bad_filed_date'
+         END AS reject_reason
+  FROM dated
+)
+SELECT path, reject_reason,
+       CASE WHEN t_filing_id IS NULL THEN ''
+            WHEN t_filing_id = 'VARCHAR' THEN v_filing_id::JSON ->> '$'
+            WHEN t_filing_id = 'NULL' THEN 'None'
+            WHEN t_filing_id = 'BOOLEAN' THEN CASE WHEN v_filing_id = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_filing_id = 'NaN' THEN 'nan'
+            WHEN v_filing_id = 'Infinity' THEN 'inf'
+            WHEN v_filing_id = '-Infinity' THEN '-inf'
+            ELSE CAST(v_filing_id AS VARCHAR) END AS filing_id,
+       CASE WHEN t_company_name IS NULL THEN ''
+            WHEN t_company_name = 'VARCHAR' THEN v_company_name::JSON ->> '$'
+            WHEN t_company_name = 'NULL' THEN 'None'
+            WHEN t_company_name = 'BOOLEAN' THEN CASE WHEN v_company_name = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_company_name = 'NaN' THEN 'nan'
+            WHEN v_company_name = 'Infinity' THEN 'inf'
+            WHEN v_company_name = '-Infinity' THEN '-inf'
+            ELSE CAST(v_company_name AS VARCHAR) END AS company_name,
+       CASE WHEN t_cik IS NULL THEN ''
+            WHEN t_cik = 'VARCHAR' THEN v_cik::JSON ->> '$'
+            WHEN t_cik = 'NULL' THEN 'None'
+            WHEN t_cik = 'BOOLEAN' THEN CASE WHEN v_cik = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_cik = 'NaN' THEN 'nan'
+            WHEN v_cik = 'Infinity' THEN 'inf'
+            WHEN v_cik = '-Infinity' THEN '-inf'
+            ELSE CAST(v_cik AS VARCHAR) END AS cik,
+       CASE WHEN t_form_type IS NULL THEN '8-K'
+            WHEN t_form_type = 'VARCHAR' THEN v_form_type::JSON ->> '$'
+            WHEN t_form_type = 'NULL' THEN 'None'
+            WHEN t_form_type = 'BOOLEAN' THEN CASE WHEN v_form_type = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_form_type = 'NaN' THEN 'nan'
+            WHEN v_form_type = 'Infinity' THEN 'inf'
+            WHEN v_form_type = '-Infinity' THEN '-inf'
+            ELSE CAST(v_form_type AS VARCHAR) END AS form_type,
+       CASE WHEN t_filed_date IS NULL THEN ''
+            WHEN t_filed_date = 'VARCHAR' THEN v_filed_date::JSON ->> '$'
+            WHEN t_filed_date = 'NULL' THEN 'None'
+            WHEN t_filed_date = 'BOOLEAN' THEN CASE WHEN v_filed_date = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_filed_date = 'NaN' THEN 'nan'
+            WHEN v_filed_date = 'Infinity' THEN 'inf'
+            WHEN v_filed_date = '-Infinity' THEN '-inf'
+            ELSE CAST(v_filed_date AS VARCHAR) END AS filed_date,
+       CASE WHEN t_filed_datetime IS NULL THEN ''
+            WHEN t_filed_datetime = 'VARCHAR' THEN v_filed_datetime::JSON ->> '$'
+            WHEN t_filed_datetime = 'NULL' THEN 'None'
+            WHEN t_filed_datetime = 'BOOLEAN' THEN CASE WHEN v_filed_datetime = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_filed_datetime = 'NaN' THEN 'nan'
+            WHEN v_filed_datetime = 'Infinity' THEN 'inf'
+            WHEN v_filed_datetime = '-Infinity' THEN '-inf'
+            ELSE CAST(v_filed_datetime AS VARCHAR) END AS filed_datetime,
+       CASE WHEN t_accession_number IS NULL THEN ''
+            WHEN t_accession_number = 'VARCHAR' THEN v_accession_number::JSON ->> '$'
+            WHEN t_accession_number = 'NULL' THEN 'None'
+            WHEN t_accession_number = 'BOOLEAN' THEN CASE WHEN v_accession_number = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_accession_number = 'NaN' THEN 'nan'
+            WHEN v_accession_number = 'Infinity' THEN 'inf'
+            WHEN v_accession_number = '-Infinity' THEN '-inf'
+            ELSE CAST(v_accession_number AS VARCHAR) END AS accession_number,
+       CASE WHEN t_filing_url IS NULL THEN ''
+            WHEN t_filing_url = 'VARCHAR' THEN v_filing_url::JSON ->> '$'
+            WHEN t_filing_url = 'NULL' THEN 'None'
+            WHEN t_filing_url = 'BOOLEAN' THEN CASE WHEN v_filing_url = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_filing_url = 'NaN' THEN 'nan'
+            WHEN v_filing_url = 'Infinity' THEN 'inf'
+            WHEN v_filing_url = '-Infinity' THEN '-inf'
+            ELSE CAST(v_filing_url AS VARCHAR) END AS filing_url,
+       CASE WHEN t_item_code IS NULL THEN 'UNKNOWN'
+            WHEN t_item_code = 'VARCHAR' THEN v_item_code::JSON ->> '$'
+            WHEN t_item_code = 'NULL' THEN 'None'
+            WHEN t_item_code = 'BOOLEAN' THEN CASE WHEN v_item_code = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_item_code = 'NaN' THEN 'nan'
+            WHEN v_item_code = 'Infinity' THEN 'inf'
+            WHEN v_item_code = '-Infinity' THEN '-inf'
+            ELSE CAST(v_item_code AS VARCHAR) END AS item_code,
+       CASE WHEN t_event_type IS NULL THEN 'UNKNOWN'
+            WHEN t_event_type = 'VARCHAR' THEN v_event_type::JSON ->> '$'
+            WHEN t_event_type = 'NULL' THEN 'None'
+            WHEN t_event_type = 'BOOLEAN' THEN CASE WHEN v_event_type = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_event_type = 'NaN' THEN 'nan'
+            WHEN v_event_type = 'Infinity' THEN 'inf'
+            WHEN v_event_type = '-Infinity' THEN '-inf'
+            ELSE CAST(v_event_type AS VARCHAR) END AS event_type,
+       CASE WHEN t_ingested_at IS NULL THEN ''
+            WHEN t_ingested_at = 'VARCHAR' THEN v_ingested_at::JSON ->> '$'
+            WHEN t_ingested_at = 'NULL' THEN 'None'
+            WHEN t_ingested_at = 'BOOLEAN' THEN CASE WHEN v_ingested_at = 'true' THEN 'True' ELSE 'False' END
+            WHEN v_ingested_at = 'NaN' THEN 'nan'
+            WHEN v_ingested_at = 'Infinity' THEN 'inf'
+            WHEN v_ingested_at = '-Infinity' THEN '-inf'
+            ELSE CAST(v_ingested_at AS VARCHAR) END AS ingested_at,
+       CAST(CASE WHEN t_filed_date IS NULL THEN 2026
+                 WHEN t_filed_date = 'VARCHAR' AND length(fd_text) >= 10 THEN CAST(trim(fd_parts[1]) AS INTEGER)
+                 ELSE 2026 END AS INTEGER) AS filing_year,
+       CAST(CASE WHEN t_filed_date IS NULL THEN 1
+                 WHEN t_filed_date = 'VARCHAR' AND length(fd_text) >= 10 THEN CAST(trim(fd_parts[2]) AS INTEGER)
+                 ELSE 7 END AS INTEGER) AS filing_month
+FROM judged
+"""
+
+SILVER_ROWS_SQL = "WITH parsed AS (" + PARSED_DOCUMENTS_SQL + """)
+SELECT p.filing_id, p.company_name, p.cik, p.form_type, p.filed_date, p.filed_datetime,
+       p.accession_number, p.filing_url, p.item_code, p.event_type, p.ingested_at,
+       CAST(coalesce(r.severity_score, 1) AS INTEGER) AS severity_score,
+       coalesce(r.rule_sentiment, 'NEUTRAL') AS preliminary_sentiment,
+       coalesce(r.sector_relevance, 'GENERAL') AS sector_relevance,
+       coalesce(r.severity_score, 1) >= 4 AS is_high_severity,
+       coalesce(r.rule_sentiment, 'NEUTRAL') IN ('BEARISH', 'BULLISH', 'CRITICAL') AS is_market_moving,
+       'glue-etl-v1' AS etl_version, p.filing_year, p.filing_month
+FROM parsed p LEFT JOIN event_rules r ON p.event_type = r.event_type
+WHERE p.reject_reason IS NULL
+"""
+
+REJECTED_FILINGS_SQL = "SELECT path, reject_reason AS reason FROM (" + PARSED_DOCUMENTS_SQL + \
+    ") WHERE reject_reason IS NOT NULL"
+
+
+def with_silver(select_sql: str) -> str:
+    """Reference SQL: ``select_sql`` evaluated over a ``silver`` relation built from the tables."""
+    return "WITH silver AS (" + SILVER_ROWS_SQL + ")\n" + select_sql

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.rounding import mean_4dp
+from ..operators.gold import with_gold
+from ..operators.silver import with_silver
 from .ranking import top_k
 
 
@@ -30,7 +33,7 @@ def sentiment_distribution(gold: DataFrame) -> DataFrame:
     """Gold filings by trading signal and label, with mean confidence (4 decimals)."""
     return gold.groupBy("trading_signal", "sentiment_label").agg(
         F.count(F.lit(1)).alias("filing_count"),
-        F.round(F.avg("sentiment_confidence"), 4).alias("avg_confidence"))
+        mean_4dp(F.col("sentiment_confidence")).alias("avg_confidence"))
 
 
 def top_bearish(gold: DataFrame, n: int = 20) -> DataFrame:
@@ -74,3 +77,48 @@ def stage_counts(scanned: DataFrame, rejected: DataFrame, silver: DataFrame,
     return (count_of(scanned, "scanned").unionByName(count_of(rejected, "rejected"))
             .unionByName(count_of(silver, "silver")).unionByName(count_of(gold_scored, "gold"))
             .unionByName(scored))
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the input tables.
+EVENT_DISTRIBUTION_SQL = with_silver("""
+, c AS (SELECT event_type, preliminary_sentiment, severity_score, count(*) AS filing_count
+        FROM silver GROUP BY event_type, preliminary_sentiment, severity_score)
+SELECT CAST(row_number() OVER (ORDER BY severity_score DESC, filing_count DESC, event_type,
+                                        preliminary_sentiment) AS INTEGER) AS rank,
+       event_type, preliminary_sentiment, severity_score, filing_count
+FROM c ORDER BY rank LIMIT 20
+""")
+
+TOP_HIGH_SEVERITY_SQL = with_silver("""
+SELECT CAST(row_number() OVER (ORDER BY severity_score DESC, filing_id, company_name, event_type,
+                                        filed_date) AS INTEGER) AS rank,
+       filing_id, company_name, event_type, severity_score, preliminary_sentiment, filed_date
+FROM silver WHERE is_high_severity ORDER BY rank LIMIT 20
+""")
+
+SENTIMENT_DISTRIBUTION_SQL = with_gold("""
+SELECT trading_signal, sentiment_label, count(*) AS filing_count,
+       CAST((sum(CAST(round(sentiment_confidence * 10000) AS BIGINT)) * 2 + count(*)) // (count(*) * 2)
+            AS DOUBLE) / 10000 AS avg_confidence
+FROM gold GROUP BY trading_signal, sentiment_label
+""")
+
+TOP_BEARISH_SQL = with_gold("""
+SELECT CAST(row_number() OVER (ORDER BY severity_score DESC, sentiment_confidence DESC, filing_id,
+                                        company_name) AS INTEGER) AS rank,
+       filing_id, company_name, event_type, severity_score, sentiment_label, sentiment_confidence,
+       recommended_action
+FROM gold WHERE trading_signal = 'BEARISH' AND severity_score >= 4 ORDER BY rank LIMIT 20
+""")
+
+TOP_BULLISH_SQL = with_gold("""
+SELECT CAST(row_number() OVER (ORDER BY sentiment_confidence DESC, filing_id, company_name) AS INTEGER) AS rank,
+       filing_id, company_name, event_type, sentiment_confidence, recommended_action
+FROM gold WHERE trading_signal = 'BULLISH' ORDER BY rank LIMIT 10
+""")
+
+IMMEDIATE_REVIEW_SQL = with_gold("""
+SELECT CAST(row_number() OVER (ORDER BY filing_id, company_name, filed_date) AS INTEGER) AS rank,
+       filing_id, company_name, event_type, filed_date, trading_signal, sentiment_confidence
+FROM gold WHERE recommended_action = 'IMMEDIATE_REVIEW' ORDER BY rank LIMIT 20
+""")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.rounding import mean_int, mean_percent_1dp, percent_1dp
+from ..operators.gold import with_gold
 from .ranking import top_k
 
 INTELLIGENCE_COLUMNS = ["filing_id", "company_name", "event_type", "filed_date", "trading_signal",
@@ -15,7 +17,7 @@ DEFAULT_FEED_SIGNALS = ("BULLISH", "BEARISH")
 
 
 def _confidence_pct():
-    return F.round(F.col("sentiment_confidence") * 100, 1).alias("confidence_pct")
+    return percent_1dp(F.col("sentiment_confidence")).alias("confidence_pct")
 
 
 def filing_intelligence(gold: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def watchlist(gold: DataFrame, match: str = "any") -> DataFrame:
 
 def _measures():
     return [F.count(F.lit(1)).alias("filing_count"),
-            F.round(F.avg(F.col("sentiment_confidence") * 100), 1).alias("avg_confidence_pct"),
-            F.round(F.avg("severity_score"), 2).alias("avg_severity")]
+            mean_percent_1dp(F.col("sentiment_confidence")).alias("avg_confidence_pct"),
+            mean_int(F.col("severity_score"), 2).alias("avg_severity")]
 
 
 def signal_summary(gold: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def watchlist_kpis(watch: DataFrame) -> DataFrame:
     return watch.agg(
         F.count(F.lit(1)).alias("filing_count"),
         F.count_if(F.col("recommended_action") == "IMMEDIATE_REVIEW").alias("immediate_review"),
-        F.round(F.avg("severity_score"), 1).alias("avg_severity"))
+        mean_int(F.col("severity_score"), 1).alias("avg_severity"))
 
 
 def watchlist_severity_counts(watch: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def signal_action_rollup(gold: DataFrame) -> DataFrame:
     rolled = gold.rollup("trading_signal", "recommended_action").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("filing_count"),
-        F.round(F.avg(F.col("sentiment_confidence") * 100), 1).alias("avg_confidence_pct"))
+        mean_percent_1dp(F.col("sentiment_confidence")).alias("avg_confidence_pct"))
     return rolled.where(F.col("_gid") < 3).select(
         F.when(F.col("_gid") == 0, 2).otherwise(1).cast("int").alias("level"),
         "trading_signal", "recommended_action", "filing_count", "avg_confidence_pct")
@@ -149,3 +151,55 @@ def sector_signal_matrix(gold: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)))
     return pivoted.select("sector_relevance",
                           *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in SIGNALS])
+
+
+# Reference SQL (DuckDB dialect) for the views and dashboard figures, over the input tables.
+_INTELLIGENCE = """SELECT filing_id, company_name, event_type, filed_date, trading_signal,
+       CAST((CAST(round(sentiment_confidence * 10000) AS BIGINT) * 2 + 10) // 20 AS DOUBLE) / 10 AS confidence_pct, severity_score, recommended_action"""
+_WATCH_ANY = _INTELLIGENCE + ", filing_url FROM gold WHERE is_high_severity OR trading_signal = 'BEARISH'"
+_MEAN_PCT = ("CAST((sum(CAST(round(sentiment_confidence * 10000) AS BIGINT)) * 2 + count(*) * 10)"
+             " // (count(*) * 20) AS DOUBLE) / 10")
+_MEASURES = """count(*) AS filing_count, """ + _MEAN_PCT + """ AS avg_confidence_pct,
+       CAST((sum(severity_score) * 200 + count(*)) // (count(*) * 2) AS DOUBLE) / 100 AS avg_severity"""
+
+FILING_INTELLIGENCE_SQL = with_gold(_INTELLIGENCE + " FROM gold")
+FILTERED_FEED_SQL = with_gold(_INTELLIGENCE + " FROM gold WHERE trading_signal IN ('BULLISH', 'BEARISH')")
+WATCHLIST_SQL = with_gold(_WATCH_ANY)
+WATCHLIST_ALL_SQL = with_gold(_INTELLIGENCE + ", filing_url FROM gold WHERE is_high_severity AND trading_signal = 'BEARISH'")
+SIGNAL_SUMMARY_SQL = with_gold("SELECT trading_signal, recommended_action, " + _MEASURES +
+                               " FROM gold GROUP BY trading_signal, recommended_action")
+SECTOR_INTELLIGENCE_SQL = with_gold("SELECT sector_relevance, trading_signal, " + _MEASURES +
+                                    " FROM gold GROUP BY sector_relevance, trading_signal")
+FEED_KPIS_SQL = with_gold("""
+SELECT count(*) AS total_filings, count(*) FILTER (WHERE trading_signal = 'BEARISH') AS bearish_signals,
+       count(*) FILTER (WHERE trading_signal = 'BULLISH') AS bullish_signals,
+       count(*) FILTER (WHERE recommended_action = 'IMMEDIATE_REVIEW') AS immediate_review
+FROM gold""")
+SIGNAL_COUNTS_SQL = with_gold("SELECT trading_signal, count(*) AS filing_count FROM gold GROUP BY trading_signal")
+TOP_EVENT_TYPES_SQL = with_gold("""
+, c AS (SELECT event_type, count(*) AS filing_count FROM gold GROUP BY event_type)
+SELECT CAST(row_number() OVER (ORDER BY filing_count DESC, event_type) AS INTEGER) AS rank, event_type, filing_count
+FROM c ORDER BY rank LIMIT 10""")
+WATCHLIST_KPIS_SQL = with_gold("""
+, w AS (""" + _WATCH_ANY + """)
+SELECT count(*) AS filing_count, count(*) FILTER (WHERE recommended_action = 'IMMEDIATE_REVIEW') AS immediate_review,
+       CAST((sum(severity_score) * 20 + count(*)) // (count(*) * 2) AS DOUBLE) / 10 AS avg_severity
+FROM w""")
+WATCHLIST_SEVERITY_COUNTS_SQL = with_gold(", w AS (" + _WATCH_ANY + """)
+SELECT severity_score, count(*) AS filing_count FROM w GROUP BY severity_score""")
+WATCHLIST_ACTION_COUNTS_SQL = with_gold(", w AS (" + _WATCH_ANY + """)
+SELECT recommended_action, count(*) AS filing_count FROM w GROUP BY recommended_action""")
+SIGNAL_ACTION_ROLLUP_SQL = with_gold("""
+SELECT 2 AS level, trading_signal, recommended_action, count(*) AS filing_count, """ + _MEAN_PCT + """ AS avg_confidence_pct
+FROM gold GROUP BY trading_signal, recommended_action
+UNION ALL
+SELECT 1, trading_signal, NULL, count(*), """ + _MEAN_PCT + """
+FROM gold GROUP BY trading_signal""")
+SECTOR_TOTALS_SQL = with_gold("SELECT sector_relevance, count(*) AS filing_count FROM gold GROUP BY sector_relevance")
+SECTOR_SIGNAL_MATRIX_SQL = with_gold("""
+SELECT sector_relevance,
+       count(*) FILTER (WHERE trading_signal = 'BULLISH') AS BULLISH,
+       count(*) FILTER (WHERE trading_signal = 'BEARISH') AS BEARISH,
+       count(*) FILTER (WHERE trading_signal = 'NEUTRAL') AS NEUTRAL,
+       count(*) FILTER (WHERE trading_signal = 'WATCH') AS WATCH
+FROM gold GROUP BY sector_relevance""")
