@@ -338,8 +338,9 @@ SELECT path, reject_reason,
 FROM judged
 """
 
-SILVER_ROWS_SQL = "WITH parsed AS (" + PARSED_DOCUMENTS_SQL + """)
-SELECT p.filing_id, p.company_name, p.cik, p.form_type, p.filed_date, p.filed_datetime,
+def _silver_rows_sql(extra: str = "") -> str:
+    return "WITH parsed AS (" + PARSED_DOCUMENTS_SQL + """)
+SELECT """ + extra + """p.filing_id, p.company_name, p.cik, p.form_type, p.filed_date, p.filed_datetime,
        p.accession_number, p.filing_url, p.item_code, p.event_type, p.ingested_at,
        CAST(coalesce(r.severity_score, 1) AS INTEGER) AS severity_score,
        coalesce(r.rule_sentiment, 'NEUTRAL') AS preliminary_sentiment,
@@ -351,6 +352,12 @@ FROM parsed p LEFT JOIN event_rules r ON p.event_type = r.event_type
 WHERE p.reject_reason IS NULL
 """
 
+
+SILVER_ROWS_SQL = _silver_rows_sql()
+
+# Silver rows with the path of the file each came from.
+SILVER_ROWS_WITH_PATH_SQL = _silver_rows_sql("p.path AS source_path, ")
+
 REJECTED_FILINGS_SQL = "SELECT path, reject_reason AS reason FROM (" + PARSED_DOCUMENTS_SQL + \
     ") WHERE reject_reason IS NOT NULL"
 

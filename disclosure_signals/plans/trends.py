@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import PERCENTILE_ACCURACY, strict_utc_seconds, valid_date_prefix
-from ..functions.keys import company_key
+from ..functions.keys import company_key, company_key_sql
+from ..operators.gold import with_gold
+from ..operators.silver import with_silver
 
 
 def monthly_signal_trend(gold: DataFrame) -> DataFrame:
@@ -96,3 +98,57 @@ def filing_gaps(silver: DataFrame) -> DataFrame:
     gap = F.unix_timestamp(F.col("ts")) - F.unix_timestamp(strict_utc_seconds(previous))
     return joined.select("cik", "accession_number", "filed_datetime",
                          previous.alias("previous_filed_datetime"), gap.cast("bigint").alias("gap_seconds"))
+
+
+# Reference SQL (DuckDB dialect) for the trend reports, over the input tables.
+_ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+
+
+def _strict_sql(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, {_ISO}) THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S') END"
+
+
+MONTHLY_SIGNAL_TREND_SQL = with_gold("""
+SELECT filing_year, filing_month, trading_signal, count(*) AS filing_count,
+       count(*) FILTER (WHERE is_high_severity) AS high_severity_count
+FROM gold GROUP BY filing_year, filing_month, trading_signal""")
+
+RULE_MODEL_AGREEMENT_SQL = with_gold("""
+SELECT rule_based_sentiment, trading_signal, count(*) AS filing_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY rule_based_sentiment) AS share
+FROM gold GROUP BY rule_based_sentiment, trading_signal""")
+
+EVENT_SIGNAL_MIX_SQL = with_gold("""
+SELECT event_type, trading_signal, count(*) AS filing_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY event_type) AS share
+FROM gold GROUP BY event_type, trading_signal""")
+
+LATE_FILINGS_BY_MONTH_SQL = with_silver(""", t AS (
+  SELECT filing_year, filing_month,
+         epoch(""" + _strict_sql("ingested_at") + ") - epoch(" + _strict_sql("filed_datetime") + """) AS lag
+  FROM silver)
+SELECT filing_year, filing_month, count(*) AS timed_rows, count(*) FILTER (WHERE lag > 86400) AS late_rows,
+       CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM t WHERE lag IS NOT NULL GROUP BY filing_year, filing_month""")
+
+ROLLING_BEARISH_30D_SQL = with_gold(""", d AS (
+  SELECT """ + company_key_sql("cik") + """ AS cik,
+         CASE WHEN regexp_matches(substring(filed_date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN CAST(try_strptime(substring(filed_date, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+         trading_signal = 'BEARISH' AS bearish
+  FROM gold), c AS (
+  SELECT cik, day, count(*) AS n, count(*) FILTER (WHERE bearish) AS b FROM d
+  WHERE cik IS NOT NULL AND day IS NOT NULL GROUP BY cik, day)
+SELECT cik, day,
+       CAST(sum(n) OVER w AS BIGINT) AS filings_30d, CAST(sum(b) OVER w AS BIGINT) AS bearish_30d
+FROM c
+WINDOW w AS (PARTITION BY cik ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)""")
+
+FILING_GAPS_SQL = with_silver(""", d AS (
+  SELECT DISTINCT """ + company_key_sql("cik") + """ AS cik, accession_number, filed_datetime,
+         """ + _strict_sql("filed_datetime") + """ AS ts
+  FROM silver), k AS (SELECT * FROM d WHERE cik IS NOT NULL AND ts IS NOT NULL)
+SELECT cik, accession_number, filed_datetime,
+       lag(filed_datetime) OVER w AS previous_filed_datetime,
+       CAST(epoch(ts) - epoch(lag(ts) OVER w) AS BIGINT) AS gap_seconds
+FROM k WINDOW w AS (PARTITION BY cik ORDER BY filed_datetime, accession_number)""")

@@ -101,3 +101,12 @@ def rebuild_month(gold: DataFrame, path: str, year: int, month: int) -> None:
     """
     rows = month_rows(gold, year, month).drop(*PARTITION_COLUMNS)
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/filing_year={year}/filing_month={month}")
+
+
+def _rebuild_month_sql(year: int = 2026, month: int = 7) -> str:
+    from ..operators.gold import with_gold
+    return with_gold(f"SELECT * FROM gold WHERE filing_year = {year} AND filing_month = {month}")
+
+
+# Reference SQL (DuckDB dialect): the Gold rows a rebuild of July 2026 writes.
+REBUILD_GOLD_PARTITION_SQL = _rebuild_month_sql()
