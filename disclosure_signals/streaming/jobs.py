@@ -150,3 +150,23 @@ def run_hourly_signal_counts(files: DataFrame, rules: DataFrame, responses: Data
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, once, interval)
+
+
+# Reference SQL (DuckDB dialect): the final snapshot of the hourly counts, over the input tables.
+def _hourly_counts_sql() -> str:
+    from ..operators.silver import with_silver
+    return with_silver(""", latest AS (
+  SELECT accession_number,
+         arg_max({'label': label}, {'t': requested_at, 'id': response_id}).label AS label
+  FROM sentiment_responses WHERE accession_number IS NOT NULL AND accession_number <> ''
+  GROUP BY accession_number), t AS (
+  SELECT CASE WHEN regexp_matches(s.ingested_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(s.ingested_at, '%Y-%m-%dT%H:%M:%S') END AS ts,
+         CASE l.label WHEN 'POSITIVE' THEN 'BULLISH' WHEN 'NEGATIVE' THEN 'BEARISH' WHEN 'MIXED' THEN 'WATCH'
+              ELSE 'NEUTRAL' END AS trading_signal
+  FROM silver s LEFT JOIN latest l ON s.accession_number = l.accession_number)
+SELECT date_trunc('hour', ts) AS window_start, trading_signal, count(*) AS filing_count
+FROM t WHERE ts IS NOT NULL GROUP BY date_trunc('hour', ts), trading_signal""")
+
+
+HOURLY_SIGNAL_COUNTS_SQL = _hourly_counts_sql()
