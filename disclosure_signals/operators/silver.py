@@ -94,17 +94,22 @@ def parse_documents(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Accepted and rejected rows come from the same projection, so the two
     outputs always reconcile with the number of files considered.
 
-    The work is staged in three projections (parse, extract each field and
-    its type once, render) so no expensive expression is evaluated twice.
+    The work is staged (parse, extract each field and its type once, render)
+    so no expensive expression is evaluated twice.
     """
     docs = spread(landed_documents(files))
     carried = list(carry)
     valid, doc = J.parse_document(F.col("content"))
-    staged = docs.select(
-        "path", *carried, J.is_blank(F.col("content")).alias("_blank"),
+    parsed_once = F.struct(
+        F.col("path"), *[F.col(c) for c in carried],
+        J.is_blank(F.col("content")).alias("_blank"),
         J.starts_with_object(F.col("content")).alias("_object"),
-        valid.alias("_valid"), doc.alias("_doc"),
-    )
+        valid.alias("_valid"), doc.alias("_doc"))
+    # Filters on the parsed columns (accepted vs rejected) must not be pushed
+    # below the parse: Catalyst would inline the whole parse into the filter
+    # and evaluate it twice.  Predicate pushdown does not cross a generator,
+    # so the parse sits beneath one that carries just its result.
+    staged = docs.select(F.inline(F.array(parsed_once)))
     values = staged.select(
         "path", *carried, "_blank", "_object", "_valid",
         *[J.field(F.col("_doc"), name).alias("_v_" + name) for name in BRONZE_COLUMNS])
@@ -120,12 +125,8 @@ def parse_documents(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
     fields = [J.python_text(F.col("_v_" + name), F.col("_k_" + name), default).alias(name)
               for name, default in BRONZE_FIELDS]
-    parsed = F.struct(F.col("path"), *[F.col(c) for c in carried], reason.alias("reject_reason"), *fields,
-                      year.alias("filing_year"), month.alias("filing_month"))
-    # Filters on the parsed columns (accepted vs rejected) must not be pushed
-    # below the parse: Catalyst would inline the whole parse into the filter
-    # and evaluate it twice.  Predicate pushdown does not cross a generator.
-    return typed.select(F.inline(F.array(parsed)))
+    return typed.select("path", *carried, reason.alias("reject_reason"), *fields,
+                        year.alias("filing_year"), month.alias("filing_month"))
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:
