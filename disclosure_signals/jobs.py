@@ -76,88 +76,109 @@ def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver filings by event type, rule sentiment and severity: most severe and most frequent first, top 20."""
     return R.event_distribution(_silver(spark, base_dir))
 
 
 def top_high_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most severe high-severity Silver filings (ties broken by id, company, type, date)."""
     return R.top_high_severity(_silver(spark, base_dir))
 
 
 def sentiment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold filings by trading signal and classifier label, with mean confidence."""
     return R.sentiment_distribution(_gold(spark, base_dir))
 
 
 def top_bearish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 strongest high-severity bearish signals."""
     return R.top_bearish(_gold(spark, base_dir))
 
 
 def top_bullish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 most confident bullish signals."""
     return R.top_bullish(_gold(spark, base_dir))
 
 
 def immediate_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 20 filings, by filing id, whose recommended action is immediate review."""
     return R.immediate_review(_gold(spark, base_dir))
 
 
 # Views and dashboard figures ------------------------------------------------------------
 
 def filing_intelligence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every Gold filing with signal, confidence in percent, severity and action (the feed view)."""
     return V.filing_intelligence(_gold(spark, base_dir))
 
 
 def filtered_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed view limited to BULLISH and BEARISH signals (an empty choice keeps every row)."""
     return V.filtered_feed(_gold(spark, base_dir))
 
 
 def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High-severity or bearish filings with their links (the watchlist view)."""
     return V.watchlist(_gold(spark, base_dir), match="any")
 
 
 def watchlist_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strict watchlist: filings that are both high-severity and bearish."""
     return V.watchlist(_gold(spark, base_dir), match="all")
 
 
 def signal_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filing count, mean confidence and mean severity per signal and action."""
     return V.signal_summary(_gold(spark, base_dir))
 
 
 def sector_intelligence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filing count, mean confidence and mean severity per sector and signal."""
     return V.sector_intelligence(_gold(spark, base_dir))
 
 
 def feed_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures of the feed page: total, bearish, bullish and immediate-review filings."""
     return V.feed_kpis(V.filing_intelligence(_gold(spark, base_dir)))
 
 
 def signal_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filings per trading signal."""
     return V.signal_counts(V.filing_intelligence(_gold(spark, base_dir)))
 
 
 def top_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent event types with their counts."""
     return V.top_event_types(V.filing_intelligence(_gold(spark, base_dir)))
 
 
 def watchlist_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures of the watchlist page: filings, immediate reviews and mean severity."""
     return V.watchlist_kpis(V.watchlist(_gold(spark, base_dir)))
 
 
 def watchlist_severity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watchlist filings per severity, lowest first."""
     return V.watchlist_severity_counts(V.watchlist(_gold(spark, base_dir)))
 
 
 def watchlist_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watchlist filings per recommended action."""
     return V.watchlist_action_counts(V.watchlist(_gold(spark, base_dir)))
 
 
 def signal_action_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signal and signal/action levels with filing counts and weighted mean confidence (treemap data)."""
     return V.signal_action_rollup(_gold(spark, base_dir))
 
 
 def sector_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filings per sector, summed over signals."""
     return V.sector_totals(V.sector_intelligence(_gold(spark, base_dir)))
 
 
 def sector_signal_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector by signal filing counts, one column per signal."""
     return V.sector_signal_matrix(_gold(spark, base_dir))
 
 
@@ -196,6 +217,7 @@ def update_seen_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: polls, failed and malformed polls, entries and first-ever listings."""
     polls = feed.parse_polls(load_table(spark, base_dir, "feed_polls"))
     entries = feed.entry_fields(feed.explode_entries(polls), feed.rule_item_map(
         load_table(spark, base_dir, "event_rules")), keep=("polled_at",))
@@ -203,22 +225,27 @@ def feed_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_entry_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accession: how many polls listed it, first and last poll time, and its form."""
     return FR.entry_exposure(_feed_entries(spark, base_dir))
 
 
 def detection_latency_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from a filing's feed publication stamp to the first poll that listed it, by month."""
     return FR.detection_latency_by_month(FR.first_detection(_feed_entries(spark, base_dir)))
 
 
 def detection_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of detection latency per month."""
     return FR.detection_latency_percentiles(FR.first_detection(_feed_entries(spark, base_dir)))
 
 
 def item_code_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of item codes disclosed together in one 8-K filing, with filing counts."""
     return FR.item_code_pairs(FR.first_detection(_feed_entries(spark, base_dir)))
 
 
 def feed_bronze_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """8-K accessions listed in the feed but missing from Silver, and the reverse."""
     entries = _feed_entries(spark, base_dir).where(F.col("form_type") == "8-K") \
         .select("accession_number").where(F.col("accession_number").isNotNull())
     return FR.feed_bronze_reconcile(entries, _silver(spark, base_dir))
@@ -227,49 +254,60 @@ def feed_bronze_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 # Company analytics ---------------------------------------------------------------
 
 def company_signal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company: filings by signal, immediate reviews, worst severity and event types."""
     return CO.company_signal_profile(_gold(spark, base_dir))
 
 
 def top_filers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 companies with the most Silver filings."""
     return CO.top_filers(_silver(spark, base_dir))
 
 
 def company_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies whose filings spell the name in two or more ways, with the usual spelling."""
     return CO.company_name_variants(_silver(spark, base_dir))
 
 
 def approx_distinct_filers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct filing companies per partition month (HyperLogLog++)."""
     return CO.approx_distinct_filers_by_month(_silver(spark, base_dir))
 
 
 def approx_top_filers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies holding a large share of keyed Silver filings, found with a frequent-items sketch."""
     return CO.approx_top_filers(_silver(spark, base_dir))
 
 
 def cik_name_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of company keys and folded names that co-occur in filings."""
     return ID.cik_name_components(_silver(spark, base_dir))
 
 
 # Quality, trends and latency -------------------------------------------------------------
 
 def duplicate_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accessions landed in Bronze more than once, with how often and when."""
     return Q.duplicate_filings(_silver(spark, base_dir))
 
 
 def label_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accessions whose classifier label changed between repeated scoring requests."""
     return Q.label_changes(load_table(spark, base_dir, "sentiment_responses"))
 
 
 def unscored_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver accessions that took the classifier fallback, with the cause."""
     attached = G.attach_responses(_silver(spark, base_dir), load_table(spark, base_dir, "sentiment_responses"))
     return Q.unscored_filings(attached)
 
 
 def bronze_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing folder: files, bytes and rejected documents."""
     return Q.bronze_landing_volume(_parsed(spark, base_dir, carry=("size_bytes",)))
 
 
 def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five row-count checks across Bronze, Silver, Gold and the views."""
     parsed = _parsed(spark, base_dir)
     silver = S.to_silver(parsed, load_table(spark, base_dir, "event_rules"))
     gold = G.silver_to_gold(silver, load_table(spark, base_dir, "sentiment_responses"))
@@ -278,30 +316,37 @@ def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_signal_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signals per filing month with the high-severity count."""
     return T.monthly_signal_trend(_gold(spark, base_dir))
 
 
 def rule_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule sentiment against classifier signal, with shares within each rule sentiment."""
     return T.rule_model_agreement(_gold(spark, base_dir))
 
 
 def event_signal_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classifier signals per event type, with shares within each event type."""
     return T.event_signal_mix(_gold(spark, base_dir))
 
 
 def late_filings_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filings landed more than a day after filing, and the worst lag, per month."""
     return T.late_filings_by_month(_silver(spark, base_dir))
 
 
 def ingest_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile filing-to-landing delay per month."""
     return T.ingest_latency_percentiles(_silver(spark, base_dir))
 
 
 def rolling_bearish_30d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and filing day: filings and bearish signals in the trailing 30 days."""
     return T.rolling_bearish_30d(_gold(spark, base_dir))
 
 
 def filing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time since the same company's previous filing, per filing."""
     return T.filing_gaps(_silver(spark, base_dir))
 
 
@@ -312,10 +357,12 @@ def _lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
 
 
 def classifier_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The narrative each Silver filing sends to the classifier, cut to 4,800 characters."""
     return SE.classifier_requests(_silver(spark, base_dir), load_table(spark, base_dir, "event_rules"))
 
 
 def narrative_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon label and class scores of each classifier request."""
     requests = classifier_requests(spark, base_dir)
     return SE.score_with_lexicon(requests, "narrative", _lexicon(spark, base_dir),
                                  keep=["filing_id", "accession_number"])
@@ -336,23 +383,28 @@ def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_
 
 
 def exhibit_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon label and class scores of each whole exhibit text."""
     return EX.exhibit_lexicon_sentiment(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
 
 
 def exhibit_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lexicon term: exhibits containing it and total occurrences."""
     table = load_table(spark, base_dir, "sentiment_lexicon")
     return EX.exhibit_term_counts(load_table(spark, base_dir, "filing_exhibits"), table, Lexicon.from_table(table))
 
 
 def lexicon_vs_analyst(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion matrix of lexicon labels against analyst labels on exhibits."""
     return EX.lexicon_vs_analyst(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
 
 
 def exhibit_classifier_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """English exhibits cut to the classifier limit, with what was cut."""
     return EX.exhibit_classifier_inputs(load_table(spark, base_dir, "filing_exhibits"))
 
 
 def train_exhibit_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels for unlabelled exhibits from a model learned on analyst-labelled ones."""
     return ML.train_and_predict(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
 
 

@@ -149,22 +149,31 @@ def rule_columns(rules: DataFrame) -> DataFrame:
     )
 
 
+def flag_high_severity(df: DataFrame, threshold: int = HIGH_SEVERITY_THRESHOLD) -> DataFrame:
+    """``is_high_severity``: severity_score at or above ``threshold``."""
+    return df.withColumn("is_high_severity", F.col("severity_score") >= threshold)
+
+
+def flag_market_moving(df: DataFrame) -> DataFrame:
+    """``is_market_moving``: the rule sentiment is BEARISH, BULLISH or CRITICAL."""
+    return df.withColumn("is_market_moving", F.col("preliminary_sentiment").isin(*MARKET_MOVING_SENTIMENTS))
+
+
 def apply_event_rules(filings: DataFrame, rules: DataFrame) -> DataFrame:
     """Severity, rule sentiment, sector and the two flags from the rule table.
 
-    A broadcast left join on the exact event_type text; types missing from
-    the table get severity 1, NEUTRAL and GENERAL.
+    One broadcast left join on the exact event_type text serves all three
+    lookups; types missing from the table get severity 1, NEUTRAL and GENERAL.
     """
     joined = lookup_join(filings, rule_columns(rules), "event_type", "left")
     severity = F.coalesce(F.col("_rule_severity"), F.lit(DEFAULT_SEVERITY)).cast("int")
     sentiment = F.coalesce(F.col("_rule_sentiment"), F.lit(DEFAULT_RULE_SENTIMENT))
-    return (joined
-            .withColumn("severity_score", severity)
-            .withColumn("preliminary_sentiment", sentiment)
-            .withColumn("sector_relevance", F.coalesce(F.col("_rule_sector"), F.lit(DEFAULT_SECTOR)))
-            .withColumn("is_high_severity", F.col("severity_score") >= HIGH_SEVERITY_THRESHOLD)
-            .withColumn("is_market_moving", F.col("preliminary_sentiment").isin(*MARKET_MOVING_SENTIMENTS))
-            .drop("_rule_severity", "_rule_sentiment", "_rule_sector"))
+    looked_up = (joined
+                 .withColumn("severity_score", severity)
+                 .withColumn("preliminary_sentiment", sentiment)
+                 .withColumn("sector_relevance", F.coalesce(F.col("_rule_sector"), F.lit(DEFAULT_SECTOR)))
+                 .drop("_rule_severity", "_rule_sentiment", "_rule_sector"))
+    return flag_market_moving(flag_high_severity(looked_up))
 
 
 def to_silver(parsed: DataFrame, rules: DataFrame, version: str = ETL_VERSION,

@@ -72,3 +72,18 @@ def test_rebuild_month_only_touches_that_month(spark, sf001):
     assert after.where("filing_month != 7 or filing_year != 2026").count() == before
     assert after.where("filing_month = 7 and filing_year = 2026").count() == \
         gold.where("filing_id != '' and filing_month = 7 and filing_year = 2026").count()
+
+
+def test_stream_from_landed_files(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = os.path.join(scratch, "bronze")
+    ingested = jobs.feed_to_bronze(spark, sf001)
+    LY.write_bronze(ingested, root)
+    rules = load_table(spark, sf001, "event_rules")
+    silver_path, quarantine = os.path.join(scratch, "silver"), os.path.join(scratch, "quarantine")
+    ST.run_bronze_to_silver(LY.stream_bronze(spark, root, max_files_per_trigger=50), rules, silver_path,
+                            quarantine, os.path.join(scratch, "ckpt"))
+    streamed = LY.read_silver(spark, silver_path)
+    batch = jobs.S.bronze_to_silver(LY.read_bronze(spark, root), rules)
+    assert streamed.count() == ingested.count()
+    assert _rows(streamed, jobs.S.SILVER_COLUMNS) == _rows(batch, jobs.S.SILVER_COLUMNS)
