@@ -258,6 +258,11 @@ def company_signal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return CO.company_signal_profile(_gold(spark, base_dir))
 
 
+def watchlist_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The watchlist rolled up per company: filings, reviews, bearish signals, worst severity, latest date."""
+    return CO.watchlist_by_company(_gold(spark, base_dir))
+
+
 def top_filers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 companies with the most Silver filings."""
     return CO.top_filers(_silver(spark, base_dir))
