@@ -45,7 +45,10 @@ def _silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.silver_to_gold(_silver(spark, base_dir), load_table(spark, base_dir, "sentiment_responses"))
+    # The source path is unique per row, so it spreads filings without an
+    # accession deterministically across the join's reducers.
+    silver = S.to_silver(_parsed(spark, base_dir), load_table(spark, base_dir, "event_rules"), keep=("path",))
+    return G.silver_to_gold(silver, load_table(spark, base_dir, "sentiment_responses"), salt_col="path")
 
 
 # ETL and sentiment jobs ---------------------------------------------------------------
@@ -66,13 +69,10 @@ def silver_to_gold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts of the scanned, rejected, Silver, Gold and scored stages."""
+    """Row counts of the scanned, rejected, Silver, Gold and scored stages, from one parse."""
     parsed = _parsed(spark, base_dir)
-    rules = load_table(spark, base_dir, "event_rules")
-    silver = S.to_silver(parsed, rules)
-    attached = G.attach_responses(silver, load_table(spark, base_dir, "sentiment_responses"))
-    scored = attached.select(F.col("_resp_label").isNotNull().alias("scored"))
-    return R.stage_counts(parsed, S.rejected_documents(parsed), silver, scored)
+    attached = G.attach_responses(parsed, load_table(spark, base_dir, "sentiment_responses"), salt_col="path")
+    return R.stage_counts_one_pass(attached)
 
 
 def event_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,7 +302,8 @@ def label_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unscored_filings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver accessions that took the classifier fallback, with the cause."""
-    attached = G.attach_responses(_silver(spark, base_dir), load_table(spark, base_dir, "sentiment_responses"))
+    silver = S.to_silver(_parsed(spark, base_dir), load_table(spark, base_dir, "event_rules"), keep=("path",))
+    attached = G.attach_responses(silver, load_table(spark, base_dir, "sentiment_responses"), salt_col="path")
     return Q.unscored_filings(attached)
 
 

@@ -100,9 +100,13 @@ def derive_signals(df: DataFrame, label_col: str = "_resp_label", scores_col: st
             .withColumnRenamed("preliminary_sentiment", "rule_based_sentiment"))
 
 
-def silver_to_gold(silver: DataFrame, responses: DataFrame) -> DataFrame:
-    """Gold rows (18 columns): one per Silver row."""
-    return derive_signals(attach_responses(silver, responses)).select(*GOLD_COLUMNS)
+def silver_to_gold(silver: DataFrame, responses: DataFrame, salt_col: str | None = None) -> DataFrame:
+    """Gold rows (18 columns): one per Silver row.
+
+    ``salt_col`` names a unique per-row column (such as the source path) that
+    spreads rows without an accession; without it a row id is used.
+    """
+    return derive_signals(attach_responses(silver, responses, salt_col)).select(*GOLD_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the Gold rows, over bronze_files, event_rules and

@@ -61,6 +61,25 @@ def immediate_review(gold: DataFrame, n: int = 20) -> DataFrame:
                                   "trading_signal", "sentiment_confidence"])
 
 
+def stage_counts_one_pass(attached: DataFrame) -> DataFrame:
+    """Stage counts from parsed documents joined to their latest responses, in one aggregation.
+
+    Gold has exactly one row per accepted document (a left join on a unique
+    key), so accepted rows after the join are both the Silver and the Gold
+    count; scored rows also carry a classifier label.
+    """
+    accepted = F.col("reject_reason").isNull()
+    totals = attached.agg(
+        F.count(F.lit(1)).alias("scanned"),
+        F.count_if(~accepted).alias("rejected"),
+        F.count_if(accepted).alias("silver"),
+        F.count_if(accepted).alias("gold"),
+        F.count_if(accepted & F.col("_resp_label").isNotNull()).alias("scored"))
+    stages = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count"))
+                       for s in ("scanned", "rejected", "silver", "gold", "scored")])
+    return totals.select(F.inline(stages))
+
+
 def stage_counts(scanned: DataFrame, rejected: DataFrame, silver: DataFrame,
                  gold_scored: DataFrame) -> DataFrame:
     """Row counts per pipeline stage as one small DataFrame.
