@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import CLASSIFIER_CHAR_LIMIT, cut_chars, matched_terms
 from ..operators.sentiment import Lexicon, score_with_lexicon
+from ..sources.tables import spread
 
 # Reference SQL (DuckDB dialect) over filing_exhibits and sentiment_lexicon.  Tokens are runs of
 # letters and '-', lower-cased, matched against the lexicon terms.
@@ -93,7 +94,7 @@ def exhibit_term_counts(exhibits: DataFrame, lexicon_table: DataFrame, lexicon:
     counted with partial aggregation before the shuffle.
     """
     terms = lexicon.positive + lexicon.negative
-    hits = exhibits.select("exhibit_id", F.explode(matched_terms(F.col("body"), terms)).alias("term"))
+    hits = spread(exhibits).select("exhibit_id", F.explode(matched_terms(F.col("body"), terms)).alias("term"))
     per_exhibit = hits.groupBy("term", "exhibit_id").agg(F.count(F.lit(1)).alias("n"))
     per_term = per_exhibit.groupBy("term").agg(F.count(F.lit(1)).alias("exhibits"),
                                                 F.sum("n").cast("bigint").alias("occurrences"))
