@@ -72,7 +72,10 @@ def _python_entries(polls):
     return out
 
 
-def test_feed_matches_python_xml_parser(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_matches_python_xml_parser(spark, folder):
+    import os
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     polls = load_table(spark, sf001, "feed_polls").collect()
     expected = _python_entries(polls)
     got = jobs.parse_feed_entries(spark, sf001).collect()
@@ -93,7 +96,10 @@ def test_feed_matches_python_xml_parser(spark, sf001):
     assert len(ingested) == len(new)
 
 
-def test_ingest_is_idempotent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_is_idempotent(spark, folder):
+    import os
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     entries = jobs._feed_entries(spark, sf001)
     seen = load_table(spark, sf001, "seen_fingerprints")
     first = I.feed_to_bronze(entries, seen)
