@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import company_key, fold_name
 
-MAX_ITERATIONS = 64
+MAX_ITERATIONS = 200
 
 
 def name_key_edges(silver: DataFrame) -> DataFrame:
@@ -24,29 +24,32 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Smallest key reachable from each key, by alternating min-label propagation.
+    """Smallest key reachable from each key.
 
-    Each round moves labels key -> name -> key with two joins and two
-    aggregations over the distinct edge list; the loop stops when no key's
-    label changes.  The driver only sees one count per round.
+    Each round moves labels key -> name -> key (two joins, two aggregations
+    over the distinct edge list) and then lets every key adopt its label's
+    own label (pointer jumping), so a long chain of linked names converges in
+    a logarithmic number of rounds instead of one round per link.  Every
+    round is checkpointed; the driver only sees one small count per round.
     """
     linked = edges.where(F.col("key").isNotNull())
-    labels = linked.select("key").distinct().withColumn("label", F.col("key"))
-    labels = _checkpointed(labels)
+    labels = _checkpointed(linked.select("key").distinct().withColumn("label", F.col("key")))
     for _ in range(max_iterations):
         name_labels = linked.join(labels, "key").groupBy("name").agg(F.min("label").alias("label"))
         proposed = linked.join(name_labels, "name").groupBy("key").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "key", "left").select(
+        stepped = labels.join(proposed, "key", "left").select(
             "key", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"))
-        updated = _checkpointed(updated)
+            F.col("label").alias("_before"))
+        hop = stepped.select(F.col("key").alias("_via"), F.col("label").alias("_hop"))
+        jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            "key", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
+            "_before")
+        updated = _checkpointed(jumped.withColumn("_changed", F.col("label") < F.col("_before")).drop("_before"))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+            return labels
+    raise RuntimeError("connected components did not converge")
 
 
 def cik_name_components(silver: DataFrame) -> DataFrame:

@@ -143,3 +143,16 @@ def test_duplicates_and_label_changes(spark, sf001, silver_rows):
     assert dups == {a: c for a, c in acc.items() if c >= 2}
     for r in jobs.label_changes(spark, sf001).collect():
         assert r["distinct_labels"] >= 2 and r["responses"] >= 2
+
+
+def test_components_converge_on_a_long_chain(spark):
+    from disclosure_signals.plans.identity import connected_components
+    # Made-up chain for the test: key i and key i+1 share name i, so all 301 keys form one component.
+    rows = []
+    for i in range(300):
+        rows.append((f"{i:010d}", f"name {i}"))
+        rows.append((f"{i + 1:010d}", f"name {i}"))
+    edges = spark.createDataFrame(rows, "key string, name string")
+    labels = connected_components(edges, max_iterations=25)
+    got = {r["key"]: r["label"] for r in labels.collect()}
+    assert len(got) == 301 and set(got.values()) == {"0000000000"}
