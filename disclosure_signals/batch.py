@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import gold as G
@@ -23,16 +23,27 @@ def run_etl(files: DataFrame, rules: DataFrame, silver_path: str, quarantine_pat
     """Parse Bronze once, overwrite Silver (by month) and the quarantine, return the ETL's reports.
 
     The parsed documents are persisted for the two writes; a lost executor
-    only recomputes its own partitions from the Bronze scan.
+    only recomputes its own partitions from the Bronze scan.  Stage counts
+    are observed while the Silver write runs, so they cost no extra pass.
     """
-    parsed = S.parse_documents(files).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = files.sparkSession
+    observation = Observation("etl_stages")
+    parsed = S.parse_documents(files).observe(
+        observation, F.count(F.lit(1)).alias("scanned"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         LY.write_silver(S.to_silver(parsed, rules), silver_path)
         S.rejected_documents(parsed).write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()
-    silver = LY.read_silver(files.sparkSession, silver_path)
-    return {"event_distribution": R.event_distribution(silver), "top_high_severity": R.top_high_severity(silver)}
+    counts = observation.get
+    silver = LY.read_silver(spark, silver_path)
+    stages = spark.createDataFrame(
+        [("scanned", counts["scanned"]), ("rejected", counts["rejected"]),
+         ("silver", counts["scanned"] - counts["rejected"])], "stage string, row_count bigint")
+    return {"event_distribution": R.event_distribution(silver), "top_high_severity": R.top_high_severity(silver),
+            "stage_counts": stages}
 
 
 def run_sentiment(spark: SparkSession, silver_path: str, responses: DataFrame, gold_path: str) -> dict[str, DataFrame]:

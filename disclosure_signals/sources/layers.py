@@ -24,16 +24,22 @@ BRONZE_FILE_SCHEMA = "path string, content string, modified_at timestamp, size_b
 
 # Bronze ------------------------------------------------------------------------------
 
-def write_bronze(filings: DataFrame, root: str, day_col: str = "landing_day") -> None:
-    """Append filings as one JSON object per file under a per-day folder of ``root``.
+def write_bronze(filings: DataFrame, root: str, day_col: str = "landing_day",
+                 one_object_per_file: bool = True) -> None:
+    """Append filings under a per-day folder of ``root``; earlier files are never touched.
 
     ``day_col`` names the landing day (defaults to the date part of
-    ``ingested_at``).  Earlier files are never touched.
+    ``ingested_at``).  By default every filing is its own JSON file, the
+    layout the ETL reads with :func:`read_bronze`; with
+    ``one_object_per_file=False`` filings are written as JSON Lines, the
+    cheaper layout for bulk volume, read with ``read_bronze(layout="lines")``.
     """
     if day_col not in filings.columns:
         filings = filings.withColumn(day_col, F.substring("ingested_at", 1, 10))
-    (filings.write.mode("append").option("maxRecordsPerFile", 1)
-     .partitionBy(day_col).json(root))
+    writer = filings.write.mode("append")
+    if one_object_per_file:
+        writer = writer.option("maxRecordsPerFile", 1)
+    writer.partitionBy(day_col).json(root)
 
 
 def _landed(df: DataFrame) -> DataFrame:
@@ -44,9 +50,19 @@ def _landed(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_size").alias("size_bytes"))
 
 
-def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """One row per landed file one folder below ``root`` (whole text, so pretty-printed JSON works)."""
-    return _landed(spark.read.text(f"{root.rstrip('/')}/*/*.json", wholetext=True))
+def read_bronze(spark: SparkSession, root: str, layout: str = "files") -> DataFrame:
+    """Landed documents one folder below ``root``.
+
+    ``layout="files"``: one row per file, whole text (pretty-printed JSON
+    works).  ``layout="lines"``: one row per line of JSON Lines files; the
+    path then names the file the line came from.
+    """
+    glob = f"{root.rstrip('/')}/*/*.json"
+    if layout == "files":
+        return _landed(spark.read.text(glob, wholetext=True))
+    if layout == "lines":
+        return _landed(spark.read.text(glob)).where(F.trim(F.col("content")) != "")
+    raise ValueError("layout must be 'files' or 'lines'")
 
 
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,6 +103,12 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GOLD_SCHEMA).parquet(path)
 
 
+def query_gold_at(spark: SparkSession, path: str, sql: str) -> DataFrame:
+    """Register stored Gold and its four views as SQL views and run ``sql`` against them."""
+    from ..plans.views import query_gold
+    return query_gold(spark, read_gold(spark, path), sql)
+
+
 def month_rows(gold: DataFrame, year: int, month: int) -> DataFrame:
     """The Gold rows of one partition month (pruned to that folder when read from Parquet)."""
     return gold.where((F.col("filing_year") == year) & (F.col("filing_month") == month))
