@@ -295,6 +295,11 @@ def duplicate_filings(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.duplicate_filings(_silver(spark, base_dir))
 
 
+def unmatched_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event-type texts no rule row matches, with counts and the rule a clean-up would match."""
+    return Q.unmatched_event_types(_silver(spark, base_dir), load_table(spark, base_dir, "event_rules"))
+
+
 def label_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accessions whose classifier label changed between repeated scoring requests."""
     return Q.label_changes(load_table(spark, base_dir, "sentiment_responses"))
