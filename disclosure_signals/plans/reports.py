@@ -80,24 +80,6 @@ def stage_counts_one_pass(attached: DataFrame) -> DataFrame:
     return totals.select(F.inline(stages))
 
 
-def stage_counts(scanned: DataFrame, rejected: DataFrame, silver: DataFrame,
-                 gold_scored: DataFrame) -> DataFrame:
-    """Row counts per pipeline stage as one small DataFrame.
-
-    ``gold_scored`` carries a boolean ``scored`` column per Gold row.  All
-    counts are global aggregates (partial counts per task, one merge), and the
-    five stages are unioned into five rows.
-    """
-    def count_of(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
-
-    scored = gold_scored.agg(F.count_if(F.col("scored")).alias("row_count")) \
-        .select(F.lit("scored").alias("stage"), "row_count")
-    return (count_of(scanned, "scanned").unionByName(count_of(rejected, "rejected"))
-            .unionByName(count_of(silver, "silver")).unionByName(count_of(gold_scored, "gold"))
-            .unionByName(scored))
-
-
 # Reference SQL (DuckDB dialect) for the reports, over the input tables.
 EVENT_DISTRIBUTION_SQL = with_silver("""
 , c AS (SELECT event_type, preliminary_sentiment, severity_score, count(*) AS filing_count
