@@ -488,4 +488,4 @@ def stream_hourly_signal_counts(spark: SparkSession, base_dir: str) -> DataFrame
     out, checkpoint = _stream_scratch(spark, "hourly-signals")
     ST.run_hourly_signal_counts(_bronze_stream(spark, base_dir), load_table(spark, base_dir, "event_rules"),
                                 load_table(spark, base_dir, "sentiment_responses"), out, checkpoint)
-    return spark.read.parquet(out).select("window_start", "trading_signal", "filing_count")
+    return ST.read_hourly_signal_counts(spark, out)

@@ -11,26 +11,19 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from .snapshots import read_latest, write_snapshot
 
 SEEN_SCHEMA = "fingerprint string, first_seen_at timestamp"
 
 
 def read_seen(spark: SparkSession, root: str) -> DataFrame:
     """The latest snapshot of the seen set (empty when none was written yet)."""
-    try:
-        all_snapshots = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], SEEN_SCHEMA)
-    latest = all_snapshots.agg(F.max("snapshot").alias("snapshot"))
-    # The one-row side lets dynamic partition pruning skip older snapshot folders.
-    return all_snapshots.join(F.broadcast(latest), "snapshot").select("fingerprint", "first_seen_at")
+    return read_latest(spark, root, "snapshot", SEEN_SCHEMA).select("fingerprint", "first_seen_at")
 
 
 def write_seen(seen: DataFrame, root: str, snapshot: int | None = None) -> int:
     """Write ``seen`` as a new complete snapshot; returns its number."""
     number = snapshot if snapshot is not None else time.time_ns() // 1000
-    seen.select("fingerprint", "first_seen_at").write.mode("append") \
-        .parquet(f"{root.rstrip('/')}/snapshot={number}")
+    write_snapshot(seen.select("fingerprint", "first_seen_at"), root, number)
     return number

@@ -21,6 +21,7 @@ from ..operators import silver as S
 from ..plans import views as V
 from ..sources import feed as FEED
 from ..sources.layers import PARTITION_COLUMNS
+from ..sources.snapshots import read_latest, write_snapshot
 
 INGEST_SCHEMA = ("fingerprint string, accession_number string, company_name string, cik string, "
                  "form_type string, filed_datetime string, filed_date string, filing_url string, "
@@ -142,16 +143,26 @@ def hourly_signal_counts(gold: DataFrame) -> DataFrame:
 
 def run_hourly_signal_counts(files: DataFrame, rules: DataFrame, responses: DataFrame, out_path: str,
                              checkpoint: str, once: bool = True, interval: str = "10 minutes"):
-    """Keep a full snapshot of the counts: each micro-batch overwrites it with the complete state."""
+    """Publish the complete counts after every micro-batch as a numbered snapshot.
+
+    Each micro-batch writes the whole aggregation state into its own
+    ``batch_id=<n>`` folder (a replay after a failure rewrites the same
+    folder); readers take the newest with :func:`read_hourly_signal_counts`.
+    """
     counts = hourly_signal_counts(gold_stream(files, rules, responses))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        write_snapshot(batch, out_path, batch_id, "batch_id")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, once, interval)
 
 
+def read_hourly_signal_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest published snapshot of the hourly counts."""
+    return read_latest(spark, out_path, "batch_id").select("window_start", "trading_signal", "filing_count")
+
+
 # Reference SQL (DuckDB dialect): the final snapshot of the hourly counts, over the input tables.
 def _hourly_counts_sql() -> str:
     from ..operators.silver import with_silver
