@@ -87,3 +87,27 @@ def test_stream_from_landed_files(spark, sf001):
     batch = jobs.S.bronze_to_silver(LY.read_bronze(spark, root), rules)
     assert streamed.count() == ingested.count()
     assert _rows(streamed, jobs.S.SILVER_COLUMNS) == _rows(batch, jobs.S.SILVER_COLUMNS)
+
+
+def test_hourly_counts_survive_restart(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(scratch, "landing")
+    files = load_table(spark, sf001, "bronze_files").withColumn("_d", F.substring("path", 1, 7))
+    months = sorted(r["_d"] for r in files.select("_d").distinct().collect())
+    half = months[: len(months) // 2]
+    files.where(F.col("_d").isin(half)).drop("_d").write.parquet(os.path.join(src, "part1"))
+    rules = load_table(spark, sf001, "event_rules")
+    responses = load_table(spark, sf001, "sentiment_responses")
+    out, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(ST.BRONZE_TABLE_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(src, "*"))
+        ST.run_hourly_signal_counts(stream, rules, responses, out, ckpt)
+
+    run()
+    files.where(~F.col("_d").isin(half)).drop("_d").write.parquet(os.path.join(src, "part2"))
+    run()
+    cols = ["window_start", "trading_signal", "filing_count"]
+    expected = ST.hourly_signal_counts(ST.gold_stream(load_table(spark, sf001, "bronze_files"), rules, responses))
+    assert _rows(ST.read_hourly_signal_counts(spark, out), cols) == _rows(expected, cols)
