@@ -54,6 +54,28 @@ def run_sentiment(spark: SparkSession, silver_path: str, responses: DataFrame, g
             "top_bullish": R.top_bullish(gold), "immediate_review": R.immediate_review(gold)}
 
 
+def run_sentiment_with_model(spark: SparkSession, silver_path: str, rules: DataFrame, classifier,
+                             gold_path: str, batch_size: int = 25) -> dict[str, DataFrame]:
+    """The sentiment job with a live classifier instead of stored responses.
+
+    Builds each filing's narrative, scores the distinct narratives in
+    requests of at most ``batch_size`` texts on the executors, and writes
+    Gold; rows of a failed request take NEUTRAL and 0.5.
+    """
+    from .operators import sentiment as SE
+
+    silver = LY.read_silver(spark, silver_path)
+    mapping, other = SE.template_map(rules)
+    narrative = SE.cut_chars(SE.render_narrative(
+        F.coalesce(F.element_at(mapping, F.col("event_type")), F.lit(other)), F.col("company_name")))
+    scored = SE.score_distinct(silver.withColumn("_narrative", narrative), "_narrative", classifier, batch_size)
+    gold = G.derive_signals(scored, label_col="label", scores_col="scores").select(*G.GOLD_COLUMNS)
+    LY.write_gold(gold, gold_path)
+    stored = LY.read_gold(spark, gold_path)
+    return {"sentiment_distribution": R.sentiment_distribution(stored), "top_bearish": R.top_bearish(stored),
+            "top_bullish": R.top_bullish(stored), "immediate_review": R.immediate_review(stored)}
+
+
 def run_reconcile(spark: SparkSession, files: DataFrame, silver_path: str, gold_path: str,
                   checks_path: str) -> DataFrame:
     """Write the five layer checks, then fail when any of them is broken."""

@@ -380,16 +380,19 @@ def narrative_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_size: int = 25) -> DataFrame:
-    """Score classifier requests with a Python classifier in batches (default: the lexicon rules)."""
+    """Score classifier requests with a Python classifier in batches (default: the lexicon rules).
+
+    Each distinct narrative is sent once, in requests of at most
+    ``batch_size`` texts; a failed request gives its rows NEUTRAL and 0.5.
+    """
     requests = classifier_requests(spark, base_dir)
     model = classifier or SE.LexiconClassifier(_lexicon(spark, base_dir))
-    scored = SE.score_batches(requests, "narrative", model, batch_size=batch_size)
+    scored = SE.score_distinct(requests, "narrative", model, batch_size=batch_size)
     return scored.select(
         "filing_id", "accession_number", "text_chars",
         F.coalesce("label", F.lit(G.FALLBACK_LABEL)).alias("sentiment_label"),
-        F.when(F.col("label").isNull(), F.lit(G.FALLBACK_CONFIDENCE)).otherwise(
-            F.round(F.coalesce(F.element_at("scores", F.initcap(F.lower("label"))),
-                               F.lit(G.FALLBACK_CONFIDENCE)), 4)).alias("sentiment_confidence"),
+        F.when(F.col("label").isNull(), F.lit(G.FALLBACK_CONFIDENCE))
+        .otherwise(G.label_confidence(F.col("label"), F.col("scores"))).alias("sentiment_confidence"),
         "failed")
 
 

@@ -45,7 +45,8 @@ def label_confidence(label: Column, scores: Column) -> Column:
     lowered = F.lower(label)
     picked = F.lit(None).cast("double")
     for low, name in SCORE_FIELD_BY_LABEL.items():
-        picked = F.when(lowered == low, scores.getField(name)).otherwise(picked)
+        # ``scores[name]`` reads a struct field or a map key alike.
+        picked = F.when(lowered == low, scores[name]).otherwise(picked)
     return F.round(F.coalesce(picked, F.lit(FALLBACK_CONFIDENCE)), 4)
 
 

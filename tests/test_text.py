@@ -70,3 +70,38 @@ def test_score_batches_contract(spark):
     assert all(out[i]["failed"] for i in range(25, 50))
     assert not out[0]["failed"] and out[0]["label"] == "POSITIVE"
     assert not out[55]["failed"]
+
+
+def test_model_scoring_matches_lexicon_and_falls_back(spark, sf001):
+    by_model = {r["filing_id"] + "|" + r["accession_number"]: r for r in jobs.score_with_model(spark, sf001).collect()}
+    lexicon = jobs.narrative_lexicon_sentiment(spark, sf001).collect()
+    assert len(by_model) == len({r["filing_id"] + "|" + r["accession_number"] for r in lexicon})
+    for r in lexicon:
+        assert by_model[r["filing_id"] + "|" + r["accession_number"]]["sentiment_label"] == r["label"]
+
+    def broken(texts):
+        raise RuntimeError("service unavailable")
+
+    failed = jobs.score_with_model(spark, sf001, classifier=broken)
+    row = failed.agg(F.min("sentiment_confidence"), F.max("sentiment_confidence"),
+                     F.count_if(F.col("sentiment_label") != "NEUTRAL"), F.count_if(~F.col("failed"))).collect()[0]
+    assert tuple(row) == (0.5, 0.5, 0, 0)
+
+
+def test_gold_with_live_classifier(spark, sf001):
+    import os
+    import tempfile
+
+    from disclosure_signals import batch
+    from disclosure_signals.sources import layers as LY
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    silver_path, gold_path = os.path.join(scratch, "silver"), os.path.join(scratch, "gold")
+    LY.write_silver(jobs.bronze_to_silver(spark, sf001), silver_path)
+    rules = load_table(spark, sf001, "event_rules")
+    lex = LexiconClassifier(Lexicon.from_table(load_table(spark, sf001, "sentiment_lexicon")))
+    batch.run_sentiment_with_model(spark, silver_path, rules, lex, gold_path)
+    gold = LY.read_gold(spark, gold_path)
+    assert gold.count() == jobs.bronze_to_silver(spark, sf001).count()
+    assert gold.where(F.col("sentiment_label") == "NEGATIVE").count() > 0
+    assert gold.where((F.col("trading_signal") == "BEARISH") != (F.col("sentiment_label") == "NEGATIVE")).count() == 0
