@@ -26,13 +26,13 @@ def _features(df: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def build_pipeline(seed: int = 7) -> Pipeline:
     tokens = RegexTokenizer(inputCol="body", outputCol="_tokens", pattern="[^\\p{L}-]+", toLowercase=True)
-    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 16)
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 14)
     idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)
     lang = StringIndexer(inputCol="_lang", outputCol="_lang_idx", handleInvalid="keep")
     label = StringIndexer(inputCol="analyst_label", outputCol="_label", stringOrderType="alphabetAsc")
     vec = VectorAssembler(inputCols=["_tfidf", "_p", "_n", "_pn", "_mix", "_lang_idx"], outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                            maxIter=200, regParam=0.05, elasticNetParam=0.0, standardization=True)
+                            maxIter=100, regParam=0.05, elasticNetParam=0.0, standardization=True)
     return Pipeline(stages=[tokens, tf, idf, lang, label, vec, lr])
 
 
