@@ -110,7 +110,7 @@ def silver_to_gold(silver: DataFrame, responses: DataFrame, salt_col: str | None
     return derive_signals(attach_responses(silver, responses, salt_col)).select(*GOLD_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the Gold rows, over bronze_files, event_rules and
+# Equivalent SQL (DuckDB dialect) for the Gold rows, over bronze_files, event_rules and
 # sentiment_responses: the latest response per accession gives label and confidence.
 def _gold_rows_sql() -> str:
     from .silver import SILVER_ROWS_SQL
@@ -149,5 +149,5 @@ GOLD_ROWS_SQL = _gold_rows_sql()
 
 
 def with_gold(select_sql: str) -> str:
-    """Reference SQL: ``select_sql`` evaluated over a ``gold`` relation built from the tables."""
+    """Equivalent SQL: ``select_sql`` evaluated over a ``gold`` relation built from the tables."""
     return "WITH gold AS (" + GOLD_ROWS_SQL + ")\n" + select_sql

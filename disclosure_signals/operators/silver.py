@@ -33,7 +33,7 @@ BRONZE_FIELDS = [
 ]
 BRONZE_COLUMNS = [name for name, _ in BRONZE_FIELDS]
 
-# Version stamp stored on every Silver row (kept equal to the original ETL's stamp).
+# Version stamp stored on every Silver row; downstream consumers match this exact text.
 ETL_VERSION = "glue-etl-v1"
 
 # Fallbacks for event types missing from the rule table.
@@ -189,7 +189,7 @@ def bronze_to_silver(files: DataFrame, rules: DataFrame) -> DataFrame:
     return to_silver(parse_documents(files), rules)
 
 
-# Reference SQL (DuckDB dialect) for the parsed documents and the Silver rows, over the
+# Equivalent SQL (DuckDB dialect) for the parsed documents and the Silver rows, over the
 # bronze_files and event_rules tables.  A repeated key keeps its last occurrence; values are
 # rendered as Python shows a loaded JSON value.
 PARSED_DOCUMENTS_SQL = """
@@ -373,5 +373,5 @@ REJECTED_FILINGS_SQL = "SELECT path, reject_reason AS reason FROM (" + PARSED_DO
 
 
 def with_silver(select_sql: str) -> str:
-    """Reference SQL: ``select_sql`` evaluated over a ``silver`` relation built from the tables."""
+    """Equivalent SQL: ``select_sql`` evaluated over a ``silver`` relation built from the tables."""
     return "WITH silver AS (" + SILVER_ROWS_SQL + ")\n" + select_sql

@@ -9,7 +9,7 @@ from ..functions.text import CLASSIFIER_CHAR_LIMIT, cut_chars, matched_terms
 from ..operators.sentiment import Lexicon, score_with_lexicon
 from ..sources.tables import spread
 
-# Reference SQL (DuckDB dialect) over filing_exhibits and sentiment_lexicon.  Tokens are runs of
+# Equivalent SQL (DuckDB dialect) over filing_exhibits and sentiment_lexicon.  Tokens are runs of
 # letters and '-', lower-cased, matched against the lexicon terms.
 _EXHIBIT_HITS_SQL = """
 WITH tokens AS (

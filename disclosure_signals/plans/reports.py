@@ -80,7 +80,7 @@ def stage_counts_one_pass(attached: DataFrame) -> DataFrame:
     return totals.select(F.inline(stages))
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the input tables.
+# Equivalent SQL (DuckDB dialect) for the reports, over the input tables.
 EVENT_DISTRIBUTION_SQL = with_silver("""
 , c AS (SELECT event_type, preliminary_sentiment, severity_score, count(*) AS filing_count
         FROM silver GROUP BY event_type, preliminary_sentiment, severity_score)

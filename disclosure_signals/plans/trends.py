@@ -100,7 +100,7 @@ def filing_gaps(silver: DataFrame) -> DataFrame:
                          previous.alias("previous_filed_datetime"), gap.cast("bigint").alias("gap_seconds"))
 
 
-# Reference SQL (DuckDB dialect) for the trend reports, over the input tables.
+# Equivalent SQL (DuckDB dialect) for the trend reports, over the input tables.
 _ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$'"
 
 

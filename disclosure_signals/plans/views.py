@@ -153,7 +153,7 @@ def sector_signal_matrix(gold: DataFrame) -> DataFrame:
                           *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in SIGNALS])
 
 
-# Reference SQL (DuckDB dialect) for the views and dashboard figures, over the input tables.
+# Equivalent SQL (DuckDB dialect) for the views and dashboard figures, over the input tables.
 _INTELLIGENCE = """SELECT filing_id, company_name, event_type, filed_date, trading_signal,
        CAST((CAST(round(sentiment_confidence * 10000) AS BIGINT) * 2 + 10) // 20 AS DOUBLE) / 10 AS confidence_pct, severity_score, recommended_action"""
 _WATCH_ANY = _INTELLIGENCE + ", filing_url FROM gold WHERE is_high_severity OR trading_signal = 'BEARISH'"

@@ -130,5 +130,5 @@ def _rebuild_month_sql(year: int = 2026, month: int = 7) -> str:
     return with_gold(f"SELECT * FROM gold WHERE filing_year = {year} AND filing_month = {month}")
 
 
-# Reference SQL (DuckDB dialect): the Gold rows a rebuild of July 2026 writes.
+# Equivalent SQL (DuckDB dialect): the Gold rows a rebuild of July 2026 writes.
 REBUILD_GOLD_PARTITION_SQL = _rebuild_month_sql()

@@ -163,7 +163,7 @@ def read_hourly_signal_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return read_latest(spark, out_path, "batch_id").select("window_start", "trading_signal", "filing_count")
 
 
-# Reference SQL (DuckDB dialect): the final snapshot of the hourly counts, over the input tables.
+# Equivalent SQL (DuckDB dialect): the final snapshot of the hourly counts, over the input tables.
 def _hourly_counts_sql() -> str:
     from ..operators.silver import with_silver
     return with_silver(""", latest AS (

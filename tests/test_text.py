@@ -51,7 +51,7 @@ def test_classifier_requests_and_lexicon_scorer(spark, sf001):
         assert label == r["label"]
 
 
-def test_score_batches_contract(spark):
+def test_score_batches_failures_and_limits(spark):
     calls = []
 
     def flaky(texts):
