@@ -111,3 +111,13 @@ def test_hourly_counts_survive_restart(spark, sf001):
     cols = ["window_start", "trading_signal", "filing_count"]
     expected = ST.hourly_signal_counts(ST.gold_stream(load_table(spark, sf001, "bronze_files"), rules, responses))
     assert _rows(ST.read_hourly_signal_counts(spark, out), cols) == _rows(expected, cols)
+
+
+def test_bounded_dedup_stream_keeps_every_new_filing(spark, sf001):
+    exact = {r["fingerprint"] for r in jobs.feed_to_bronze(spark, sf001).collect()}
+    bounded = jobs.stream_feed_ingest_horizon(spark, sf001).collect()
+    seen = {r["fingerprint"].lower() for r in load_table(spark, sf001, "seen_fingerprints").collect()}
+    fingerprints = [r["fingerprint"] for r in bounded]
+    assert set(fingerprints) == exact
+    assert not set(fingerprints) & seen
+    assert all(r["form_type"] == "8-K" for r in bounded)
