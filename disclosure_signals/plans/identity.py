@@ -12,8 +12,8 @@ MAX_ITERATIONS = 200
 
 def name_key_edges(silver: DataFrame) -> DataFrame:
     """Distinct (key, folded name) pairs co-occurring in a filing, plus every folded name seen."""
-    rows = silver.select(company_key(F.col("cik")).alias("key"),
-                         fold_name(F.col("company_name")).alias("name"))
+    pairs = silver.select(company_key(F.col("cik")).alias("key"), "company_name").distinct()
+    rows = pairs.select("key", fold_name(F.col("company_name")).alias("name"))
     usable_name = (F.col("name") != "") & (F.col("name") != "none")
     return rows.where(usable_name).distinct()
 
