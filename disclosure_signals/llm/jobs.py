@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import load_table
-from . import exact_dedup, minhash, packing, records, sharding, tiling, toxicity
+from . import exact_dedup, minhash, packing, personal_data, records, secrets, sharding, suffix_dedup, tiling, toxicity
 
 
 def _vocabulary(name: str) -> str:
@@ -58,3 +58,19 @@ def shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by four fifths of their two-word shingles."""
     return minhash.near_duplicates(load_table(spark, base_dir, "documents"), words=2)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document, by format and by learned context."""
+    return personal_data.report(personal_data.find_personal_data(load_table(spark, base_dir, "documents")))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, by format and by the tagger trained on them."""
+    documents = load_table(spark, base_dir, "documents")
+    return secrets.report(secrets.find_secrets(documents, secrets.fit(documents)))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    return suffix_dedup.remove_repeats(load_table(spark, base_dir, "documents"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .components import connected_components
-from .words import blocks, mix, shingle_hashes, split_words, text_bytes
+from .words import blocks, distinct, mix, shingle_hashes, split_words, text_bytes
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
@@ -60,7 +60,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     hashes, offsets = shingle_hashes(split_words(*text_bytes(texts)), size)
-    return [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    return [distinct(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
 
 
 def _sketch(documents: DataFrame, size: int) -> DataFrame:

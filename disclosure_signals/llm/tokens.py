@@ -67,8 +67,10 @@ class Encoder:
         words = split_words(data, offsets)
         inner = np.ones(len(words.ends), bool)
         inner[words.offsets[1:][np.diff(words.offsets) > 0] - 1] = False
-        after_letter = np.flatnonzero(_LETTER[data[:-1]] & _PUNCTUATION[data[1:]]) + 1
-        cuts = np.unique(np.concatenate([offsets, words.ends[inner], after_letter]))
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+        cut[offsets] = cut[words.ends[inner]] = True
+        cuts = np.flatnonzero(cut)
         keys, sample, unit = np.unique(range_hashes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
         if len(self._keys) > KNOWN_WORDS:
             self._forget()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import BASE, blocks, mix, text_bytes
+from .words import BASE, blocks, distinct, mix, text_bytes
 
 SLOT_BITS = 20
 SIZES = (4, 5, 6)
@@ -52,7 +52,7 @@ def _features(data: np.ndarray, offsets: np.ndarray, used: np.ndarray) -> tuple[
         rows = np.searchsorted(offsets, at, side="right") - 1
         inside = at + size <= offsets[rows + 1]
         keys.append(rows[inside] << SLOT_BITS | slots[at[inside]])
-    found = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
+    found = distinct(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
     return found >> SLOT_BITS, found & ((1 << SLOT_BITS) - 1)
 
 

@@ -43,6 +43,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=ordered[:1] - ordered.dtype.type(1)) != 0] if len(ordered) else ordered
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of BASE and of its inverse modulo 2**64."""
     if not _powers or len(_powers["up"]) < size:
