@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +26,16 @@ def run_etl(files: DataFrame, rules: DataFrame, silver_path: str, quarantine_pat
     The parsed documents are persisted for the two writes; a lost executor
     only recomputes its own partitions from the Bronze scan.  Stage counts
     are observed while the Silver write runs, so they cost no extra pass.
+    Stored Silver keeps each row's file version, which later merges compare.
     """
     spark = files.sparkSession
     observation = Observation("etl_stages")
-    parsed = S.parse_documents(files).observe(
+    parsed = S.parse_documents(files, carry=("modified_at",)).observe(
         observation, F.count(F.lit(1)).alias("scanned"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        LY.write_silver(S.to_silver(parsed, rules), silver_path)
+        LY.write_silver(S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), silver_path)
         S.rejected_documents(parsed).write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()
@@ -55,12 +57,12 @@ def run_sentiment(spark: SparkSession, silver_path: str, responses: DataFrame, g
 
 
 def run_sentiment_with_model(spark: SparkSession, silver_path: str, rules: DataFrame, classifier,
-                             gold_path: str, batch_size: int = 25) -> dict[str, DataFrame]:
+                             gold_path: str, batch_size: int = 25, pause_seconds: float = 0.0) -> dict[str, DataFrame]:
     """The sentiment job with a live classifier instead of stored responses.
 
     Builds each filing's narrative, scores the distinct narratives in
-    requests of at most ``batch_size`` texts on the executors, and writes
-    Gold; rows of a failed request take NEUTRAL and 0.5.
+    requests of at most ``batch_size`` texts on the executors, waiting
+    ``pause_seconds`` after each for a rate-limited service, and writes Gold; rows of a failed request take NEUTRAL and 0.5.
     """
     from .operators import sentiment as SE
 
@@ -68,7 +70,7 @@ def run_sentiment_with_model(spark: SparkSession, silver_path: str, rules: DataF
     mapping, other = SE.template_map(rules)
     narrative = SE.cut_chars(SE.render_narrative(
         F.coalesce(F.element_at(mapping, F.col("event_type")), F.lit(other)), F.col("company_name")))
-    scored = SE.score_distinct(silver.withColumn("_narrative", narrative), "_narrative", classifier, batch_size)
+    scored = SE.score_distinct(silver.withColumn("_narrative", narrative), "_narrative", classifier, batch_size, pause_seconds)
     gold = G.derive_signals(scored, label_col="label", scores_col="scores").select(*G.GOLD_COLUMNS)
     LY.write_gold(gold, gold_path)
     stored = LY.read_gold(spark, gold_path)
@@ -121,16 +123,19 @@ def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_path: str) -
     The merged months are staged under the checkpoint folder first (a job may
     not overwrite files it is reading), then swapped in with dynamic
     partition overwrite; a month whose rows all moved away is emptied.
-    Rerunning the same batch leaves the table unchanged.
+    Rerunning the same batch leaves the table unchanged.  Only a path that
+    does not exist starts a new table; a table that cannot be read, or that
+    lacks the version columns, stops the job and stays as it is.
     """
     batch = batch.select(*UPSERT_COLUMNS)
     try:
-        existing = spark.read.parquet(silver_path).select(*UPSERT_COLUMNS)
-    except Exception:
-        existing = None
-    if existing is None:
-        LY.write_layer(UP.latest_versions(batch), silver_path, "overwrite")
+        stored = spark.read.parquet(silver_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        LY.write_layer(UP.latest_versions(batch), silver_path, "errorifexists")
         return
+    existing = stored.select(*UPSERT_COLUMNS)
     staging = scratch_path(spark, "silver-merge")
     touched = UP.touched_partitions(existing, batch)
     touched.write.parquet(f"{staging}/months")

@@ -379,7 +379,8 @@ def narrative_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
                                  keep=["filing_id", "accession_number"])
 
 
-def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_size: int = 25) -> DataFrame:
+def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_size: int = 25,
+                     pause_seconds: float = 0.0) -> DataFrame:
     """Score classifier requests with a Python classifier in batches (default: the lexicon rules).
 
     Each distinct narrative is sent once, in requests of at most
@@ -387,7 +388,7 @@ def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_
     """
     requests = classifier_requests(spark, base_dir)
     model = classifier or SE.LexiconClassifier(_lexicon(spark, base_dir))
-    scored = SE.score_distinct(requests, "narrative", model, batch_size=batch_size)
+    scored = SE.score_distinct(requests, "narrative", model, batch_size=batch_size, pause_seconds=pause_seconds)
     return scored.select(
         "filing_id", "accession_number", "text_chars",
         F.coalesce("label", F.lit(G.FALLBACK_LABEL)).alias("sentiment_label"),

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import company_key, fold_name
 
-MAX_ITERATIONS = 200
-
 
 def name_key_edges(silver: DataFrame) -> DataFrame:
     """Distinct (key, folded name) pairs co-occurring in a filing, plus every folded name seen."""
@@ -23,7 +21,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest key reachable from each key.
 
     Each round moves labels key -> name -> key (two joins, two aggregations
@@ -34,7 +32,7 @@ def connected_components(edges: DataFrame, max_iterations: int = MAX_ITERATIONS)
     """
     linked = edges.where(F.col("key").isNotNull())
     labels = _checkpointed(linked.select("key").distinct().withColumn("label", F.col("key")))
-    for _ in range(max_iterations):
+    while True:
         name_labels = linked.join(labels, "key").groupBy("name").agg(F.min("label").alias("label"))
         proposed = linked.join(name_labels, "name").groupBy("key").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, "key", "left").select(
@@ -49,7 +47,6 @@ def connected_components(edges: DataFrame, max_iterations: int = MAX_ITERATIONS)
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def cik_name_components(silver: DataFrame) -> DataFrame:
