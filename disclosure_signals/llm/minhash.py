@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -29,7 +29,7 @@ from .words import blocks, distinct, mix, shingle_hashes, split_words, text_byte
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-BLOCK = 256
+BLOCK = 1024
 
 _donors = np.argsort(np.random.default_rng(20170706).random((BINS, BINS)), axis=1)
 
@@ -94,18 +94,23 @@ def _scattered(members: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = members.where("held > 2").join(labels, "id", "left") \
         .select("bucket", "id", "held", F.coalesce("component", "id").alias("component"))
     parts = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.max(F.struct("count", "component")).alias("main")).where("parts > 1")
+        F.count("*").alias("parts"), F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("main")) \
+        .where("parts > 1")
     return labelled.join(parts, "bucket").select(
-        "bucket", "id", "held", "component", (F.col("component") != F.col("main.component")).alias("apart"))
+        "bucket", "id", "held", (F.col("all") - F.col("main.count")).alias("n_apart"), "component",
+        (F.col("component") != F.col("main.component")).alias("apart"))
 
 
 def _search(scattered: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between members of different components, each row of one block against one of another."""
-    width = F.ceil(F.col("held") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), width).cast("int")
-    every = F.explode(F.sequence(F.lit(0), width - 1))
-    sides = scattered.where("apart").select("bucket", "id", "component", "apart", own.alias("i"), every.alias("j")) \
-        .union(scattered.select("bucket", "id", "component", F.lit(False), every.alias("i"), own.alias("j")))
+    def block(count: str) -> tuple[Column, Column]:
+        """A row's own block among those that ``count`` rows fill, and all of them."""
+        width = F.ceil(F.col(count) / BLOCK).cast("int")
+        return F.pmod(F.xxhash64("id"), width).cast("int"), F.explode(F.sequence(F.lit(0), width - 1))
+
+    (own_i, every_i), (own_j, every_j) = block("n_apart"), block("held")
+    sides = scattered.where("apart").select("bucket", "id", "component", "apart", own_i.alias("i"), every_j.alias("j")) \
+        .union(scattered.select("bucket", "id", "component", F.lit(False), every_i.alias("i"), own_j.alias("j")))
 
     def compare(table: pa.Table) -> pa.Table:
         apart = table["apart"].to_numpy()
