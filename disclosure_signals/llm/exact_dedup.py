@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 
 _FINGERPRINTS = "digest string, doc_id long, n_chars long, locator string"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A delivery is one batch: stores left open afterwards would only hold disk, some megabytes a partition.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -36,8 +40,9 @@ def update_state(spark: SparkSession, landed: str, checkpoint: str) -> DataFrame
     Returns one row per digest: keep_id, locator and group_size.  A restart
     with the same folders continues where the last run stopped.
     """
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema(_FINGERPRINTS).parquet(f"{landed}/*")
         entries = arrivals.groupBy("digest").agg(F.max(_better(arrivals)).alias("best"), F.count("*").alias("rows"))
@@ -45,7 +50,8 @@ def update_state(spark: SparkSession, landed: str, checkpoint: str) -> DataFrame
                  .trigger(availableNow=True).format("noop").start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint)
     best = F.col("value").getField("max")
     return state.select(F.col("key.digest").alias("digest"), (-best["order"]).alias("keep_id"),
@@ -61,7 +67,7 @@ def deduplicate(documents: DataFrame, state_folder: str | None = None, archive:
     ``archive`` must hold all documents delivered so far.  Null texts are
     empty texts, all of which are equal; rows that repeat a doc_id with equal
     texts are one document and share their verdict; an empty table gives no
-    rows.  Texts that share a digest but differ in any byte form groups of
+    rows.  ``digest`` must give hexadecimal text.  Texts that share a digest but differ in any byte form groups of
     their own.
     """
     spark = documents.sparkSession
@@ -78,11 +84,15 @@ def deduplicate(documents: DataFrame, state_folder: str | None = None, archive:
     located(documents).select("digest", "doc_id", "n_chars", "locator").write.parquet(landed)
     state = update_state(spark, f"{folder}/landed", f"{folder}/checkpoint")
 
-    known = located(archive if archive is not None else documents)
     hits = state.where("group_size > 1")
-    originals = known.join(hits, (known["doc_id"] == hits["keep_id"]) & (known["locator"] == hits["locator"])
-                           & (known["digest"] == hits["digest"])) \
-        .select(hits["digest"], F.col("content").alias("original")).dropDuplicates(["digest"])
+    # At most 16**5 numbers, whatever the input: they spare most other texts the way through the joins below.
+    prefix = F.conv(F.substring("digest", 1, 5), 16, 10).cast("int")
+    likely = hits.select(prefix.alias("prefix")).distinct()
+    known = located(archive if archive is not None else documents).withColumn("prefix", prefix) \
+        .join(F.broadcast(likely), "prefix", "left_semi")
+    originals = known.join(hits.select("digest", F.col("keep_id").alias("doc_id"), "locator"),
+                           ["digest", "doc_id", "locator"]) \
+        .select("digest", F.col("content").alias("original")).dropDuplicates(["digest"])
     # Rows whose bytes differ from the kept text's, although their digests agree.
     others = known.join(originals, "digest").where("content != original").select(
         "digest", "doc_id", "content", _better(known).alias("rank"))
