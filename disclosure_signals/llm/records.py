@@ -4,7 +4,7 @@ A record is framed as
 
     length of the data    unsigned 64-bit, little-endian
     masked CRC-32C of the eight length bytes
-    data                  doc_id (signed 64-bit), then the ids (unsigned 32-bit each)
+    data                  doc_id (signed 64-bit), bytes per id (one byte: 2 or 4), then the ids, unsigned
     masked CRC-32C of the data
 
 so any reader of this widespread framing can use the files.  The index is a
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .tokens import encoder
 from .words import blocks
 
-INDEX = "doc_id long, file string, position long, n_tokens long"
+INDEX = "doc_id long, file string, position long, size long, n_tokens long"
 LANE = 512
 
 
@@ -99,18 +99,20 @@ def write_records(documents: DataFrame, vocabulary: str, end_id: int, folder: st
         store.create_dir(root, recursive=True)
         name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.records"
         position = 0
+        width = 2 if max(encoder(vocabulary).size, end_id + 1) <= 1 << 16 else 4
+        end = end_id.to_bytes(width, "little")
         with store.open_output_stream(f"{root}/{name}") as out:
             for block in blocks(batches):
                 ids, offsets = encoder(vocabulary).encode(block["text"])
                 keys = [-1 if key is None else key for key in block["doc_id"].to_pylist()]
-                end = np.uint32(end_id).tobytes()
-                framed = frame([struct.pack("<q", key) + ids[a:b].astype("<u4").tobytes() + end
+                ids = ids.astype(f"<u{width}")
+                framed = frame([struct.pack("<qB", key, width) + ids[a:b].tobytes() + end
                                 for key, a, b in zip(keys, offsets[:-1], offsets[1:])])
                 sizes = np.array([len(f) for f in framed])
                 out.write(b"".join(framed))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(keys, pa.int64()), "file": pa.array([name] * len(keys)),
-                    "position": position + np.cumsum(sizes) - sizes, "n_tokens": np.diff(offsets) + 1})
+                    "position": position + np.cumsum(sizes) - sizes, "size": sizes, "n_tokens": np.diff(offsets) + 1})
                 position += int(sizes.sum())
 
     index = f"{folder}/index"
@@ -120,7 +122,7 @@ def write_records(documents: DataFrame, vocabulary: str, end_id: int, folder: st
 
 
 def read_records(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
-    """Read records back as (doc_id, file, position, ids), ids as little-endian bytes.
+    """Read records back as (doc_id, file, position, ids), ids as little-endian 32-bit values.
 
     ``rows`` are the index rows to read, in any order and choice, such as a
     shuffled sample; all by default.  Both checksums of every record are
@@ -135,18 +137,19 @@ def read_records(spark: SparkSession, folder: str, rows: DataFrame | None = None
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 raw = []
-                for file, position, n in zip(*(part[c].to_pylist() for c in ("file", "position", "n_tokens"))):
+                for file, position, size in zip(*(part[c].to_pylist() for c in ("file", "position", "size"))):
                     if file != name:
                         name, source = file, store.open_input_file(f"{root}/{file}")
-                    raw.append(source.read_at(n * 4 + 24, position))
+                    raw.append(source.read_at(size, position))
                 data = [r[12:-4] for r in raw]
                 if frame(data) != raw:
                     raise ValueError(f"damaged record in {name}")
+                ids = [np.frombuffer(d, f"<u{d[8]}", offset=9).astype("<u4").tobytes() for d in data]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array([struct.unpack_from("<q", d)[0] for d in data], pa.int64()),
-                    "file": part["file"], "position": part["position"], "ids": pa.array([d[8:] for d in data])})
+                    "file": part["file"], "position": part["position"], "ids": pa.array(ids, pa.binary())})
 
-    return wanted.select("file", "position", "n_tokens").mapInArrow(
+    return wanted.select("file", "position", "size").mapInArrow(
         read, "doc_id long, file string, position long, ids binary")
 
 

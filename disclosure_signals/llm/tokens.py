@@ -38,6 +38,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_file(path)
         self._library.encode_special_tokens = True
+        self.size = self._library.get_vocab_size()
         self._forget()
 
     def _forget(self) -> None:
