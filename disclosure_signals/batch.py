@@ -36,7 +36,7 @@ def run_etl(files: DataFrame, rules: DataFrame, silver_path: str, quarantine_pat
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         LY.write_silver(S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), silver_path)
-        S.rejected_documents(parsed).write.mode("overwrite").parquet(quarantine_path)
+        LY.write_quarantine(S.rejected_documents(parsed), quarantine_path)
     finally:
         parsed.unpersist()
     counts = observation.get

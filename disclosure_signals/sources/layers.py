@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_conf
+
 PARTITION_COLUMNS = ("filing_year", "filing_month")
+# Months of one micro-batch that are written at the same time.
+PARALLEL_WRITES = 8
 
 SILVER_SCHEMA = (
     "filing_id string, company_name string, cik string, form_type string, filed_date string, "
@@ -42,31 +49,76 @@ def write_bronze(filings: DataFrame, root: str, day_col: str = "landing_day",
     writer.partitionBy(day_col).json(root)
 
 
+def append_bronze_load(filings: DataFrame, root: str, load: str) -> None:
+    """Land one micro-batch in folders of its own, one per landing day.
+
+    Landing the same ``load`` again, after a failure, replaces those folders
+    and nothing else.
+    """
+    day = F.concat_ws("-", F.substring("ingested_at", 1, 10), F.lit(load))
+    (filings.withColumn("landing_day", day).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
+     .partitionBy("landing_day").json(root))
+
+
+def _short_path(path: Column) -> Column:
+    """Folder and name of a file, the form in which Bronze rows name their source."""
+    return F.regexp_extract(path, "([^/]*/[^/]*)$", 1)
+
+
 def _landed(df: DataFrame) -> DataFrame:
     return df.select(
-        F.regexp_extract(F.col("_metadata.file_path"), "([^/]*/[^/]*)$", 1).alias("path"),
+        _short_path(F.col("_metadata.file_path")).alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("size_bytes"))
 
 
+def _empty_files(spark: SparkSession, glob: str) -> DataFrame:
+    """Files without a byte, which Spark's file sources list but never scan.
+
+    They are the listed files less the scanned ones.  Neither side opens a
+    file, and the listing stays in the JVM.
+    """
+    files = spark.read.format("binaryFile").load(glob)
+    names = Column(spark._jvm.org.apache.spark.sql.functions.lit(files._jdf.inputFiles()))
+    listed = spark.range(1).select(F.explode(names).alias("_file")).select(_short_path(F.col("_file")).alias("path"))
+    scanned = files.select(_short_path(F.col("_metadata.file_path")).alias("path"))
+    return listed.join(scanned, "path", "left_anti").select(
+        "path", F.lit("").alias("content"), F.lit(None).cast("timestamp").alias("modified_at"),
+        F.lit(0).cast("bigint").alias("size_bytes"))
+
+
+def _name_lines(lines: DataFrame) -> DataFrame:
+    """Give every line a path of its own: its file, its digest and which repeat of that line it is."""
+    digest = F.md5(F.col("content").cast("binary"))
+    repeat = F.row_number().over(Window.partitionBy("path", "_digest").orderBy("_digest"))
+    return lines.withColumn("_digest", digest).withColumn("_repeat", repeat) \
+        .withColumn("path", F.concat(F.regexp_replace("path", "\\.json$", ""), F.lit("#"), "_digest", F.lit("-"),
+                                     "_repeat", F.lit(".json"))).drop("_digest", "_repeat")
+
+
 def read_bronze(spark: SparkSession, root: str, layout: str = "files") -> DataFrame:
     """Landed documents one folder below ``root``.
 
     ``layout="files"``: one row per file, whole text (pretty-printed JSON
-    works).  ``layout="lines"``: one row per line of JSON Lines files; the
-    path then names the file the line came from.
+    works); an empty file is a row with empty content and no modification
+    time.  ``layout="lines"``: one row per line of JSON Lines files; the path
+    names the file and the line in it (``day/name#<digest>-<repeat>.json``),
+    so that rows of one file stay apart in later merges.
     """
+    ensure_conf(spark)
     glob = f"{root.rstrip('/')}/*/*.json"
     if layout == "files":
-        return _landed(spark.read.text(glob, wholetext=True))
+        return _landed(spark.read.text(glob, wholetext=True)).unionByName(_empty_files(spark, glob))
     if layout == "lines":
-        return _landed(spark.read.text(glob)).where(F.trim(F.col("content")) != "")
+        return _name_lines(_landed(spark.read.text(glob)).where(F.trim(F.col("content")) != ""))
     raise ValueError("layout must be 'files' or 'lines'")
 
 
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed Bronze files as a stream, oldest first."""
+    ensure_conf(spark)
     reader = spark.readStream.format("text").option("wholetext", True).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -85,6 +137,42 @@ def write_layer(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+def append_load(rows: DataFrame, path: str, load: str) -> None:
+    """Add one micro-batch to a stored layer, in a ``load-<load>`` folder below each month it touches.
+
+    Writing the same ``load`` again, after a failure, replaces only those
+    folders.  Readers see them as part of the month, and a month that is
+    rebuilt or merged replaces them with its other files.  Each month is a
+    write of its own, several at a time: a micro-batch holds few of them.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def write_month(key: Row) -> None:
+        month_rows(rows, *key).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}/filing_year={key[0]}/filing_month={key[1]}/load-{load}")
+
+    try:
+        months = rows.select(*PARTITION_COLUMNS).distinct().collect()
+        with ThreadPool(PARALLEL_WRITES) as pool:
+            pool.map(inheritable_thread_target(rows.sparkSession)(write_month), months)
+    finally:
+        rows.unpersist()
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Replace the whole quarantine."""
+    rejected.withColumn("load", F.lit("all")).write.mode("overwrite").partitionBy("load").parquet(path)
+
+
+def append_quarantine_load(rejected: DataFrame, path: str, load: str) -> None:
+    """Add one micro-batch to the quarantine; the same ``load`` replaces only itself."""
+    rejected.write.mode("overwrite").parquet(f"{path.rstrip('/')}/load={load}")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("path", "reason")
+
+
 def write_silver(silver: DataFrame, path: str) -> None:
     """Replace the whole Silver table."""
     write_layer(silver, path, "overwrite")

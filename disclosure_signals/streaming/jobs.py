@@ -1,26 +1,27 @@
 """Continuous jobs built from the batch operators.
 
-Every job checkpoints its progress (and state) and writes through a file
-sink, whose commit log makes output exactly-once across stops, restarts and
-lost executors: a micro-batch that is replayed after a failure replaces its
-own uncommitted files instead of appending them twice.
+Every job checkpoints its progress.  Bronze, Silver, Gold and the quarantine
+are shared with the batch jobs: each micro-batch writes folders of its own
+there, so one that is replayed after a failure replaces them instead of
+appending its rows twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import gold as G
 from ..operators import ingest as I
 from ..operators import silver as S
+from ..operators.upsert import VERSION_COLUMNS
 from ..plans import views as V
 from ..sources import feed as FEED
-from ..sources.layers import PARTITION_COLUMNS
+from ..sources import layers as LY
 from ..sources.snapshots import read_latest, write_snapshot
 
 INGEST_SCHEMA = ("fingerprint string, accession_number string, company_name string, cik string, "
@@ -42,74 +43,90 @@ def _run(writer, checkpoint: str, once: bool, interval: str):
 INGEST_SCHEMA_COLUMNS = [c.split()[0] for c in INGEST_SCHEMA.split(", ")]
 
 
-def _ship_by_value() -> None:
-    """Pickle this module's code by value, so executors need not have the package installed."""
-    import sys
+def _load_name(checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch in shared tables: unlike other streams', and the same on a replay."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
 
-    from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _run_loads(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, once: bool,
+               interval: str):
+    """Hand every micro-batch to ``write`` with its name."""
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: write(batch, _load_name(checkpoint, batch_id)))
+    return _run(writer, checkpoint, once, interval)
 
 
 # Feed ingestion ------------------------------------------------------------------------
 
-def _first_in_group(key, pdf_iter: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a fingerprint's earliest sighting once; remember it forever (exact dedup)."""
-    if state.exists:
-        return
-    batch = pd.concat(list(pdf_iter), ignore_index=True)
-    first = batch.sort_values(["polled_at", "poll_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[INGEST_SCHEMA_COLUMNS]
-
+def _landed_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Filings that earlier micro-batches of the stream landed."""
+    if batch_id == 0:
+        return spark.createDataFrame([], INGEST_SCHEMA)
+    return spark.read.schema(INGEST_SCHEMA + ", batch_id bigint").parquet(root).where(F.col("batch_id") < batch_id)
 
-def feed_ingest_stream(polls: DataFrame, rules: DataFrame, seen: DataFrame,
-                       horizon: str | None = None) -> DataFrame:
-    """New 8-K filings from a stream of feed polls, repeats suppressed across batches.
 
-    Without ``horizon`` the suppression is exact and its state never expires.
-    With a horizon (e.g. '1 day') the state is bounded by a watermark on the
-    poll time, so a repeat arriving later than that may pass again.
-    """
-    entries = FEED.parse_feed(polls, rules, keep=("polled_at",))
-    eightk = entries.where(F.col("form_type") == I.INGEST_FORM) \
-        .withColumn("fingerprint", I.fingerprint(F.col("accession_number")))
-    fresh = eightk.join(I.seen_keys(seen), "fingerprint", "left_anti")
-    rows = fresh.select(
-        "fingerprint", "accession_number", "company_name", "cik", F.lit(I.INGEST_FORM).alias("form_type"),
-        "filed_datetime", "filed_date", "filing_url", "item_code", "event_type",
-        I.iso_seconds(F.col("polled_at")).alias("ingested_at"), "polled_at", "poll_id")
-    if horizon:
-        return rows.withWatermark("polled_at", horizon) \
-            .dropDuplicatesWithinWatermark(["fingerprint"]).select(*INGEST_SCHEMA_COLUMNS)
-    _ship_by_value()
-    return rows.groupBy("fingerprint").applyInPandasWithState(
-        _first_in_group, INGEST_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+def _not_landed(first: DataFrame, landed: DataFrame, horizon: str | None) -> DataFrame:
+    """Filings without a landed row, or without one from a poll less than ``horizon`` away."""
+    if horizon is None:
+        return I.new_filings(first, landed)
+    span = F.expr(f"INTERVAL {horizon}")
+    near = landed.select(F.col("fingerprint").alias("_landed"), F.col("ingested_at").cast("timestamp").alias("_at"))
+    at = F.col("ingested_at").cast("timestamp")
+    return first.join(near, (F.col("fingerprint") == F.col("_landed")) & (F.col("_at") > at - span)
+                      & (F.col("_at") < at + span), "left_anti")
 
 
 def run_feed_ingest(polls: DataFrame, rules: DataFrame, seen: DataFrame, bronze_root: str,
                     checkpoint: str, once: bool = True, interval: str = "10 minutes",
                     horizon: str | None = None):
-    """Append new filings to Bronze as one JSON object per file, one folder per landing day."""
-    out = feed_ingest_stream(polls, rules, seen, horizon) \
-        .withColumn("landing_day", F.substring("ingested_at", 1, 10))
-    writer = (out.writeStream.format("json").outputMode("append")
-              .option("maxRecordsPerFile", 1).partitionBy("landing_day").option("path", bronze_root))
-    return _run(writer, checkpoint, once, interval)
+    """Append new filings to Bronze as one JSON object per file, in folders by landing day.
+
+    A micro-batch keeps the earliest sighting of each filing and drops those
+    in ``seen`` or landed by an earlier micro-batch.  Each one stores what it
+    landed beside the checkpoint, so no set is ever rewritten, and a late
+    poll loses nothing.  With a ``horizon`` (such as '1 day') only filings
+    landed from polls that close are compared: a repeat further apart passes
+    again, and older stored rows are skipped when reading.
+    """
+    landed_root = f"{checkpoint}/landed"
+
+    def land(entries: DataFrame, batch_id: int) -> None:
+        spark = entries.sparkSession
+        entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            landed = _landed_before(spark, landed_root, batch_id)
+            if horizon:
+                span = F.expr(f"INTERVAL {horizon}")
+                low, high = entries.agg(I.iso_seconds(F.min("polled_at") - span),
+                                        I.iso_seconds(F.max("polled_at") + span)).first()
+                landed = landed.where(F.col("ingested_at").between(low, high))
+            fresh = _not_landed(I.new_filings(I.first_sightings(entries), seen), landed, horizon)
+            write_snapshot(fresh, landed_root, batch_id, "batch_id")
+        finally:
+            entries.unpersist()
+        LY.append_bronze_load(spark.read.schema(INGEST_SCHEMA).parquet(f"{landed_root}/batch_id={batch_id}")
+                              .select(*INGEST_SCHEMA_COLUMNS), bronze_root, _load_name(checkpoint, batch_id))
+
+    entries = FEED.parse_feed(polls, rules, keep=("polled_at",))
+    return _run(entries.writeStream.foreachBatch(land), f"{checkpoint}/progress", once, interval)
 
 
 # ETL and sentiment ---------------------------------------------------------------------------
 
 def run_bronze_to_silver(files: DataFrame, rules: DataFrame, silver_path: str, quarantine_path: str,
                          checkpoint: str, once: bool = True, interval: str = "10 minutes"):
-    """Two exactly-once file sinks: Silver (partitioned by month) and the quarantine."""
-    silver = S.to_silver(S.parse_documents(files), rules)
-    rejected = S.rejected_documents(S.parse_documents(files))
-    q1 = _run(silver.writeStream.format("parquet").outputMode("append")
-              .partitionBy(*PARTITION_COLUMNS).option("path", silver_path), f"{checkpoint}/silver", once, interval)
-    q2 = _run(rejected.writeStream.format("parquet").outputMode("append").option("path", quarantine_path),
-              f"{checkpoint}/quarantine", once, interval)
-    return q1, q2
+    """Append Silver rows and rejected documents; each micro-batch is parsed once for both.
+
+    Stored Silver keeps each row's file version, which later merges compare.
+    """
+    def write(parsed: DataFrame, load: str) -> None:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            LY.append_load(S.to_silver(parsed, rules, keep=VERSION_COLUMNS), silver_path, load)
+            LY.append_quarantine_load(S.rejected_documents(parsed), quarantine_path, load)
+        finally:
+            parsed.unpersist()
+
+    return _run_loads(S.parse_documents(files, carry=("modified_at",)), write, checkpoint, once, interval)
 
 
 def gold_stream(files: DataFrame, rules: DataFrame, responses: DataFrame) -> DataFrame:
@@ -120,10 +137,9 @@ def gold_stream(files: DataFrame, rules: DataFrame, responses: DataFrame) -> Dat
 
 def run_signals(files: DataFrame, rules: DataFrame, responses: DataFrame, gold_path: str,
                 checkpoint: str, once: bool = True, interval: str = "10 minutes"):
+    """Append the Gold row of every filing that arrives."""
     gold = gold_stream(files, rules, responses).select(*G.GOLD_COLUMNS)
-    writer = gold.writeStream.format("parquet").outputMode("append") \
-        .partitionBy(*PARTITION_COLUMNS).option("path", gold_path)
-    return _run(writer, checkpoint, once, interval)
+    return _run_loads(gold, lambda rows, load: LY.append_load(rows, gold_path, load), checkpoint, once, interval)
 
 
 def run_watchlist_alerts(files: DataFrame, rules: DataFrame, responses: DataFrame, alerts_path: str,
