@@ -67,10 +67,7 @@ def run_sentiment_with_model(spark: SparkSession, silver_path: str, rules: DataF
     from .operators import sentiment as SE
 
     silver = LY.read_silver(spark, silver_path)
-    mapping, other = SE.template_map(rules)
-    narrative = SE.cut_chars(SE.render_narrative(
-        F.coalesce(F.element_at(mapping, F.col("event_type")), F.lit(other)), F.col("company_name")))
-    scored = SE.score_distinct(silver.withColumn("_narrative", narrative), "_narrative", classifier, batch_size, pause_seconds)
+    scored = SE.score_distinct(SE.with_narrative(silver, rules), "narrative", classifier, batch_size, pause_seconds)
     gold = G.derive_signals(scored, label_col="label", scores_col="scores").select(*G.GOLD_COLUMNS)
     LY.write_gold(gold, gold_path)
     stored = LY.read_gold(spark, gold_path)

@@ -1,26 +1,15 @@
-"""Dimension lookups: many-to-one left joins against small replaceable tables."""
+"""Dimension lookups: many-to-one left joins against replaceable tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension table that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 200_000
 
+def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a dimension table of any size.
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a dimension table, broadcasting it only when its size is proven small.
-
-    Beyond the bound the join falls back to a shuffle join, so a rule table
-    that grows never exhausts executor memory.
+    Spark broadcasts it while its size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it beyond that, so
+    nothing has to be counted first.
     """
-    if has_at_most(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
     return facts.join(dim, on, how)

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from brute import lexicon_label, tokens
 from disclosure_signals import jobs
 from disclosure_signals.functions.text import cut_chars, render_narrative
-from disclosure_signals.operators.sentiment import Lexicon, LexiconClassifier, score_batches, score_with_lexicon
+from disclosure_signals.operators.sentiment import (Lexicon, LexiconClassifier, classifier_requests, score_batches,
+                                                    score_with_lexicon)
 from disclosure_signals.sources.tables import load_table
 
 
@@ -105,3 +106,13 @@ def test_gold_with_live_classifier(spark, sf001):
     assert gold.count() == jobs.bronze_to_silver(spark, sf001).count()
     assert gold.where(F.col("sentiment_label") == "NEGATIVE").count() > 0
     assert gold.where((F.col("trading_signal") == "BEARISH") != (F.col("sentiment_label") == "NEGATIVE")).count() == 0
+
+
+def test_narratives_from_a_large_rule_table(spark):
+    rules = spark.range(20_000).selectExpr("concat('TYPE', id) AS event_type",
+                                           "concat('{company} reports ', id) AS narrative_template") \
+        .union(spark.createDataFrame([("OTHER", "{company} filed")], "event_type string, narrative_template string"))
+    silver = spark.createDataFrame([("1", "", "TYPE19999", "Acme"), ("2", "", "unknown", "Acme"), ("3", "", None, "Acme")],
+                                   "filing_id string, accession_number string, event_type string, company_name string")
+    found = {r.filing_id: (r.narrative, r.text_chars) for r in classifier_requests(silver, rules).collect()}
+    assert found == {"1": ("Acme reports 19999", 18), "2": ("Acme filed", 10), "3": ("Acme filed", 10)}
