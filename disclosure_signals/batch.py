@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from .operators import gold as G
 from .operators import ingest as I
-from .operators import upsert as UP
+from .operators import sentiment as SE
 from .operators import silver as S
+from .operators import upsert as UP
 from .plans import quality as Q
 from .plans import reports as R
 from .plans import views as V
 from .sources import feed as FEED
 from .sources import layers as LY
+from .sources import packed as PK
 from .sources import seen_store as SEEN
 from .session import scratch_path
 
@@ -64,8 +66,6 @@ def run_sentiment_with_model(spark: SparkSession, silver_path: str, rules: DataF
     requests of at most ``batch_size`` texts on the executors, waiting
     ``pause_seconds`` after each for a rate-limited service, and writes Gold; rows of a failed request take NEUTRAL and 0.5.
     """
-    from .operators import sentiment as SE
-
     silver = LY.read_silver(spark, silver_path)
     scored = SE.score_distinct(SE.with_narrative(silver, rules), "narrative", classifier, batch_size, pause_seconds)
     gold = G.derive_signals(scored, label_col="label", scores_col="scores").select(*G.GOLD_COLUMNS)
@@ -115,14 +115,15 @@ def silver_versions(files: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_path: str) -> None:
-    """Merge a batch of Silver versions into the stored table, rewriting only the months it touches.
-
-    The merged months are staged under the checkpoint folder first (a job may
-    not overwrite files it is reading), then swapped in with dynamic
-    partition overwrite; a month whose rows all moved away is emptied.
-    Rerunning the same batch leaves the table unchanged.  Only a path that
-    does not exist starts a new table; a table that cannot be read, or that
-    lacks the version columns, stops the job and stays as it is.
+    """Merge a batch of Silver versions into the stored table, rewriting only the months it changes.
+
+    The months that hold versions of the batch's filings are merged in a
+    staged table first (a job may not overwrite files it is reading).  Those
+    whose rows then come from other files are swapped in with dynamic partition
+    overwrite, and a month whose rows all moved away is emptied; all others
+    keep their files, so merging the same batch again writes nothing.  Only a
+    path that does not exist starts a new table; a table that cannot be read,
+    or that lacks the version columns, stops the job and stays as it is.
     """
     batch = batch.select(*UPSERT_COLUMNS)
     try:
@@ -134,16 +135,126 @@ def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_path: str) -
         return
     existing = stored.select(*UPSERT_COLUMNS)
     staging = scratch_path(spark, "silver-merge")
-    touched = UP.touched_partitions(existing, batch)
-    touched.write.parquet(f"{staging}/months")
-    months = spark.read.parquet(f"{staging}/months")
-    scope = existing.join(F.broadcast(months), list(LY.PARTITION_COLUMNS), "left_semi")
+    month = list(LY.PARTITION_COLUMNS)
+    UP.touched_partitions(existing, batch).write.parquet(f"{staging}/touched")
+    scope = existing.join(F.broadcast(spark.read.parquet(f"{staging}/touched")), month, "left_semi")
     LY.write_layer(UP.merge_batch(scope, batch), f"{staging}/rows", "overwrite")
-    merged = spark.read.parquet(f"{staging}/rows").select(*UPSERT_COLUMNS)
-    (merged.hint("rebalance", *LY.PARTITION_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*LY.PARTITION_COLUMNS).parquet(silver_path))
-    emptied = months.join(merged.select(*LY.PARTITION_COLUMNS).distinct(), list(LY.PARTITION_COLUMNS), "left_anti")
-    empty = spark.createDataFrame([], merged.drop(*LY.PARTITION_COLUMNS).schema)
-    for row in emptied.collect():
-        empty.write.mode("overwrite").parquet(
-            f"{silver_path.rstrip('/')}/filing_year={row['filing_year']}/filing_month={row['filing_month']}")
+    merged = spark.read.schema(existing.schema).parquet(f"{staging}/rows").select(*UPSERT_COLUMNS)
+    UP.changed_partitions(scope, merged).write.parquet(f"{staging}/changed")
+    changed = spark.read.parquet(f"{staging}/changed")
+    (merged.join(F.broadcast(changed), month, "left_semi").select(*UPSERT_COLUMNS)
+     .hint("rebalance", *month).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*month).parquet(silver_path))
+    for row in changed.join(merged.select(*month).distinct(), month, "left_anti").collect():
+        LY.rebuild_month(merged, silver_path, row["filing_year"], row["filing_month"])
+
+
+def merge_report(spark: SparkSession, files: DataFrame, rules: DataFrame, silver_path: str,
+                 quarantine_path: str) -> DataFrame:
+    """Merge a late batch of landed files into stored Silver and report on every stored month.
+
+    Rejected files go to ``quarantine_path``.  Columns: filing_year,
+    filing_month, rows_before, rows_after and rewritten.
+    """
+    staged = scratch_path(spark, "silver-months")
+    LY.stored_months(spark, silver_path).write.parquet(staged)
+    parsed = S.parse_documents(files, carry=("modified_at",))
+    LY.write_quarantine(S.rejected_documents(parsed), quarantine_path)
+    merge_into_silver(spark, S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), silver_path)
+    return LY.compare_months(spark.read.parquet(staged), LY.stored_months(spark, silver_path)) \
+        .withColumn("rewritten", ~F.col("files_kept")).drop("files_kept")
+
+
+def rebuild_report(spark: SparkSession, silver_path: str, responses: DataFrame, gold_path: str, year: int,
+                   month: int) -> DataFrame:
+    """Rebuild one month of stored Gold from stored Silver, then the earliest month that Silver no longer holds.
+
+    Columns: filing_year, filing_month, rows_before, rows_after and files_kept, for every stored month.
+    """
+    staged = scratch_path(spark, "gold-months")
+    LY.stored_months(spark, gold_path).write.parquet(staged)
+    before = spark.read.parquet(staged)
+    silver = spark.read.parquet(silver_path)
+    gold = G.silver_to_gold(silver, responses, salt_col="path")
+    LY.rebuild_month(gold, gold_path, year, month)
+    months = list(LY.PARTITION_COLUMNS)
+    gone = LY.stored_months(spark, gold_path).join(silver.select(*months).distinct(), months, "left_anti") \
+        .orderBy(*months).first()
+    if gone:
+        LY.rebuild_month(gold, gold_path, gone["filing_year"], gone["filing_month"])
+    return LY.compare_months(before, LY.stored_months(spark, gold_path))
+
+
+def fallback_rows(silver: DataFrame, responses: DataFrame) -> DataFrame:
+    """Silver rows, which carry their path, without a usable classifier label."""
+    return G.attach_responses(silver, responses, salt_col="path").where(F.col("_resp_label").isNull()) \
+        .select(*silver.columns)
+
+
+def rescore(silver: DataFrame, rules: DataFrame, classifier, batch_size: int = 25,
+            pause_seconds: float = 0.5) -> DataFrame:
+    """Gold rows of Silver rows, labelled by a rate-limited classifier.
+
+    Each distinct narrative is sent once.  Rows of a failed request, or
+    without a usable result, keep NEUTRAL and 0.5.
+    """
+    scored = SE.score_distinct(SE.with_narrative(silver, rules), "narrative", classifier, batch_size, pause_seconds)
+    return G.derive_signals(scored, label_col="label", scores_col="scores").select(*G.GOLD_COLUMNS)
+
+
+def rescore_stored_gold(spark: SparkSession, silver_path: str, responses: DataFrame, rules: DataFrame, classifier,
+                        gold_path: str, batch_size: int = 25, pause_seconds: float = 0.5) -> DataFrame:
+    """Put newly scored rows in place of the fallback rows of stored Gold, and return the new rows.
+
+    The months that hold such rows are rebuilt from stored Silver; the others
+    keep their files.  The new rows are staged first, so the classifier sees
+    each text once.
+    """
+    silver = spark.read.parquet(silver_path)
+    staged = scratch_path(spark, "rescored")
+    rescore(fallback_rows(silver, responses), rules, classifier, batch_size, pause_seconds).write.parquet(staged)
+    fresh = spark.read.parquet(staged)
+    months = fresh.select(*LY.PARTITION_COLUMNS).distinct()
+    usable = G.attach_responses(silver, responses, salt_col="path").where(F.col("_resp_label").isNotNull())
+    kept = G.derive_signals(usable).select(*G.GOLD_COLUMNS) \
+        .join(F.broadcast(months), list(LY.PARTITION_COLUMNS), "left_semi")
+    (kept.unionByName(fresh).select(*G.GOLD_COLUMNS).hint("rebalance", *LY.PARTITION_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*LY.PARTITION_COLUMNS).parquet(gold_path))
+    return fresh
+
+
+def feed_documents(filings: DataFrame) -> DataFrame:
+    """New feed filings, which carry their polled_at, as landed Bronze documents.
+
+    The path follows from the filing alone, so landing it again adds nothing,
+    and sorts behind other files of its day: of two versions landed at the same
+    moment the feed's counts.
+    """
+    fields = [c for c in I.INGEST_COLUMNS if c != "fingerprint"]
+    path = F.concat(F.date_format("polled_at", "yyyy-MM-dd"), F.lit("/feed-"), "fingerprint", F.lit(".json"))
+    return filings.select(path.alias("path"), F.to_json(F.struct(*fields)).alias("content"),
+                          F.col("polled_at").alias("modified_at"))
+
+
+def refresh_from_feed(spark: SparkSession, polls: DataFrame, rules: DataFrame, responses: DataFrame, seen_root: str,
+                      bronze_root: str, silver_path: str, gold_path: str, quarantine_path: str, load: str) -> None:
+    """One scheduled run: take in new feed filings and bring every stored layer up to date.
+
+    Bronze is the packed store.  Gold is rebuilt whole, since new classifier
+    responses may concern filings of any month.  The seen set grows last: a run
+    that stopped before repeats the same steps, each of which replaces or skips
+    what it finds done.  ``load`` names the run in the quarantine.
+    """
+    seen = SEEN.read_seen(spark, seen_root)
+    entries = FEED.parse_feed(polls, rules, keep=("polled_at",))
+    staged = scratch_path(spark, "refresh")
+    I.new_filings(I.first_sightings(entries, keep=("polled_at",)), seen).write.parquet(staged)
+    new = spark.read.parquet(staged)
+    documents = feed_documents(new)
+    PK.pack_bronze(spark, documents, bronze_root)
+    parsed = S.parse_documents(documents, carry=("modified_at",))
+    LY.append_quarantine_load(S.rejected_documents(parsed), quarantine_path, load)
+    merge_into_silver(spark, S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), silver_path)
+    LY.write_gold(G.silver_to_gold(spark.read.parquet(silver_path), responses, salt_col="path"), gold_path)
+    SEEN.write_seen(I.merge_seen(seen, new), seen_root)

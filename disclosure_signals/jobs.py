@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import batch as B
 from .operators import gold as G
 from .operators import ingest
 from .operators import sentiment as SE
@@ -20,6 +21,7 @@ from .operators import silver as S
 from .plans import companies as CO
 from .plans import exhibits as EX
 from .plans import feed_reports as FR
+from .plans import history as HI
 from .plans import identity as ID
 from .plans import learned as ML
 from .plans import quality as Q
@@ -29,6 +31,8 @@ from .plans import views as V
 from .sources import feed
 from .session import scratch_path
 from .sources import layers as LY
+from .sources import packed as PK
+from .sources import seen_store as SEEN
 from .sources.tables import load_table, stream_table
 from .streaming import jobs as ST
 from .operators import upsert as UP
@@ -239,6 +243,13 @@ def detection_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFra
     return FR.detection_latency_percentiles(FR.first_detection(_feed_entries(spark, base_dir)))
 
 
+def feed_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polls that share no filing with the feed's poll before them, and the time between the two."""
+    entries = feed.parse_feed(load_table(spark, base_dir, "feed_polls"), load_table(spark, base_dir, "event_rules"),
+                              keep=("feed_url", "polled_at"))
+    return FR.feed_coverage_gaps(entries)
+
+
 def item_code_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of item codes disclosed together in one 8-K filing, with filing counts."""
     return FR.item_code_pairs(FR.first_detection(_feed_entries(spark, base_dir)))
@@ -331,6 +342,23 @@ def monthly_signal_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.monthly_signal_trend(_gold(spark, base_dir))
 
 
+def sector_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filings and bearish share per sector and filing month."""
+    return T.sector_monthly_trend(_gold(spark, base_dir))
+
+
+def critical_event_precursors(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """Per event type, how often and how soon the same company files a critical event afterwards."""
+    return T.critical_event_precursors(_silver(spark, base_dir), days)
+
+
+def signal_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every filing's severity, signal and action as they stood at each point in time."""
+    files = load_table(spark, base_dir, "bronze_files").unionByName(load_table(spark, base_dir, "bronze_corrections"))
+    return HI.signal_history(B.silver_versions(files, load_table(spark, base_dir, "event_rules")),
+                             load_table(spark, base_dir, "sentiment_responses"))
+
+
 def rule_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule sentiment against classifier signal, with shares within each rule sentiment."""
     return T.rule_model_agreement(_gold(spark, base_dir))
@@ -397,6 +425,16 @@ def score_with_model(spark: SparkSession, base_dir: str, classifier=None, batch_
         "failed")
 
 
+def rescore_fallback_filings(spark: SparkSession, base_dir: str, classifier=None, batch_size: int = 25,
+                             pause_seconds: float = 0.5) -> DataFrame:
+    """Gold rows of the filings that had no usable label, scored again (default: by the lexicon rules)."""
+    rules = load_table(spark, base_dir, "event_rules")
+    unscored = B.fallback_rows(B.silver_versions(load_table(spark, base_dir, "bronze_files"), rules),
+                               load_table(spark, base_dir, "sentiment_responses"))
+    model = classifier or SE.LexiconClassifier(_lexicon(spark, base_dir))
+    return B.rescore(unscored, rules, model, batch_size, pause_seconds)
+
+
 def exhibit_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon label and class scores of each whole exhibit text."""
     return EX.exhibit_lexicon_sentiment(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
@@ -438,6 +476,57 @@ def rebuild_gold_partition(spark: SparkSession, base_dir: str, year: int = 2026,
     return LY.month_rows(_gold(spark, base_dir), year, month)
 
 
+def compact_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack the landed files by day, read them back and list each with its size and checksum."""
+    packed = f"{scratch_path(spark, 'packed-bronze')}/files"
+    PK.pack_bronze(spark, load_table(spark, base_dir, "bronze_files"), packed)
+    return PK.read_packed(spark, packed).select(
+        "path", "modified_at", "size_bytes", F.md5(F.col("content").cast("binary")).alias("content_md5"))
+
+
+def _stored_silver(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Store Silver with the latest version of each filing of the landed files."""
+    versions = B.silver_versions(load_table(spark, base_dir, "bronze_files"), load_table(spark, base_dir, "event_rules"))
+    B.merge_into_silver(spark, versions, f"{root}/silver")
+
+
+def _merge_corrections(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    return B.merge_report(spark, load_table(spark, base_dir, "bronze_corrections"),
+                          load_table(spark, base_dir, "event_rules"), f"{root}/silver", f"{root}/quarantine")
+
+
+def silver_merge_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the late batch into stored Silver and report what became of each stored month."""
+    root = scratch_path(spark, "silver-merge-write")
+    _stored_silver(spark, base_dir, root)
+    return _merge_corrections(spark, base_dir, root)
+
+
+def gold_partition_rebuild_write(spark: SparkSession, base_dir: str, year: int = 2026, month: int = 7) -> DataFrame:
+    """Rebuild single months of stored Gold after Silver has changed, and report on every stored month."""
+    root = scratch_path(spark, "gold-rebuild-write")
+    responses = load_table(spark, base_dir, "sentiment_responses")
+    _stored_silver(spark, base_dir, root)
+    LY.write_gold(G.silver_to_gold(spark.read.parquet(f"{root}/silver"), responses, salt_col="path"), f"{root}/gold")
+    _merge_corrections(spark, base_dir, root)
+    return B.rebuild_report(spark, f"{root}/silver", responses, f"{root}/gold", year, month)
+
+
+def refresh_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store Bronze, Silver and the seen set, take in the feed's new filings, and return the Gold table."""
+    root = scratch_path(spark, "refresh-from-feed")
+    files, rules = load_table(spark, base_dir, "bronze_files"), load_table(spark, base_dir, "event_rules")
+    PK.pack_bronze(spark, files, f"{root}/bronze")
+    parsed = S.parse_documents(PK.read_packed(spark, f"{root}/bronze"), carry=("modified_at",))
+    LY.write_quarantine(S.rejected_documents(parsed), f"{root}/quarantine")
+    B.merge_into_silver(spark, S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), f"{root}/silver")
+    SEEN.write_seen(load_table(spark, base_dir, "seen_fingerprints"), f"{root}/seen")
+    B.refresh_from_feed(spark, load_table(spark, base_dir, "feed_polls"), rules,
+                        load_table(spark, base_dir, "sentiment_responses"), f"{root}/seen", f"{root}/bronze",
+                        f"{root}/silver", f"{root}/gold", f"{root}/quarantine", "feed")
+    return LY.read_gold(spark, f"{root}/gold").select(*G.GOLD_COLUMNS)
+
+
 # Streaming jobs ---------------------------------------------------------------------------
 
 def _stream_scratch(spark: SparkSession, name: str) -> tuple[str, str]:

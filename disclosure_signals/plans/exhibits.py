@@ -84,7 +84,7 @@ SCORED_COLUMNS = ["exhibit_id", "accession_number", "positive_hits", "negative_h
 
 def exhibit_lexicon_sentiment(exhibits: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Lexicon label and scores of each whole exhibit body."""
-    return score_with_lexicon(exhibits, "body", lexicon, keep=["exhibit_id", "accession_number"])
+    return score_with_lexicon(spread(exhibits), "body", lexicon, keep=["exhibit_id", "accession_number"])
 
 
 def exhibit_term_counts(exhibits: DataFrame, lexicon_table: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -106,7 +106,7 @@ def exhibit_term_counts(exhibits: DataFrame, lexicon_table: DataFrame, lexicon:
 
 def lexicon_vs_analyst(exhibits: DataFrame, lexicon: Lexicon) -> DataFrame:
     labelled = exhibits.where(F.col("analyst_label").isNotNull())
-    scored = score_with_lexicon(labelled, "body", lexicon, keep=["analyst_label"])
+    scored = score_with_lexicon(spread(labelled), "body", lexicon, keep=["analyst_label"])
     counts = scored.groupBy("analyst_label", F.col("label").alias("lexicon_label")) \
         .agg(F.count(F.lit(1)).alias("exhibits"))
     return counts.withColumn("share", (F.col("exhibits") / F.sum("exhibits").over(

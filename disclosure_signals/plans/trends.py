@@ -34,6 +34,35 @@ def event_signal_mix(gold: DataFrame) -> DataFrame:
     return _share_within(counts, "event_type")
 
 
+def sector_monthly_trend(gold: DataFrame) -> DataFrame:
+    """Filings and the share of them with a bearish signal, per sector and filing month."""
+    return gold.groupBy("sector_relevance", "filing_year", "filing_month").agg(
+        F.count(F.lit(1)).alias("filing_count"),
+        F.avg((F.col("trading_signal") == "BEARISH").cast("double")).alias("bearish_share"))
+
+
+def critical_event_precursors(silver: DataFrame, days: int = 90) -> DataFrame:
+    """Per event type: how many disclosures the same company follows with a critical event, and how soon.
+
+    A disclosure is a distinct company, day and event type, so repeated files
+    change nothing; the critical event must come 1 to ``days`` days later.
+    The window sees at most one row per company, day and event type, also for
+    a filer that holds a third of all filings.
+    """
+    disclosures = silver.select(
+        company_key(F.col("cik")).alias("cik"), F.unix_date(valid_date_prefix(F.col("filed_date"))).alias("day"),
+        "event_type", (F.col("preliminary_sentiment") == "CRITICAL").alias("critical")) \
+        .where(F.col("cik").isNotNull() & F.col("day").isNotNull()) \
+        .groupBy("cik", "day", "event_type").agg(F.max("critical").alias("critical"))
+    later = Window.partitionBy("cik").orderBy("day").rangeBetween(1, days)
+    lead = F.min(F.when(F.col("critical"), F.col("day"))).over(later) - F.col("day")
+    return disclosures.withColumn("lead", lead).groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("disclosures"),
+        F.count("lead").alias("followed"),
+        (F.count("lead") / F.count(F.lit(1))).alias("followed_share"),
+        F.avg("lead").alias("avg_lead_days"))
+
+
 def _lag_seconds(df: DataFrame) -> DataFrame:
     filed = strict_utc_seconds(F.col("filed_datetime"))
     ingested = strict_utc_seconds(F.col("ingested_at"))
@@ -113,6 +142,11 @@ SELECT filing_year, filing_month, trading_signal, count(*) AS filing_count,
        count(*) FILTER (WHERE is_high_severity) AS high_severity_count
 FROM gold GROUP BY filing_year, filing_month, trading_signal""")
 
+SECTOR_MONTHLY_TREND_SQL = with_gold("""
+SELECT sector_relevance, filing_year, filing_month, count(*) AS filing_count,
+       count(*) FILTER (WHERE trading_signal = 'BEARISH') / count(*) AS bearish_share
+FROM gold GROUP BY sector_relevance, filing_year, filing_month""")
+
 RULE_MODEL_AGREEMENT_SQL = with_gold("""
 SELECT rule_based_sentiment, trading_signal, count(*) AS filing_count,
        count(*) / sum(count(*)) OVER (PARTITION BY rule_based_sentiment) AS share
@@ -152,3 +186,18 @@ SELECT cik, accession_number, filed_datetime,
        lag(filed_datetime) OVER w AS previous_filed_datetime,
        CAST(epoch(ts) - epoch(lag(ts) OVER w) AS BIGINT) AS gap_seconds
 FROM k WINDOW w AS (PARTITION BY cik ORDER BY filed_datetime, accession_number)""")
+
+CRITICAL_EVENT_PRECURSORS_SQL = with_silver(""", k AS (
+  SELECT """ + company_key_sql("cik") + """ AS cik,
+         CASE WHEN regexp_matches(substring(filed_date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN CAST(try_strptime(substring(filed_date, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+         event_type, preliminary_sentiment = 'CRITICAL' AS critical
+  FROM silver), d AS (
+  SELECT DISTINCT cik, day, event_type FROM k WHERE cik IS NOT NULL AND day IS NOT NULL), c AS (
+  SELECT DISTINCT cik, day FROM k WHERE critical AND cik IS NOT NULL AND day IS NOT NULL), f AS (
+  SELECT d.cik, d.day, d.event_type, min(c.day) - d.day AS lead
+  FROM d LEFT JOIN c ON c.cik = d.cik AND c.day > d.day AND c.day <= d.day + 90
+  GROUP BY d.cik, d.day, d.event_type)
+SELECT event_type, count(*) AS disclosures, count(lead) AS followed, count(lead) / count(*) AS followed_share,
+       avg(lead) AS avg_lead_days
+FROM f GROUP BY event_type""")

@@ -213,6 +213,23 @@ def rebuild_month(gold: DataFrame, path: str, year: int, month: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/filing_year={year}/filing_month={month}")
 
 
+def stored_months(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and data files of each month that a stored layer holds."""
+    return spark.read.parquet(path).groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.sort_array(F.collect_set("_metadata.file_name")).alias("files"))
+
+
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows before and after a change of a stored layer per month, and whether the month kept its files."""
+    joined = before.alias("b").join(after.alias("a"), list(PARTITION_COLUMNS), "full")
+    return joined.select(
+        *PARTITION_COLUMNS,
+        *[F.coalesce(F.col(f"{side}.stored_rows"), F.lit(0)).cast("bigint").alias(name)
+          for side, name in (("b", "rows_before"), ("a", "rows_after"))],
+        F.col("b.files").eqNullSafe(F.col("a.files")).alias("files_kept"))
+
+
 def _rebuild_month_sql(year: int = 2026, month: int = 7) -> str:
     from ..operators.gold import with_gold
     return with_gold(f"SELECT * FROM gold WHERE filing_year = {year} AND filing_month = {month}")
