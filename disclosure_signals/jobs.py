@@ -222,10 +222,7 @@ def update_seen_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: polls, failed and malformed polls, entries and first-ever listings."""
-    polls = feed.parse_polls(load_table(spark, base_dir, "feed_polls"))
-    entries = feed.entry_fields(feed.explode_entries(polls), feed.rule_item_map(
-        load_table(spark, base_dir, "event_rules")), keep=("polled_at",))
-    return FR.poll_health(polls, entries)
+    return FR.poll_health(feed.parse_polls(load_table(spark, base_dir, "feed_polls")))
 
 
 def feed_entry_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,10 +326,15 @@ def bronze_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five row-count checks across Bronze, Silver, Gold and the views."""
-    parsed = _parsed(spark, base_dir)
-    silver = S.to_silver(parsed, load_table(spark, base_dir, "event_rules"))
-    gold = G.silver_to_gold(silver, load_table(spark, base_dir, "sentiment_responses"))
+    """Five row-count checks across Bronze, Silver, Gold and the views, over layers stored for the run."""
+    root = scratch_path(spark, "reconcile")
+    _parsed(spark, base_dir).write.parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
+    S.to_silver(parsed, load_table(spark, base_dir, "event_rules"), keep=("path",)).write.parquet(f"{root}/silver")
+    silver = spark.read.parquet(f"{root}/silver")
+    G.silver_to_gold(silver, load_table(spark, base_dir, "sentiment_responses"), salt_col="path") \
+        .write.parquet(f"{root}/gold")
+    gold = spark.read.parquet(f"{root}/gold")
     return Q.reconcile_layers(parsed, silver, gold, V.signal_summary(gold), V.sector_intelligence(gold),
                               V.watchlist(gold))
 
@@ -458,7 +460,7 @@ def exhibit_classifier_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_exhibit_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels for unlabelled exhibits from a model learned on analyst-labelled ones."""
-    return ML.train_and_predict(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
+    return ML.train_and_predict(load_table(spark, base_dir, "filing_exhibits"))
 
 
 

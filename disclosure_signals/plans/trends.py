@@ -117,11 +117,12 @@ def filing_gaps(silver: DataFrame) -> DataFrame:
         .where(F.col("cik").isNotNull() & F.col("ts").isNotNull()).distinct() \
         .withColumn("day", F.to_date("ts"))
     in_day = Window.partitionBy("cik", "day").orderBy("filed_datetime", "accession_number")
-    local = rows.withColumn("_prev", F.lag("filed_datetime").over(in_day))
-    last_of_day = rows.groupBy("cik", "day").agg(F.max(F.struct("filed_datetime", "accession_number"))
-                                                 .getField("filed_datetime").alias("_last"))
+    local = rows.withColumn("_prev", F.lag("filed_datetime").over(in_day)) \
+        .withColumn("_next", F.lead("filed_datetime").over(in_day))
+    last_of_day = local.where(F.col("_next").isNull()).select("cik", "day", F.col("filed_datetime").alias("_last"))
     by_day = Window.partitionBy("cik").orderBy("day")
     carry = last_of_day.select("cik", "day", F.lag("_last").over(by_day).alias("_carry"))
+    # A left join adds no filter to its left side, so both sides share one shuffle of the parsed rows.
     joined = local.join(carry, ["cik", "day"], "left")
     previous = F.coalesce(F.col("_prev"), F.col("_carry"))
     gap = F.unix_timestamp(F.col("ts")) - F.unix_timestamp(strict_utc_seconds(previous))

@@ -160,7 +160,7 @@ def test_components_converge_on_a_long_chain(spark):
 
 def test_name_folding_matches_casefold(spark):
     # Made-up company names for the test, covering letters whose case folding is special.
-    names = ["  Straße   Holdings ", "KAYSERİ Çimento", "Dıyarbakır Tekstil", "ΟΔΥΣΣΕΑΣ Ναυτιλιακή", "ﬁne Foods"]
+    names = ["  Straße   Holdings ", "KAYSERİ Çimento", "Dıyarbakır Tekstil", "ΟΔΥΣΣΕΑΣ Ναυτιλιακή", "ﬁne Foods", "Ꭰꭱ \uab72 \u13f8"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r["f"] for r in df.select(fold_name(F.col("n")).alias("f")).collect()]
     assert got == [" ".join(n.split()).casefold() for n in names]

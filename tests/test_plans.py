@@ -35,3 +35,10 @@ def test_stored_gold_reads_prune_partitions_and_columns(spark, sf001):
 def test_feed_parse_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.feed_to_bronze(spark, sf001))
     assert "feed_url" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_documents_are_parsed_once(spark, sf001):
+    for query in (jobs.filing_gaps, jobs.feed_poll_health, jobs.feed_coverage_gaps):
+        result = query(spark, sf001)
+        result.collect()
+        assert _plan(result).split("== Initial Plan ==")[0].count("Generate ") == 1, query.__name__
