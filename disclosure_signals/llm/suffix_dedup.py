@@ -14,14 +14,20 @@ with the smallest hash is its anchor.  Equal strings have equal anchors, hence:
    it; the lengths also show where suffixes stop sharing a half string.
 4. Suffixes that share one are compared at every start their anchors stand for.
 
-Equal suffixes of a run travel once with all their places, so a passage in very
-many documents adds little.
+Equal suffixes of a run travel once with all their places.
+
+A half string with more than CROWD anchors is not merged, since all its suffixes
+would meet in one task.  Its strings are counted by hashes of more of their text
+instead, in ever shorter ranges of starts: a range that occurs twice as a whole
+is repeated, one whose common text occurs once is not, and only what lies
+between is looked at more closely, down to single strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +40,10 @@ from .words import BASE, blocks, mix, range_hashes, text_bytes
 LENGTH = 400
 GRAM = 8
 PARTITION_SUFFIXES = 20_000
+CROWD = 1_000
+
+#: Byte codes of a second hash: two that agree make 128 bits.
+_OTHER_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -231,6 +241,73 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
     return runs.groupBy("partition").applyInArrow(merge, "doc long, start long, end long")
 
 
+def repeated_anchors(found: DataFrame) -> DataFrame:
+    """Per doc the anchors whose half string occurs again: ``anchors`` to merge (n of them), and ``crowded`` ones."""
+    twice = found.groupBy("half").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("half", (F.col("n") > CROWD).alias("crowd"))
+    return found.join(twice, "half").groupBy("doc").agg(
+        F.collect_list(F.when(~F.col("crowd"), F.struct("half", "place", "first", "last"))).alias("anchors"),
+        F.collect_list(F.when(F.col("crowd"), F.struct("place", "first", "last"))).alias("crowded"),
+        F.count_if(~F.col("crowd")).alias("n"))
+
+
+def ranges(place: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cut the starts of each anchor where their distance to it is a multiple of ``width``.
+
+    Returns the anchor's row, the first and last start of each range, and the
+    least distance that a range at this place can have.
+    """
+    low = (place - last) // width
+    counts = (place - first) // width - low + 1
+    row = np.repeat(np.arange(len(place)), counts)
+    near = (low[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)) * width
+    return row, np.maximum(first[row], place[row] - near - width + 1), np.minimum(last[row], place[row] - near), near
+
+
+def _range_rows(documents: DataFrame, length: int, width: int) -> DataFrame:
+    """Ranges of starts at the crowded anchors, with hashes of the text that all strings of a range share and of all its text."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            data, offsets = text_bytes(batch["text"])
+            held = batch["crowded"]
+            text = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
+            place, first, last = (held.flatten().field(k).to_numpy().astype(np.int64) + offsets[text] for k in range(3))
+            inside = last + length <= offsets[text + 1]
+            text, place, first, last = (x[inside] for x in (text, place, first, last))
+            for at in range(0, len(place), 1 << 14):
+                part = slice(at, at + (1 << 14))
+                row, low, high, near = ranges(place[part], first[part], last[part], width)
+                base, anchor = offsets[text[part]][row], place[part][row]
+                common = range_hashes(data, anchor - near, anchor - near - width + 1 + length)
+                whole = range_hashes(data, low, high + length, _OTHER_CODES)
+                yield pa.RecordBatch.from_pydict({
+                    "doc": batch["doc"].take(pa.array(text[part][row])), "place": (anchor - base).astype(np.int32),
+                    "first": (low - base).astype(np.int32), "last": (high - base).astype(np.int32),
+                    "common": common.view(np.int64), "whole": whole.view(np.int64)})
+
+    return documents.mapInArrow(rows, "doc long, place int, first int, last int, common long, whole long")
+
+
+def _count_crowded(texts: DataFrame, crowded: DataFrame, length: int, folder: str) -> DataFrame:
+    """Repeated stretches (doc, start, end) at the anchors of crowded half strings.
+
+    Of ranges with the same text one goes on to the next width, on behalf of all.
+    """
+    stretches = []
+    for width in sorted({length // 2, max(2, length // 25), 1}, reverse=True):
+        _range_rows(texts.join(crowded, "doc").select("doc", "text", "crowded"), length, width) \
+            .write.parquet(f"{folder}/ranges-{width}")
+        found = texts.sparkSession.read.parquet(f"{folder}/ranges-{width}")
+        kinds = found.groupBy("common", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc", "place", "first", "last")).alias("one"))
+        stretches.append(found.join(kinds.where("n > 1").select("common", "whole"), ["common", "whole"]).select(
+            "doc", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end")))
+        several = kinds.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1").select("common")
+        crowded = kinds.join(several, "common").select("one.*").groupBy("doc").agg(
+            F.collect_list(F.struct("place", "first", "last")).alias("crowded"))
+    return reduce(DataFrame.union, stretches)
+
+
 def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool = False) -> DataFrame:
     """Per document (doc_id, text): n_bytes, n_removed, n_spans and kept_sha256 of what remains.
 
@@ -245,16 +322,17 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool =
     long = texts.where(F.octet_length("text") >= length)
     _anchor_rows(long, length).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
-    twice = found.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    held = found.join(twice, "half").groupBy("doc").agg(
-        F.collect_list(F.struct("half", "place", "first", "last")).alias("anchors"), F.count("*").alias("n"))
-    held.write.parquet(f"{folder}/held")
+    repeated_anchors(found).write.parquet(f"{folder}/held")
     held = spark.read.parquet(f"{folder}/held")
-    suffixes = held.agg(F.sum("n")).first()[0] or 0
-    partitions = 1 + suffixes // PARTITION_SUFFIXES
-    runs = _runs(long.join(held, "doc").select("doc", "text", "anchors"), length, partitions)
+    suffixes, crowds = held.agg(F.sum("n"), F.count_if(F.size("crowded") > 0)).first()
+    partitions = 1 + (suffixes or 0) // PARTITION_SUFFIXES
+    runs = _runs(long.join(held.where("n > 0"), "doc").select("doc", "text", "anchors"), length, partitions)
     _merge(runs, length).write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches").groupBy("doc").agg(
+    stretches = spark.read.parquet(f"{folder}/stretches")
+    if crowds:
+        crowded = held.where(F.size("crowded") > 0).select("doc", "crowded")
+        stretches = stretches.union(_count_crowded(long, crowded, length, folder))
+    stretches = stretches.groupBy("doc").agg(
         F.collect_list(F.struct("start", "end")).alias("stretches"))
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text

@@ -109,3 +109,23 @@ def test_repeated_passages_match_all_strings(spark):
     found = suffix_dedup.remove_repeats(frame(spark, rows), 40).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == removed(rows, 40)
     assert suffix_dedup.remove_repeats(frame(spark, []), 40).count() == 0
+
+
+def test_crowded_half_strings_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 20)
+    rng = random.Random(9)
+
+    def noise(most):
+        return "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(most)))
+
+    # Made-up passages shorter than, as long as, and longer than the least length, each time in other surroundings.
+    passages = ["".join(rng.choice("ijklmnop") for _ in range(size)) for size in (25, 38, 39, 40, 41, 55, 130)]
+    rows = [(key, noise(60) + passages[key % 7] + noise(60)) for key in range(420)]
+    rows += [(1000 + key, rows[6][1]) for key in range(30)] + [(2000, "a" * 300), (2001, None)]
+    documents = frame(spark, rows)
+    texts = documents.selectExpr("doc_id as doc", "text").where("octet_length(text) >= 40")
+    held = suffix_dedup.repeated_anchors(suffix_dedup._anchor_rows(texts, 40)).collect()
+    merged = Counter(anchor.half for row in held for anchor in row.anchors)
+    assert max(merged.values(), default=0) <= 20 and sum(len(row.crowded) for row in held) > 300
+    found = suffix_dedup.remove_repeats(documents, 40).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == removed(rows, 40)
