@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .spans import SPANS, SPANS_ARROW, counted, overlaps, written
-from .words import Words, blocks, split_words, text_bytes
+from .words import Words, blocks, mix, split_words, text_bytes
 
 KINDS = ("assign", "access", "hex", "tagged")
 SLOT_BITS = 16
 TRAINING_ROWS = 1_000
 WINDOW = 12
+#: Training windows without a secret from each sampled text, taken from anywhere in it.
+QUIET_WINDOWS = 4
+#: Feature of the tokens that fill up the last window of a text.
+PADDING = 5 << SLOT_BITS
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -108,9 +112,9 @@ def train_field(features: np.ndarray, tags: np.ndarray, steps: int = 100, streng
         slope = (np.append(slope.ravel(), (joint - pairs).ravel()) + strength * theta) / n
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta -= 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    slots = np.zeros((5 << SLOT_BITS, 3), np.float32)
+    slots = np.zeros((PADDING + 1, 3), np.float32)
     slots[used] = theta[:-9].reshape(-1, 3)
-    return Field(slots, theta[-9:].reshape(3, 3))
+    return Field(slots[:PADDING], theta[-9:].reshape(3, 3))
 
 
 def viterbi(local: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -148,23 +152,33 @@ def decode(features: np.ndarray, edges: np.ndarray, field: Field) -> np.ndarray:
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows of a column: those with a secret, and the first ones of each text."""
+    """Training windows of a column: those with a secret, and QUIET_WINDOWS others of each text.
+
+    The others are those with the smallest hash of text and place.  The last
+    window of a text is filled up with outside tokens, as in decoding.
+    """
     data, offsets = text_bytes(texts)
     words = split_words(data, offsets)
     features = token_features(data, offsets, words)
     chosen, tagged = [], []
     for row, text in enumerate(texts.to_pylist()):
         first, last = words.offsets[row], words.offsets[row + 1]
-        tags = np.zeros(last - first, np.int64)
+        count = -(-(last - first) // WINDOW)
+        tags = np.full(count * WINDOW, OUTSIDE)
+        own = np.full((count * WINDOW, 5), PADDING)
+        own[:last - first] = features[first:last]
         for start, _, end in find_formats(text or ""):
             a, b = (len(text[:p].encode()) + offsets[row] for p in (start, end))
             hit = np.flatnonzero((words.starts[first:last] < b) & (words.ends[first:last] > a))
             tags[hit], tags[hit[:1]] = INSIDE, BEGIN
-        for k, at in enumerate(range(0, last - first - WINDOW + 1, WINDOW)):
-            if k < 4 or tags[at:at + WINDOW].any():
-                chosen.append(features[first + at:first + at + WINDOW])
-                tagged.append(tags[at:at + WINDOW])
-    return np.array(chosen).reshape(-1, WINDOW, 5), np.array(tagged, np.int64).reshape(-1, WINDOW)
+        tags = tags.reshape(-1, WINDOW)
+        secret = tags.any(axis=1)
+        order = np.argsort(mix(words.hashes[first:last].sum(dtype=np.uint64) + np.arange(count, dtype=np.uint64)))
+        taken = np.concatenate([np.flatnonzero(secret), order[~secret[order]][:QUIET_WINDOWS]])
+        chosen.append(own.reshape(-1, WINDOW, 5)[taken])
+        tagged.append(tags[taken])
+    return (np.concatenate([np.zeros((0, WINDOW, 5), np.int64), *chosen]),
+            np.concatenate([np.zeros((0, WINDOW), np.int64), *tagged]))
 
 
 def fit(documents: DataFrame, rows: int = TRAINING_ROWS) -> Field:

@@ -46,6 +46,17 @@ def test_secret_tagger_generalises(spark):
     assert all(found[k].spans == "" for k in [*range(100, 160), 300, 301])
 
 
+def test_training_windows_come_from_whole_texts():
+    text = " ".join(f"w{k}" for k in range(600))
+    features, tags = secrets._windows(pa.array([text, "only three words", None, ""]))
+    data, offsets = text_bytes(pa.array([text]))
+    places = secrets.token_features(data, offsets, split_words(data, offsets))[::secrets.WINDOW, 3].tolist()
+    taken = [places.index(window[0, 3]) for window in features[:-1]]
+    assert len(set(taken)) == secrets.QUIET_WINDOWS and max(taken) >= secrets.QUIET_WINDOWS
+    assert (features[-1, :3] < secrets.PADDING).all() and (features[-1, 3:] == secrets.PADDING).all()
+    assert not tags.any()
+
+
 def test_viterbi_with_fixed_outside_tokens_equals_full_search():
     rng = np.random.default_rng(4)
     for _ in range(50):
