@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .spans import SPANS, SPANS_ARROW, counted, overlaps, written
@@ -37,6 +37,9 @@ _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
+#: The same formats for Spark, to choose training texts.
+_SUSPECT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""",
+            r"AKIA[A-Z0-9]{14}", r"[0-9a-f]{16}")
 
 # Bits of a token's shape: digit, upper case, hexadecimal letter, other letter, joining sign, quote, other sign, other byte.
 _SHAPE = np.array([1 if 48 <= b < 58 else 2 if 65 <= b < 91 else 4 if 97 <= b < 103 else 8 if 103 <= b < 123
@@ -181,12 +184,24 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([np.zeros((0, WINDOW), np.int64), *tagged]))
 
 
-def fit(documents: DataFrame, rows: int = TRAINING_ROWS) -> Field:
-    """Fit on at most ``rows`` documents with a known format and as many without, by smallest hash of doc_id."""
-    suspect = F.coalesce(F.col("text").rlike(r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}"), F.lit(False))
-    ids = documents.select("doc_id", suspect.alias("suspect"))
+def training_ids(documents: DataFrame, rows: int) -> DataFrame:
+    """doc_id of at most ``rows`` documents with a known format and as many without, by smallest hash of doc_id.
+
+    The formats have equal shares; what one cannot fill goes to the others.
+    """
+    formats = F.array_compact(F.array(*[F.when(F.col("text").rlike(p), k) for k, p in enumerate(_SUSPECT)]))
+    kinds = F.when(F.size(formats) > 0, formats).otherwise(F.array(F.lit(len(_SUSPECT))))
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    chosen = ids.where("suspect").orderBy(*order).limit(rows).union(ids.where("not suspect").orderBy(*order).limit(rows))
+    ranked = documents.select("doc_id", F.explode(kinds).alias("kind")) \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(*order))).where(F.col("rank") <= rows)
+    known = F.col("kind") < len(_SUSPECT)
+    shared = ranked.where(known).groupBy("doc_id").agg(F.min("rank").alias("rank")).orderBy("rank", *order).limit(rows)
+    return shared.select("doc_id").union(ranked.where(~known).select("doc_id"))
+
+
+def fit(documents: DataFrame, rows: int = TRAINING_ROWS) -> Field:
+    """Fit on the texts of :func:`training_ids`."""
+    chosen = training_ids(documents, rows)
 
     def learn(table: pa.Table) -> pa.Table:
         parts = [_windows(block["text"]) for block in blocks(iter(table.combine_chunks().to_batches()))]
@@ -197,7 +212,7 @@ def fit(documents: DataFrame, rows: int = TRAINING_ROWS) -> Field:
         at = np.flatnonzero(field.slots.any(axis=1))
         return pa.table({"slots": [at], "weights": [field.slots[at].ravel().astype(float)], "moves": [field.moves.ravel()]})
 
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
     learned = sample.select("text", F.lit(0).alias("all")).groupBy("all").applyInArrow(
         learn, "slots array<long>, weights array<double>, moves array<double>").toArrow()
     slots = np.zeros((5 << SLOT_BITS, 3), np.float32)

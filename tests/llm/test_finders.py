@@ -46,6 +46,14 @@ def test_secret_tagger_generalises(spark):
     assert all(found[k].spans == "" for k in [*range(100, 160), 300, 301])
 
 
+def test_every_format_has_its_share_of_the_training_texts(spark):
+    rows = [(k, f"run {k:032x} ends") for k in range(300)] + [(1000 + k, f"key AKIAQ{k:06d}ZXCVBNMQW ends") for k in range(300)]
+    rows += [(2000 + k, f"Password: 'Xy+{k:012d}Z' ends") for k in range(12)] + [(3000 + k, "nothing") for k in range(90)]
+    rows += [(4000, None)]
+    chosen = [r.doc_id // 1000 for r in secrets.training_ids(spark.createDataFrame(rows, "doc_id long, text string"), 30).collect()]
+    assert [chosen.count(k) for k in range(3)] == [10, 10, 10] and len(chosen) == 60
+
+
 def test_training_windows_come_from_whole_texts():
     text = " ".join(f"w{k}" for k in range(600))
     features, tags = secrets._windows(pa.array([text, "only three words", None, ""]))
