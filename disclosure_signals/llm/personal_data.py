@@ -3,7 +3,7 @@
 Emails, IP addresses, card and phone numbers are found by their format.  They
 then serve as seeds: the words in front of them are patterns, and every other
 token with a digit is a possible identifier.  Patterns and instances form a
-graph that is scored in rounds: a pattern counts as reliable when enough of the
+graph that is scored in rounds until no pattern is added: a pattern counts as reliable when enough of the
 instances it introduces are known, and an instance becomes known when reliable
 patterns introduce it.  Occurrences of new instances behind reliable patterns
 are reported as kind ``context``.
@@ -11,6 +11,7 @@ are reported as kind ``context``.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -23,7 +24,6 @@ from .spans import SPANS, SPANS_ARROW, counted, overlaps, written
 from .words import blocks
 
 KINDS = ("email", "ip", "card", "phone", "context")
-ROUNDS = 3
 LEAST_KNOWN = 3
 LEAST_SHARE = 0.6
 
@@ -106,17 +106,23 @@ def learn_patterns(edges: DataFrame) -> DataFrame:
     """Reliable patterns from a graph of (pattern, instance, seed).
 
     A pattern is reliable when it introduces at least LEAST_KNOWN different
-    known instances and they are LEAST_SHARE of all that it introduces.
+    known instances and they are LEAST_SHARE of all that it introduces.  Known
+    instances only grow in number, so reliable patterns stay so, and the rounds
+    end with the first that adds none.
     """
     graph = edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).checkpoint()
     known = graph.where("seed").select("instance").distinct()
-    for _ in range(ROUNDS):
+    before = 0
+    for _ in itertools.count():
         marked = graph.join(known.withColumn("known", F.lit(True)), "instance", "left")
         scored = marked.groupBy("pattern").agg(F.count("known").alias("known"), F.count("*").alias("introduced"))
         reliable = scored.where((F.col("known") >= LEAST_KNOWN)
                                 & (F.col("known") >= LEAST_SHARE * F.col("introduced"))).select("pattern").checkpoint()
+        now = reliable.count()
+        if now == before:
+            return reliable
+        before = now
         known = known.union(graph.join(reliable, "pattern").select("instance")).distinct().checkpoint()
-    return reliable
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

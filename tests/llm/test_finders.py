@@ -46,6 +46,15 @@ def test_secret_tagger_generalises(spark):
     assert all(found[k].spans == "" for k in [*range(100, 160), 300, 301])
 
 
+def test_long_chains_of_patterns_are_followed_to_their_end(spark):
+    edges = [("p0", f"seed{k}", True) for k in range(3)] + [("p0", f"new0-{k}", False) for k in range(2)]
+    for n in range(1, 7):
+        edges += [(f"p{n}", "seed0", True)] + [(f"p{n}", f"new{m}-{k}", False) for m in (n - 1, n) for k in range(2)]
+    edges += [("other", "seed0", True), ("other", "x1", False)]
+    found = personal_data.learn_patterns(spark.createDataFrame(edges, "pattern string, instance string, seed boolean"))
+    assert sorted(r.pattern for r in found.collect()) == [f"p{n}" for n in range(7)]
+
+
 def test_every_format_has_its_share_of_the_training_texts(spark):
     rows = [(k, f"run {k:032x} ends") for k in range(300)] + [(1000 + k, f"key AKIAQ{k:06d}ZXCVBNMQW ends") for k in range(300)]
     rows += [(2000 + k, f"Password: 'Xy+{k:012d}Z' ends") for k in range(12)] + [(3000 + k, "nothing") for k in range(90)]
