@@ -15,15 +15,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .words import NOT_ALPHANUMERIC, blocks, shingle_hashes, split_words, text_bytes
+from .words import NOT_ALPHANUMERIC, Words, blocks, shingle_hashes, split_words, text_bytes
 
 FILTER_BITS = 24
 _SHIFT = np.uint64(64 - FILTER_BITS)
+#: First code points inside and after the scripts written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = np.array([0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x3100, 0x31F0, 0x3200,
+                      0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+#: The same for their punctuation and full-width signs.
+_SIGNS = np.array([0x3000, 0x3005, 0x3008, 0x3021, 0x3030, 0x3031, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41,
+                   0xFF5B, 0xFF66])
+
+
+def text_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits; in scripts written without spaces every character is a word."""
+    data, offsets = text_bytes(texts)
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return split_words(data, offsets, apart=NOT_ALPHANUMERIC)
+    size = 3 + (data[lead] >= 0xF0)
+    code = data[lead].astype(np.int64) & np.where(size == 3, 0x0F, 0x07)
+    for k in (1, 2, 3):
+        more = data[np.minimum(lead + k, len(data) - 1)].astype(np.int64) & 0x3F
+        code = np.where(k < size, code << 6 | more, code)
+    alone = np.searchsorted(_UNSPACED, code, side="right") % 2 == 1
+    signs = lead[np.searchsorted(_SIGNS, code, side="right") % 2 == 1]
+    data = data.copy()
+    data[signs[:, None] + np.arange(3)] = 0x20
+    return split_words(data, offsets, NOT_ALPHANUMERIC, np.concatenate([lead[alone], (lead + size)[alone]]))
 
 
 def _runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words with the row of each, and the number of words of each row."""
-    words = split_words(*text_bytes(texts), apart=NOT_ALPHANUMERIC)
+    words = text_words(texts)
     counts = np.diff(words.offsets)
     hashes, offsets = shingle_hashes(words, size)
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
@@ -77,7 +101,8 @@ def covered_words(text: np.ndarray, test: np.ndarray, least: int) -> int:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
     """(doc_id, item_id, covered, words) of every benchmark item that a document holds to ``coverage``.
 
-    Words are runs of letters and digits with A-Z lower-cased.  Items of fewer
+    Words are runs of letters and digits with A-Z lower-cased, and single
+    characters in scripts written without spaces.  Items of fewer
     than ``least`` words cannot be told from chance and match nothing; null
     and empty texts hold nothing; repeated rows of either table give one row.
     """
@@ -109,8 +134,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, cover
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            text = split_words(*text_bytes(batch["text"]), apart=NOT_ALPHANUMERIC)
-            test = split_words(*text_bytes(batch["test"]), apart=NOT_ALPHANUMERIC)
+            text = text_words(batch["text"])
+            test = text_words(batch["test"])
             covered = [covered_words(text.hashes[a:b], test.hashes[c:d], least) for a, b, c, d in zip(
                 text.offsets[:-1], text.offsets[1:], test.offsets[:-1], test.offsets[1:])]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "item_id": batch["item_id"],

@@ -93,10 +93,12 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes:
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> Words:
-    """Words of each text, parted by the bytes marked in ``apart``; none crosses into the next text."""
+def split_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE,
+                breaks: np.ndarray = np.zeros(0, np.int64)) -> Words:
+    """Words of each text, parted by the bytes marked in ``apart`` and at ``breaks``; none crosses into the next text."""
     solid = ~apart[data]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = np.concatenate([offsets, breaks])
+    edges = edges[(edges > 0) & (edges < len(data))]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]

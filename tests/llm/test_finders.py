@@ -105,6 +105,14 @@ def test_leaks(spark):
     assert tiling.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    documents = spark.createDataFrame([(1, "前文。哪条河流 穿过这座古老的城市？后文"), (2, "哪条山路通向这里"), (3, "x𠀀𠀁y é")],
+                                      "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "哪条河流穿过这座古老的城市?")], "item_id long, text string")
+    assert [tuple(r) for r in tiling.find_leaks(documents, benchmark).collect()] == [(1, 7, 13, 13)]
+    assert np.diff(tiling.text_words(pa.array(["x𠀀𠀁y é", "ไทย", None, "ab, c"])).offsets).tolist() == [5, 3, 0, 2]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     rude = ["grumblewort", "snotfiddle", "blatherbag"]
