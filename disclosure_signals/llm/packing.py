@@ -4,7 +4,7 @@ Every document's ids (with an end id) are cut into full windows of the largest
 context.  What remains is routed to the smallest tier that holds it.  A
 remainder of the largest tier opens a long window whose gap is filled from the
 shorter tiers, longest pieces first; a short tier with enough waiting pieces is
-packed into sequences of its own size in the same way.  Pieces may be cut to
+packed into sequences of its own size in the same way, once they can be filled.  Pieces may be cut to
 fit exactly, so sequences need no padding: what a task has left at its end is
 closed into sequences of falling powers of two.
 
@@ -51,7 +51,7 @@ class Packer:
         if full < len(ids):
             self._wait((key, full, ids[full:], len(ids)))
         for tier in self.tiers:
-            while len(self.waiting[tier]) > (0 if tier == top and self._held() >= top else WAITING):
+            while len(self.waiting[tier]) > (0 if tier == top else WAITING) and self._held() >= tier:
                 self._close(self._fill(tier), tier)
 
     def finish(self) -> None:

@@ -35,6 +35,17 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(documents.limit(0), vocabulary()).count() == 0
 
 
+def test_runs_of_empty_texts_fill_their_sequences():
+    packer = packing.Packer(1024, 0)
+    for key in range(5000):
+        packer.add(key, np.zeros(1, np.uint32))
+    packer.finish()
+    held = {}
+    for piece in packer.closed:
+        held[piece[5], piece[7]] = held.get((piece[5], piece[7]), 0) + piece[2]
+    assert sum(held.values()) == 5000 and all(size == ids for (_, size), ids in held.items())
+
+
 def test_checksum_of_known_value():
     assert records.masked_crcs([b"123456789", b"123456789" * 300])[0] == \
         (((0xE3069283 >> 15) | (0xE3069283 << 17)) + 0xA282EAD8) & 0xFFFFFFFF
