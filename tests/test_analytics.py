@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from brute import company_key
 from disclosure_signals import jobs
 from disclosure_signals.functions.keys import fold_name
+from disclosure_signals.plans import companies
 
 
 @pytest.fixture(scope="module")
@@ -164,3 +165,9 @@ def test_name_folding_matches_casefold(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r["f"] for r in df.select(fold_name(F.col("n")).alias("f")).collect()]
     assert got == [" ".join(n.split()).casefold() for n in names]
+
+
+def test_small_shares_return_every_company_that_holds_them(spark):
+    silver = spark.range(12_000).selectExpr("cast(1000 + id % 400 as string) as cik")
+    found = companies.approx_top_filers(silver, share=0.0025).collect()
+    assert {int(r.cik) for r in found} == set(range(1000, 1400))
