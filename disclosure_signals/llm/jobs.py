@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import load_table
-from . import exact_dedup, minhash, packing, personal_data, records, secrets, sharding, suffix_dedup, tiling, toxicity
+from . import (exact_dedup, minhash, mixing, packing, personal_data, records, secrets, sharding, suffix_dedup, tiling,
+               toxicity)
 
 
 def _vocabulary(name: str) -> str:
@@ -74,3 +75,10 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur more than once."""
     return suffix_dedup.remove_repeats(load_table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a mix of all sources by weight takes of every document, those labelled good more readily."""
+    weight = F.when(F.col("quality") == 1, 2.0).otherwise(0.5)
+    quality = load_table(spark, base_dir, "labels").select("doc_id", weight.alias("weight"))
+    return mixing.mix_sources(load_table(spark, base_dir, "documents"), quality)

@@ -108,6 +108,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPAC
     return Words(range_hashes(data, starts, ends, _LOWER_CODES), starts, ends, np.searchsorted(starts, offsets))
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """Number of words in each text."""
+    data, offsets = text_bytes(texts)
+    solid = ~_SPACE[data]
+    first = solid.copy()
+    first[1:] &= ~solid[:-1]
+    edges = offsets[offsets < len(data)]
+    first[edges] = solid[edges]
+    return np.diff(np.searchsorted(np.flatnonzero(first), offsets))
+
+
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``size`` successive words of each text, in order, and the offsets of the texts in them.
 
