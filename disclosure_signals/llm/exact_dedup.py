@@ -21,6 +21,9 @@ _STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A delivery is one batch: stores left open afterwards would only hold disk, some megabytes a partition.
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    # One bound on native memory for all stores of an executor, instead of buffers for each.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
 
@@ -40,7 +43,7 @@ def update_state(spark: SparkSession, landed: str, checkpoint: str) -> DataFrame
     Returns one row per digest: keep_id, locator and group_size.  A restart
     with the same folders continues where the last run stopped.
     """
-    before = {key: spark.conf.get(key) for key in _STATE_CONF}
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
     for key, value in _STATE_CONF.items():
         spark.conf.set(key, value)
     try:
@@ -51,7 +54,7 @@ def update_state(spark: SparkSession, landed: str, checkpoint: str) -> DataFrame
         query.awaitTermination()
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint)
     best = F.col("value").getField("max")
     return state.select(F.col("key.digest").alias("digest"), (-best["order"]).alias("keep_id"),

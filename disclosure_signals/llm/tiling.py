@@ -8,14 +8,14 @@ threshold counts as leaked, in whatever order its passages stand.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .words import NOT_ALPHANUMERIC, Words, blocks, shingle_hashes, split_words, text_bytes
+from ..session import scratch_path
+from .words import NOT_ALPHANUMERIC, Words, blocks, powers, shingle_hashes, split_words, text_bytes
 
 FILTER_BITS = 24
 _SHIFT = np.uint64(64 - FILTER_BITS)
@@ -55,65 +55,93 @@ def _runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes[full], rows[full], counts
 
 
+class _Side:
+    """The words of one text, those still free, and hashes of any window of them."""
+
+    def __init__(self, words: np.ndarray):
+        self.free = np.ones(len(words), bool)
+        up, self._down = powers(len(words) + 1)
+        self._sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * up[:-1], out=self._sums[1:])
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of all windows of ``size`` free words."""
+        taken = np.concatenate([[0], np.cumsum(~self.free)])
+        places = np.flatnonzero(taken[size:] == taken[:len(taken) - size])
+        return places, (self._sums[places + size] - self._sums[places]) * self._down[places]
+
+    def take(self, place: int, size: int) -> bool:
+        """Mark a window unless a tile lies in it; tiles are at least as long, so its ends tell."""
+        if not (self.free[place] and self.free[place + size - 1]):
+            return False
+        self.free[place:place + size] = False
+        return True
+
+
 def covered_words(text: np.ndarray, test: np.ndarray, least: int) -> int:
     """Words of ``test`` covered by greedy tiles of at least ``least`` words shared with ``text``.
 
-    Both are arrays of word hashes.  Rolling sums over ``least`` words find the
-    places to compare; only places where a run begins are followed.
+    Both are arrays of word hashes.  Each round finds the greatest length at
+    which free windows of both still agree, by rolling hashes and bisection,
+    and marks all windows of that length, first come first served.  Its cost
+    follows the lengths of the texts, however often words repeat in them.
     """
-    if min(len(text), len(test)) < least:
-        return 0
-    weights = np.arange(1, 2 * least, 2, dtype=np.uint64)
-
-    def rolled(words: np.ndarray) -> np.ndarray:
-        return sum(words[i:len(words) - least + 1 + i] * w for i, w in enumerate(weights))
-
-    places = defaultdict(list)
-    for j, key in enumerate(rolled(test).tolist()):
-        places[key].append(j)
-    seeds = rolled(text)
-    pairs = {(i, j) for i in np.flatnonzero(np.isin(seeds, rolled(test))).tolist() for j in places[int(seeds[i])]}
-    free_text, free_test = np.ones(len(text), bool), np.ones(len(test), bool)
-
-    def length(i: int, j: int) -> int:
-        n = min(len(text) - i, len(test) - j)
-        same = (text[i:i + n] == test[j:j + n]) & free_text[i:i + n] & free_test[j:j + n]
-        return n if same.all() else int(same.argmin())
-
-    open_runs = {pair: length(*pair) for pair in pairs if (pair[0] - 1, pair[1] - 1) not in pairs}
-    while open_runs:
-        (i, j), size = max(open_runs.items(), key=lambda run: (run[1], -run[0][1], -run[0][0]))
-        del open_runs[i, j]
-        now = length(i, j)
-        if now == size >= least:
-            free_text[i:i + size] = free_test[j:j + size] = False
-            continue
-        # Part of the run was taken: keep what is left of it on either side.
-        end = min(i + size, len(text))
-        while i + least <= end:
-            now = min(length(i, j), end - i)
-            if now >= least:
-                open_runs[i, j] = now
-            i, j = i + now + 1, j + now + 1
-    return int((~free_test).sum())
+    ours, theirs = _Side(text), _Side(test)
+    most = min(len(text), len(test))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            size = (low + high + 1) // 2
+            if np.isin(theirs.windows(size)[1], ours.windows(size)[1]).any():
+                low = size
+            else:
+                high = size - 1
+        most = low
+        if most < least:
+            break
+        places, keys = ours.windows(most)
+        order = np.argsort(keys, kind="stable")
+        places, keys = places[order], keys[order]
+        at, wanted = theirs.windows(most)
+        first, last = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+        next_place: dict[int, int] = {}
+        for j, begin, end in zip(at[first < last].tolist(), first[first < last].tolist(), last[first < last].tolist()):
+            if not (theirs.free[j] and theirs.free[j + most - 1]):
+                continue
+            k = next_place.get(begin, begin)
+            while k < end and not ours.take(int(places[k]), most):
+                k += 1
+            next_place[begin] = k
+            if k < end:
+                theirs.take(j, most)
+        most -= 1
+    return int((~theirs.free).sum())
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
     """(doc_id, item_id, covered, words) of every benchmark item that a document holds to ``coverage``.
 
     Words are runs of letters and digits with A-Z lower-cased, and single
-    characters in scripts written without spaces.  Items of fewer
-    than ``least`` words cannot be told from chance and match nothing; null
-    and empty texts hold nothing; repeated rows of either table give one row.
+    characters in scripts written without spaces.  An item of fewer than
+    ``least`` words is found where all its words stand in a row; that may be
+    chance, which ``words`` lets the caller judge.  Null and empty texts hold
+    nothing; repeated rows of either table give one row.
     """
+    spark, folder = documents.sparkSession, scratch_path(documents.sparkSession, "leaks")
+
     def benchmark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            hashes, rows, _ = _runs(batch["text"], least)
-            yield pa.RecordBatch.from_pydict({"item_id": batch["item_id"].take(pa.array(rows)),
-                                              "run": hashes.view(np.int64)})
-
-    runs = benchmark.select("item_id", "text").where("item_id is not null") \
-        .mapInArrow(benchmark_runs, "item_id long, run long").distinct()
+            for size in range(1, least + 1):
+                hashes, rows, counts = _runs(batch["text"], size)
+                own = (counts[rows] == size) | (size == least)
+                yield pa.RecordBatch.from_pydict({
+                    "item_id": batch["item_id"].take(pa.array(rows[own])), "run": hashes[own].view(np.int64),
+                    "size": np.full(own.sum(), size)})
+
+    benchmark.select("item_id", "text").where("item_id is not null") \
+        .mapInArrow(benchmark_runs, "item_id long, run long, size long").distinct().write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    sizes = sorted(row["size"] for row in runs.select("size").distinct().collect())  # at most ``least`` numbers
     # At most 2**FILTER_BITS prefixes, whatever the benchmark's size: they only spare rows before the exact join.
     found = runs.selectExpr(f"shiftrightunsigned(run, {64 - FILTER_BITS}) as prefix").distinct().toArrow()
     seen = np.zeros(1 << FILTER_BITS, bool)
@@ -123,14 +151,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, cover
     def document_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely = np.unpackbits(packed).view(bool)
         for batch in blocks(batches):
-            hashes, rows, _ = _runs(batch["text"], least)
-            hit = likely[hashes >> _SHIFT]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(pa.array(rows[hit])),
-                                              "run": hashes[hit].view(np.int64)})
+            for size in sizes:
+                hashes, rows, _ = _runs(batch["text"], size)
+                hit = likely[hashes >> _SHIFT]
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(pa.array(rows[hit])),
+                                                  "run": hashes[hit].view(np.int64)})
 
     narrow = documents.select("doc_id", "text").where("doc_id is not null")
-    pairs = narrow.mapInArrow(document_runs, "doc_id long, run long").join(runs, "run") \
-        .select("doc_id", "item_id").distinct()
+    # Stored, so that Spark knows how few pairs there are and need not move the texts to them.
+    narrow.mapInArrow(document_runs, "doc_id long, run long").join(runs, "run") \
+        .select("doc_id", "item_id", "size").distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -143,6 +174,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, cover
                                               "words": np.diff(test.offsets)})
 
     tests = benchmark.selectExpr("item_id", "text as test")
-    tiled = narrow.join(pairs, "doc_id").join(tests, "item_id").select("doc_id", "item_id", "text", "test") \
+    tiled = narrow.join(pairs.where(pairs["size"] == least), "doc_id").join(tests, "item_id") \
+        .select("doc_id", "item_id", "text", "test") \
         .mapInArrow(tile, "doc_id long, item_id long, covered long, words long")
-    return tiled.where(tiled["covered"] >= coverage * tiled["words"]).distinct()
+    short = pairs.where(pairs["size"] < least).selectExpr("doc_id", "item_id", "size as covered", "size as words")
+    return tiled.where(tiled["covered"] >= coverage * tiled["words"]).distinct().union(short)

@@ -3,9 +3,10 @@
 The vocabulary files split a text before every run of white space that
 follows other characters and between a letter and punctuation, and merge
 nothing across those points.  A text's ids are therefore the ids of these
-pieces, joined.  Each worker keeps
-the ids of the pieces it has met in flat arrays and looks them up by a 64-bit
-hash, so that only new pieces reach the tokenizer.
+pieces, joined.  Each worker keeps the ids of the pieces it has met in flat
+arrays and looks them up by a 64-bit hash, so that only new pieces reach the
+tokenizer.  The vocabulary's own marks, such as an end-of-text sign, may hold
+such points; texts with one of them are encoded in one piece.
 """
 
 from __future__ import annotations
@@ -32,12 +33,12 @@ _PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum() and b != ord("'"
 
 
 class Encoder:
-    """Encodes Arrow text columns with a tokenizer file; strings of special tokens are ordinary text."""
+    """Encodes Arrow text columns with a tokenizer file; ids are those of the plain library call."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_file(path)
-        self._library.encode_special_tokens = True
+        self._marks = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self.size = self._library.get_vocab_size()
         self._forget()
 
@@ -59,8 +60,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column in order, and the offset of each row in them; null gives no ids."""
-        odd = pc.fill_null(pc.match_substring_regex(texts, _OTHER_SPACE), False)
-        if pc.any(odd).as_py():
+        if any(pc.any(found).as_py() for found in (
+                pc.match_substring_regex(texts, _OTHER_SPACE), *(pc.match_substring(texts, m) for m in self._marks))):
             return self._encode_whole(texts)
         data, offsets = text_bytes(texts)
         if not len(data):

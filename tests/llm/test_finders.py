@@ -95,14 +95,44 @@ def test_tiles_catch_reordered_passages():
     assert tiling.covered_words(hashes("q q q q q q q"), hashes("q q q q q q q q q q q q"), 5) == 7
 
 
+def plain_tiles(text, test, least):
+    """Words of ``test`` under the longest free common runs, marked one by one."""
+    free_text, free_test = [True] * len(text), [True] * len(test)
+    while True:
+        best = (least - 1, 0, 0)
+        for j in range(len(test)):
+            for i in range(len(text)):
+                size = 0
+                while (i + size < len(text) and j + size < len(test) and text[i + size] == test[j + size]
+                       and free_text[i + size] and free_test[j + size]):
+                    size += 1
+                best = max(best, (size, -j, -i))
+        size, j, i = best[0], -best[1], -best[2]
+        if size < least:
+            return free_test.count(False)
+        free_text[i:i + size] = free_test[j:j + size] = [False] * size
+
+
+def test_tiles_equal_a_plain_search():
+    rng = np.random.default_rng(4)
+    for _ in range(150):
+        letters = rng.integers(2, 5)
+        text, test = ("".join(rng.choice(list("abcde")[:letters], rng.integers(0, 40))) for _ in range(2))
+        got = tiling.covered_words(hashes(" ".join(text)), hashes(" ".join(test)), 3)
+        assert got == plain_tiles(text, test, 3), (text, test)
+    assert tiling.covered_words(hashes("q " * 100_000), hashes("q " * 100_001), 5) == 100_000
+
+
 def test_leaks(spark):
     item = "the first of many questions is, which river runs through the old town?"
     documents = spark.createDataFrame([(1, "Intro. THE first of many questions is which river runs through the old town"),
                                        (2, "which river runs through the old bridge"), (3, None), (4, "")],
                                       "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "the old town")], "item_id long, text string")
-    assert [tuple(r) for r in tiling.find_leaks(documents, benchmark).collect()] == [(1, 7, 13, 13)]
+    assert sorted(map(tuple, tiling.find_leaks(documents, benchmark).collect())) == \
+        [(1, 7, 13, 13), (1, 9, 3, 3)]
     assert tiling.find_leaks(documents, benchmark.limit(0)).count() == 0
+    assert tiling.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
 def test_leaks_in_scripts_without_spaces(spark):

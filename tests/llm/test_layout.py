@@ -4,11 +4,11 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from disclosure_signals.llm import packing, records, sharding
-from disclosure_signals.llm.tokens import encoder
 
-ROWS = [(k, "word " * (k * 37 % 900)) for k in range(40)] + [(50, None), (51, ""), (52, "x" * 9000)]
+ROWS = [(k, "word " * (k * 37 % 900)) for k in range(40)] + [(50, None), (51, ""), (52, "x" * 9000), (53, "a <|endoftext|> b")]
 
 
 def vocabulary():
@@ -16,7 +16,7 @@ def vocabulary():
 
 
 def ids_of(text):
-    return encoder(vocabulary())._library.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(vocabulary()).encode(text or "", add_special_tokens=False).ids
 
 
 def test_packing_round_trip(spark):
