@@ -36,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = tiling.find_leaks(docs, load_table(spark, base_dir, "benchmark")).select("doc_id")
+    """Documents that hold no benchmark item; fewer than five words in a row may be chance and don't count."""
+    leaks = tiling.find_leaks(docs, load_table(spark, base_dir, "benchmark")).where("words >= 5").select("doc_id")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
