@@ -154,7 +154,7 @@ def test_components_converge_on_a_long_chain(spark):
         rows.append((f"{i:010d}", f"name {i}"))
         rows.append((f"{i + 1:010d}", f"name {i}"))
     edges = spark.createDataFrame(rows, "key string, name string")
-    labels = connected_components(edges, max_iterations=25)
+    labels = connected_components(edges)
     got = {r["key"]: r["label"] for r in labels.collect()}
     assert len(got) == 301 and set(got.values()) == {"0000000000"}
 
