@@ -9,6 +9,8 @@ functions only wire tables to the operators; all logic lives in
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -536,18 +538,33 @@ def _stream_scratch(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def stream_feed_ingest(spark: SparkSession, base_dir: str, horizon: str | None = None) -> DataFrame:
-    """Run continuous ingestion once over every landed poll; return what it appended to Bronze."""
+def _ingested_stream(spark: SparkSession, polls: DataFrame, rules: DataFrame, seen: DataFrame,
+                     horizon: timedelta | None = None) -> DataFrame:
     out, checkpoint = _stream_scratch(spark, "feed-ingest")
-    polls = stream_table(spark, base_dir, "feed_polls", ST.FEED_POLL_SCHEMA)
-    ST.run_feed_ingest(polls, load_table(spark, base_dir, "event_rules"),
-                       load_table(spark, base_dir, "seen_fingerprints"), out, checkpoint, horizon=horizon)
+    ST.run_feed_ingest(polls, rules, seen, out, checkpoint, horizon=horizon)
     return spark.read.schema(ST.INGEST_SCHEMA + ", landing_day string").json(out).select(*ST.INGEST_SCHEMA_COLUMNS)
 
 
+def stream_feed_ingest(spark: SparkSession, base_dir: str, horizon: timedelta | None = None) -> DataFrame:
+    """Run continuous ingestion once over every landed poll; return what it appended to Bronze."""
+    return _ingested_stream(spark, stream_table(spark, base_dir, "feed_polls", ST.FEED_POLL_SCHEMA),
+                            load_table(spark, base_dir, "event_rules"), load_table(spark, base_dir, "seen_fingerprints"),
+                            horizon)
+
+
+def ingest_feed_files(spark: SparkSession, folder: str, rules: DataFrame, seen: DataFrame) -> DataFrame:
+    """Take in the feed documents that lie in ``folder`` as XML files, and list unreadable ones apart.
+
+    Returns what was appended to Bronze.
+    """
+    quarantine, checkpoint = _stream_scratch(spark, "feed-quarantine")
+    ST.run_feed_quarantine(feed.stream_feed_files(spark, folder), quarantine, checkpoint)
+    return _ingested_stream(spark, feed.stream_feed_files(spark, folder), rules, seen)
+
+
 def stream_feed_ingest_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous ingestion whose dedup state expires one day after ingestion time."""
-    return stream_feed_ingest(spark, base_dir, horizon="1 day")
+    return stream_feed_ingest(spark, base_dir, horizon=timedelta(days=1))
 
 
 def _bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ..plans import views as V
 from ..sources import feed as FEED
 from ..sources import layers as LY
 from ..sources.snapshots import read_latest, write_snapshot
+from .sightings import first_sightings
 
 INGEST_SCHEMA = ("fingerprint string, accession_number string, company_name string, cik string, "
                  "form_type string, filed_datetime string, filed_date string, filing_url string, "
@@ -31,10 +33,14 @@ FEED_POLL_SCHEMA = "poll_id bigint, feed_url string, polled_at timestamp, http_s
 BRONZE_TABLE_SCHEMA = "path string, content string, modified_at timestamp, size_bytes bigint"
 
 
-def _run(writer, checkpoint: str, once: bool, interval: str):
+def _start(writer, checkpoint: str, once: bool, interval: str):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    query = writer.start()
+    return writer.start()
+
+
+def _run(writer, checkpoint: str, once: bool, interval: str):
+    query = _start(writer, checkpoint, once, interval)
     if once:
         query.awaitTermination()
     return query
@@ -48,66 +54,55 @@ def _load_name(checkpoint: str, batch_id: int) -> str:
     return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
 
 
-def _run_loads(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, once: bool,
-               interval: str):
-    """Hand every micro-batch to ``write`` with its name."""
-    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: write(batch, _load_name(checkpoint, batch_id)))
-    return _run(writer, checkpoint, once, interval)
+def _loads(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str):
+    """A writer that hands every micro-batch to ``write`` with its name."""
+    return rows.writeStream.foreachBatch(lambda batch, batch_id: write(batch, _load_name(checkpoint, batch_id)))
 
 
 # Feed ingestion ------------------------------------------------------------------------
 
-def _landed_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Filings that earlier micro-batches of the stream landed."""
-    if batch_id == 0:
-        return spark.createDataFrame([], INGEST_SCHEMA)
-    return spark.read.schema(INGEST_SCHEMA + ", batch_id bigint").parquet(root).where(F.col("batch_id") < batch_id)
-
-
-def _not_landed(first: DataFrame, landed: DataFrame, horizon: str | None) -> DataFrame:
-    """Filings without a landed row, or without one from a poll less than ``horizon`` away."""
-    if horizon is None:
-        return I.new_filings(first, landed)
-    span = F.expr(f"INTERVAL {horizon}")
-    near = landed.select(F.col("fingerprint").alias("_landed"), F.col("ingested_at").cast("timestamp").alias("_at"))
-    at = F.col("ingested_at").cast("timestamp")
-    return first.join(near, (F.col("fingerprint") == F.col("_landed")) & (F.col("_at") > at - span)
-                      & (F.col("_at") < at + span), "left_anti")
+def _start_with_state(start: Callable, spark: SparkSession):
+    """Call ``start`` with state kept on disk: a query takes over the settings of the moment it starts."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return start()
+    finally:
+        spark.conf.set(name, before)
 
 
 def run_feed_ingest(polls: DataFrame, rules: DataFrame, seen: DataFrame, bronze_root: str,
                     checkpoint: str, once: bool = True, interval: str = "10 minutes",
-                    horizon: str | None = None):
+                    horizon: timedelta | None = None):
     """Append new filings to Bronze as one JSON object per file, in folders by landing day.
 
-    A micro-batch keeps the earliest sighting of each filing and drops those
-    in ``seen`` or landed by an earlier micro-batch.  Each one stores what it
-    landed beside the checkpoint, so no set is ever rewritten, and a late
-    poll loses nothing.  With a ``horizon`` (such as '1 day') only filings
-    landed from polls that close are compared: a repeat further apart passes
-    again, and older stored rows are skipped when reading.
+    A filing lands with the earliest poll of the micro-batch that lists it
+    first, unless it is in ``seen``.  Which filings passed is keyed state under
+    the checkpoint, which ``seen`` starts off: neither is read again, and a
+    late poll loses nothing.  With a ``horizon`` the state expires, and a filing
+    listed again that much later passes again; ``seen`` then is compared with
+    every micro-batch.
     """
-    landed_root = f"{checkpoint}/landed"
+    spark = polls.sparkSession
+    entries = I.listed_filings(FEED.parse_feed(polls, rules, keep=("polled_at",)))
+    if horizon:
+        found = first_sightings(I.new_filings(entries, seen), horizon=horizon)
+    else:
+        found = first_sightings(entries, I.seen_keys(seen))
+    writer = _loads(I.as_ingested(found), lambda rows, load: LY.append_bronze_load(rows, bronze_root, load), checkpoint)
+    query = _start_with_state(lambda: _start(writer, f"{checkpoint}/progress", once, interval), spark)
+    if once:
+        query.awaitTermination()
+    return query
 
-    def land(entries: DataFrame, batch_id: int) -> None:
-        spark = entries.sparkSession
-        entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            landed = _landed_before(spark, landed_root, batch_id)
-            if horizon:
-                span = F.expr(f"INTERVAL {horizon}")
-                low, high = entries.agg(I.iso_seconds(F.min("polled_at") - span),
-                                        I.iso_seconds(F.max("polled_at") + span)).first()
-                landed = landed.where(F.col("ingested_at").between(low, high))
-            fresh = _not_landed(I.new_filings(I.first_sightings(entries), seen), landed, horizon)
-            write_snapshot(fresh, landed_root, batch_id, "batch_id")
-        finally:
-            entries.unpersist()
-        LY.append_bronze_load(spark.read.schema(INGEST_SCHEMA).parquet(f"{landed_root}/batch_id={batch_id}")
-                              .select(*INGEST_SCHEMA_COLUMNS), bronze_root, _load_name(checkpoint, batch_id))
 
-    entries = FEED.parse_feed(polls, rules, keep=("polled_at",))
-    return _run(entries.writeStream.foreachBatch(land), f"{checkpoint}/progress", once, interval)
+def run_feed_quarantine(polls: DataFrame, quarantine_path: str, checkpoint: str, once: bool = True,
+                        interval: str = "10 minutes"):
+    """List the polls with status 200 whose document cannot be read: poll_id, polled_at and size_bytes."""
+    broken = FEED.parse_polls(polls).where((F.col("http_status") == 200) & ~F.col("well_formed")) \
+        .select("poll_id", "polled_at", F.octet_length("body").alias("size_bytes"))
+    return _run(broken.writeStream.format("parquet").option("path", quarantine_path), checkpoint, once, interval)
 
 
 # ETL and sentiment ---------------------------------------------------------------------------
@@ -126,7 +121,7 @@ def run_bronze_to_silver(files: DataFrame, rules: DataFrame, silver_path: str, q
         finally:
             parsed.unpersist()
 
-    return _run_loads(S.parse_documents(files, carry=("modified_at",)), write, checkpoint, once, interval)
+    return _run(_loads(S.parse_documents(files, carry=("modified_at",)), write, checkpoint), checkpoint, once, interval)
 
 
 def gold_stream(files: DataFrame, rules: DataFrame, responses: DataFrame) -> DataFrame:
@@ -139,7 +134,8 @@ def run_signals(files: DataFrame, rules: DataFrame, responses: DataFrame, gold_p
                 checkpoint: str, once: bool = True, interval: str = "10 minutes"):
     """Append the Gold row of every filing that arrives."""
     gold = gold_stream(files, rules, responses).select(*G.GOLD_COLUMNS)
-    return _run_loads(gold, lambda rows, load: LY.append_load(rows, gold_path, load), checkpoint, once, interval)
+    writer = _loads(gold, lambda rows, load: LY.append_load(rows, gold_path, load), checkpoint)
+    return _run(writer, checkpoint, once, interval)
 
 
 def run_watchlist_alerts(files: DataFrame, rules: DataFrame, responses: DataFrame, alerts_path: str,

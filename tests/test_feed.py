@@ -107,3 +107,17 @@ def test_ingest_is_idempotent(spark, folder):
     assert I.feed_to_bronze(entries, merged).count() == 0
     assert merged.count() == merged.select("fingerprint").distinct().count()
     assert first.join(merged, "fingerprint", "left_anti").count() == 0
+
+
+def test_rules_that_share_an_item_code(spark):
+    from disclosure_signals.sources.feed import choose_item, rule_item_map
+
+    rules = spark.createDataFrame([("LATER", "1.01", 3), ("EARLIER", "1.01", 3), ("MILD", "1.01", 1), ("OTHER", None, 1),
+                                   ("WORST", "2.02", 5)], "event_type string, item_code string, severity_score int")
+    listed = spark.createDataFrame([(1, ["1.01"]), (2, ["1.01", "2.02"]), (3, ["9.01"]), (4, [])],
+                                   "id int, codes array<string>")
+    code, event = choose_item(F.col("codes"), F.col("rules"))
+    assert [tuple(r) for r in listed.withColumn("rules", rule_item_map(rules)).select("id", code, event).orderBy("id").collect()] == \
+        [(1, "1.01", "EARLIER"), (2, "2.02", "WORST"), (3, "9.01", "OTHER"), (4, "UNKNOWN", "UNKNOWN")]
+    without = listed.withColumn("rules", rule_item_map(rules.limit(0))).select(event)
+    assert {r[0] for r in without.collect()} == {"OTHER", "UNKNOWN"}

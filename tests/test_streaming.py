@@ -121,3 +121,36 @@ def test_bounded_dedup_stream_keeps_every_new_filing(spark, sf001):
     assert set(fingerprints) == exact
     assert not set(fingerprints) & seen
     assert all(r["form_type"] == "8-K" for r in bounded)
+
+
+def test_landed_feed_files_arrive_once_over_restarts(spark, tmp_path):
+    """Feed documents made up for the test, one of them cut off."""
+    from disclosure_signals.sources import feed
+
+    def entry(number):
+        return (f"<entry><title>8-K - A &amp; B ({number:010d}) (Filer)</title><link href='x'/><summary>Item 1.01: x</summary>"
+                f"<updated>2026-07-01T10:00:00-04:00</updated><category term='8-K'/>"
+                f"<id>urn:filing:accession-number={number}</id></entry>")
+
+    def land(minute, numbers, status=200, cut=0):
+        text = f"<feed xmlns='http://www.w3.org/2005/Atom'>{''.join(map(entry, numbers))}</feed>"
+        (tmp_path / "landing" / f"20260701T10{minute:02d}00000000-{minute}-{status}.xml").write_text(text[:len(text) - cut])
+
+    (tmp_path / "landing").mkdir()
+    rules = spark.createDataFrame([("DEAL", "1.01", 3)], "event_type string, item_code string, severity_score int")
+    seen = spark.createDataFrame([("0CC175B9C0F1B6A831C399E269772661", None)], "fingerprint string, first_seen_at timestamp")
+    seen = seen.union(spark.sql("SELECT upper(md5('5')), timestamp'2026-01-01'"))
+    out = str(tmp_path / "bronze")
+    rounds = [[(1, [1, 2]), (2, [2, 3, 5])], [(4, [3, 4], 200, 9), (5, [6], 503)], [], [(3, [3, 4]), (6, [1, 7])]]
+    for files in rounds:
+        for file in files:
+            land(*file)
+        ST.run_feed_ingest(feed.stream_feed_files(spark, str(tmp_path / "landing"), 1), rules, seen, out,
+                           str(tmp_path / "checkpoint"))
+        ST.run_feed_quarantine(feed.stream_feed_files(spark, str(tmp_path / "landing")), str(tmp_path / "broken"),
+                               str(tmp_path / "checkpoint-broken"))
+    landed = spark.read.schema(ST.INGEST_SCHEMA).json(out).collect()
+    assert sorted((r.accession_number, r.ingested_at[14:16]) for r in landed) == \
+        [("1", "01"), ("2", "01"), ("3", "02"), ("4", "03"), ("7", "06")]
+    assert {r.company_name for r in landed} == {"A & B"} and {r.event_type for r in landed} == {"DEAL"}
+    assert [r.poll_id for r in spark.read.parquet(str(tmp_path / "broken")).collect()] == [4]
