@@ -104,13 +104,21 @@ def is_scalar_non_string(k: Column) -> Column:
         k.startswith("DECIMAL") | k.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def python_text(v: Column, k: Column, default: str) -> Column:
+def long_integers(text: Column, keys: list[str]) -> Column:
+    """Values as written under ``keys`` of a JSON object's text; NULL unless it holds a number too long for any type."""
+    written = F.from_json(text, ", ".join(f"`{key}` string" for key in keys), STRICT_JSON_OPTIONS)
+    return F.when(text.rlike("[0-9]{39}"), written)
+
+
+def python_text(v: Column, k: Column, default: str, digits: Column) -> Column:
     """Render a JSON value as Python's ``str()`` would after a JSON load.
 
     ``k`` is the value's type name (:func:`kind`).  Absent gives ``default``;
     null gives 'None'; booleans 'True'/'False'; integers their decimal
     digits; strings as decoded; NaN/Infinity as 'nan'/'inf'/'-inf'; arrays
-    and objects as compact JSON.
+    and objects as compact JSON.  ``digits`` gives a number as it was written
+    (:func:`long_integers`), for integers that the parser could only keep as
+    floating-point numbers.
     """
     as_string = F.try_variant_get(v, "$", "string")
     is_float = (k == "DOUBLE") | (k == "FLOAT")
@@ -124,5 +132,6 @@ def python_text(v: Column, k: Column, default: str) -> Column:
         .when(is_float & (as_double == float("inf")), F.lit("inf"))
         .when(is_float & (as_double == float("-inf")), F.lit("-inf"))
         .when(k.startswith("ARRAY") | k.startswith("OBJECT"), F.to_json(v))
+        .when(is_float & F.coalesce(digits.rlike("^-?[0-9]+$"), F.lit(False)), digits)
         .otherwise(as_string)
     )

@@ -407,7 +407,7 @@ def classifier_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def narrative_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon label and class scores of each classifier request."""
     requests = classifier_requests(spark, base_dir)
-    return SE.score_with_lexicon(requests, "narrative", _lexicon(spark, base_dir),
+    return SE.score_with_lexicon(requests, "narrative", load_table(spark, base_dir, "sentiment_lexicon"),
                                  keep=["filing_id", "accession_number"])
 
 
@@ -441,18 +441,20 @@ def rescore_fallback_filings(spark: SparkSession, base_dir: str, classifier=None
 
 def exhibit_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon label and class scores of each whole exhibit text."""
-    return EX.exhibit_lexicon_sentiment(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
+    return EX.exhibit_lexicon_sentiment(load_table(spark, base_dir, "filing_exhibits"),
+                                        load_table(spark, base_dir, "sentiment_lexicon"))
 
 
 def exhibit_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per lexicon term: exhibits containing it and total occurrences."""
-    table = load_table(spark, base_dir, "sentiment_lexicon")
-    return EX.exhibit_term_counts(load_table(spark, base_dir, "filing_exhibits"), table, Lexicon.from_table(table))
+    return EX.exhibit_term_counts(load_table(spark, base_dir, "filing_exhibits"),
+                                  load_table(spark, base_dir, "sentiment_lexicon"))
 
 
 def lexicon_vs_analyst(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion matrix of lexicon labels against analyst labels on exhibits."""
-    return EX.lexicon_vs_analyst(load_table(spark, base_dir, "filing_exhibits"), _lexicon(spark, base_dir))
+    return EX.lexicon_vs_analyst(load_table(spark, base_dir, "filing_exhibits"),
+                                        load_table(spark, base_dir, "sentiment_lexicon"))
 
 
 def exhibit_classifier_inputs(spark: SparkSession, base_dir: str) -> DataFrame:

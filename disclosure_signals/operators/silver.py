@@ -104,14 +104,14 @@ def parse_documents(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.col("path"), *[F.col(c) for c in carried],
         J.is_blank(F.col("content")).alias("_blank"),
         J.starts_with_object(F.col("content")).alias("_object"),
-        valid.alias("_valid"), doc.alias("_doc"))
+        valid.alias("_valid"), doc.alias("_doc"), J.long_integers(F.col("content"), BRONZE_COLUMNS).alias("_written"))
     # Filters on the parsed columns (accepted vs rejected) must not be pushed
     # below the parse: Catalyst would inline the whole parse into the filter
     # and evaluate it twice.  Predicate pushdown does not cross a generator,
     # so the parse sits beneath one that carries just its result.
     staged = docs.select(F.inline(F.array(parsed_once)))
     values = staged.select(
-        "path", *carried, "_blank", "_object", "_valid",
+        "path", *carried, "_blank", "_object", "_valid", "_written",
         *[J.field(F.col("_doc"), name).alias("_v_" + name) for name in BRONZE_COLUMNS])
     typed = values.select("*", *[J.kind(F.col("_v_" + name)).alias("_k_" + name) for name in BRONZE_COLUMNS])
     fd, fd_kind = F.col("_v_filed_date"), F.col("_k_filed_date")
@@ -123,7 +123,7 @@ def parse_documents(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         .when(F.coalesce(J.is_container(F.col("_k_event_type")), F.lit(False)), F.lit("bad_event_type"))
         .when(fd_bad, F.lit("bad_filed_date"))
     )
-    fields = [J.python_text(F.col("_v_" + name), F.col("_k_" + name), default).alias(name)
+    fields = [J.python_text(F.col("_v_" + name), F.col("_k_" + name), default, F.col("_written")[name]).alias(name)
               for name, default in BRONZE_FIELDS]
     return typed.select("path", *carried, reason.alias("reject_reason"), *fields,
                         year.alias("filing_year"), month.alias("filing_month"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import CLASSIFIER_CHAR_LIMIT, cut_chars, matched_terms
-from ..operators.sentiment import Lexicon, score_with_lexicon
+from ..functions.text import CLASSIFIER_CHAR_LIMIT, cut_chars, tokens
+from ..operators.sentiment import lexicon_terms, score_with_lexicon
 from ..sources.tables import spread
 
 # Equivalent SQL (DuckDB dialect) over filing_exhibits and sentiment_lexicon.  Tokens are runs of
@@ -82,29 +82,27 @@ SCORED_COLUMNS = ["exhibit_id", "accession_number", "positive_hits", "negative_h
                   "positive", "negative", "neutral", "mixed"]
 
 
-def exhibit_lexicon_sentiment(exhibits: DataFrame, lexicon: Lexicon) -> DataFrame:
+def exhibit_lexicon_sentiment(exhibits: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Lexicon label and scores of each whole exhibit body."""
     return score_with_lexicon(spread(exhibits), "body", lexicon, keep=["exhibit_id", "accession_number"])
 
 
-def exhibit_term_counts(exhibits: DataFrame, lexicon_table: DataFrame, lexicon: Lexicon) -> DataFrame:
+def exhibit_term_counts(exhibits: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon term: exhibits containing it and total occurrences (zero rows included).
 
-    Only matching tokens leave the regex, then (exhibit, term) pairs are
-    counted with partial aggregation before the shuffle.
+    (exhibit, term) pairs are counted with partial aggregation before the shuffle.
     """
-    terms = lexicon.positive + lexicon.negative
-    hits = spread(exhibits).select("exhibit_id", F.explode(matched_terms(F.col("body"), terms)).alias("term"))
-    per_exhibit = hits.groupBy("term", "exhibit_id").agg(F.count(F.lit(1)).alias("n"))
+    found = spread(exhibits).select("exhibit_id", F.explode(tokens(F.col("body"))).alias("term")) \
+        .join(lexicon_terms(lexicon), "term", "left_semi")
+    per_exhibit = found.groupBy("term", "exhibit_id").agg(F.count(F.lit(1)).alias("n"))
     per_term = per_exhibit.groupBy("term").agg(F.count(F.lit(1)).alias("exhibits"),
                                                 F.sum("n").cast("bigint").alias("occurrences"))
-    return lexicon_table.select(F.lower("term").alias("term"), "polarity") \
-        .join(F.broadcast(per_term), "term", "left") \
+    return lexicon.select(F.lower("term").alias("term"), "polarity").join(per_term, "term", "left") \
         .select("term", "polarity", F.coalesce("exhibits", F.lit(0)).cast("bigint").alias("exhibits"),
                 F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"))
 
 
-def lexicon_vs_analyst(exhibits: DataFrame, lexicon: Lexicon) -> DataFrame:
+def lexicon_vs_analyst(exhibits: DataFrame, lexicon: DataFrame) -> DataFrame:
     labelled = exhibits.where(F.col("analyst_label").isNotNull())
     scored = score_with_lexicon(spread(labelled), "body", lexicon, keep=["analyst_label"])
     counts = scored.groupBy("analyst_label", F.col("label").alias("lexicon_label")) \

@@ -48,6 +48,7 @@ CASES = {
     "a/obj_event.json": (doc(event_type={"x": 1}), "bad_event_type"),
     "a/null_company.json": (doc(company_name=None), None),
     "a/number_cik.json": (doc(cik=42), None),
+    "a/long_numbers.json": (doc(filing_id=int("123456789" * 5), cik=-10**40), None),
     "a/bool_cik.json": (doc(cik=False), None),
     "a/extra_key.json": (doc(summary="long text", items=["1.03"]), None),
     "a/repeated_key.json": ('{"event_type": "OTHER", "event_type": "BANKRUPTCY"}', None),
@@ -105,6 +106,7 @@ def test_specific_renderings(spark, built):
     parsed = {r["path"]: r for r in S.parse_documents(built).collect()}
     assert parsed["a/null_company.json"]["company_name"] == "None"
     assert parsed["a/number_cik.json"]["cik"] == "42"
+    assert parsed["a/long_numbers.json"]["filing_id"] == "123456789" * 5
     assert parsed["a/bool_cik.json"]["cik"] == "False"
     assert parsed["a/repeated_key.json"]["event_type"] == "BANKRUPTCY"
     assert parsed["a/nan.json"]["cik"] == "nan"

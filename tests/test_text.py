@@ -44,8 +44,9 @@ def test_classifier_requests_and_lexicon_scorer(spark, sf001):
     req = jobs.classifier_requests(spark, sf001)
     assert req.count() == jobs.bronze_to_silver(spark, sf001).count()
     assert req.where(F.col("text_chars") > 4800).count() == 0
-    lex = Lexicon.from_table(load_table(spark, sf001, "sentiment_lexicon"))
-    scored = score_with_lexicon(req, "narrative", lex, keep=["filing_id", "narrative"]).collect()
+    table = load_table(spark, sf001, "sentiment_lexicon")
+    lex = Lexicon.from_table(table)
+    scored = score_with_lexicon(req, "narrative", table, keep=["filing_id", "narrative"]).collect()
     py = LexiconClassifier(lex)
     for r in scored[:500]:
         label, _ = py([r["narrative"]])[0]
@@ -116,3 +117,14 @@ def test_narratives_from_a_large_rule_table(spark):
                                    "filing_id string, accession_number string, event_type string, company_name string")
     found = {r.filing_id: (r.narrative, r.text_chars) for r in classifier_requests(silver, rules).collect()}
     assert found == {"1": ("Acme reports 19999", 18), "2": ("Acme filed", 10), "3": ("Acme filed", 10)}
+
+
+def test_tokens_equal_terms_exactly_in_a_large_lexicon(spark):
+    made = spark.range(200_000).selectExpr(
+        "'term-' || translate(id, '0123456789', 'abcdefghij') AS term", "if(id % 2 = 0, 'POSITIVE', 'NEGATIVE') AS polarity")
+    lexicon = made.union(spark.createDataFrame([("strong", "POSITIVE"), ("weak", "NEGATIVE")], made.schema))
+    texts = spark.createDataFrame([(1, "STRONG \u017ftrong strong-ish Weak"), (2, None), (3, "term-bcd TERM-bcc"), (1, "weak")],
+                                  "id int, text string")
+    got = score_with_lexicon(texts, "text", lexicon, keep=["id"])
+    assert sorted((r.id, r.positive_hits, r.negative_hits) for r in got.collect()) == \
+        [(1, 0, 1), (1, 1, 1), (2, 0, 0), (3, 1, 1)]
