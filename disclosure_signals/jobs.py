@@ -28,6 +28,7 @@ from .plans import identity as ID
 from .plans import learned as ML
 from .plans import quality as Q
 from .plans import reports as R
+from .plans import summaries as SU
 from .plans import trends as T
 from .plans import views as V
 from .sources import feed
@@ -195,6 +196,12 @@ def gold_sql_views(spark: SparkSession, base_dir: str,
     return V.query_gold(spark, _gold(spark, base_dir), sql)
 
 
+def sql_view_filters(spark: SparkSession, base_dir: str, sql: str = V.EVENT_TYPES_BY_CHOICE) -> DataFrame:
+    """Run a caller's SQL with the dashboard's choices as arguments (default: event types that each choice brings up)."""
+    V.register_filters(spark, _gold(spark, base_dir))
+    return spark.sql(sql)
+
+
 # Feed ingestion and monitoring --------------------------------------------------------
 
 def _feed_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -462,6 +469,23 @@ def exhibit_classifier_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return EX.exhibit_classifier_inputs(load_table(spark, base_dir, "filing_exhibits"))
 
 
+def classifier_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of exhibits on which analysts agree with the classifier, per tenth of its confidence."""
+    return EX.classifier_calibration(load_table(spark, base_dir, "filing_exhibits"),
+                                     load_table(spark, base_dir, "sentiment_responses"))
+
+
+def gold_from_exhibits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write Gold with signals from the filings' own exhibits where they have any, and return it."""
+    silver = S.to_silver(_parsed(spark, base_dir), load_table(spark, base_dir, "event_rules"), keep=("path",))
+    gold = EX.gold_from_exhibits(silver, load_table(spark, base_dir, "sentiment_responses"),
+                                 load_table(spark, base_dir, "filing_exhibits"),
+                                 load_table(spark, base_dir, "sentiment_lexicon"))
+    path = scratch_path(spark, "gold-from-exhibits")
+    LY.write_gold(gold, path)
+    return spark.read.schema(gold.schema).parquet(path).select(gold.columns)
+
+
 def train_exhibit_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels for unlabelled exhibits from a model learned on analyst-labelled ones."""
     return ML.train_and_predict(load_table(spark, base_dir, "filing_exhibits"))
@@ -518,6 +542,18 @@ def gold_partition_rebuild_write(spark: SparkSession, base_dir: str, year: int =
     return B.rebuild_report(spark, f"{root}/silver", responses, f"{root}/gold", year, month)
 
 
+def refresh_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store Gold and its summaries, merge the late batch, refresh the months it changed, and return the summaries."""
+    root = scratch_path(spark, "refresh-summaries")
+    responses = load_table(spark, base_dir, "sentiment_responses")
+    _stored_silver(spark, base_dir, root)
+    SU.refresh(spark, f"{root}/silver", responses, f"{root}/gold", f"{root}/summaries")
+    B.merge_into_silver(spark, B.silver_versions(load_table(spark, base_dir, "bronze_corrections"),
+                                                 load_table(spark, base_dir, "event_rules")), f"{root}/silver")
+    SU.refresh(spark, f"{root}/silver", responses, f"{root}/gold", f"{root}/summaries")
+    return SU.read_summaries(spark, f"{root}/summaries")
+
+
 def refresh_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store Bronze, Silver and the seen set, take in the feed's new filings, and return the Gold table."""
     root = scratch_path(spark, "refresh-from-feed")

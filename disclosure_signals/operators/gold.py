@@ -66,7 +66,7 @@ def recommended_action(label: Column, severity: Column) -> Column:
             .otherwise("ROUTINE"))
 
 
-def _join_key(accession: Column, salt: Column | None = None) -> Column:
+def join_key(accession: Column, salt: Column | None = None) -> Column:
     """Join key that spreads rows without an accession instead of piling them on one reducer.
 
     Empty accessions never match a response; giving each such row its own
@@ -80,7 +80,7 @@ def _join_key(accession: Column, salt: Column | None = None) -> Column:
 def attach_responses(silver: DataFrame, responses: DataFrame, salt_col: str | None = None) -> DataFrame:
     """Silver rows plus ``_resp_label``, ``_resp_scores`` and ``_has_response``."""
     salt = F.col(salt_col) if salt_col else None
-    keyed = silver.withColumn("_join_key", _join_key(F.col("accession_number"), salt))
+    keyed = silver.withColumn("_join_key", join_key(F.col("accession_number"), salt))
     latest = latest_responses(responses)
     joined = keyed.join(latest, keyed["_join_key"] == latest["_resp_accession"], "left")
     return joined.withColumn("_has_response", F.col("_resp_accession").isNotNull()) \

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import CLASSIFIER_CHAR_LIMIT, cut_chars, tokens
-from ..operators.sentiment import lexicon_terms, score_with_lexicon
+from ..operators import gold as G
+from ..operators.sentiment import SCORE_COLUMNS, lexicon_hits, lexicon_terms, score_hits, score_with_lexicon
 from ..sources.tables import spread
 
 # Equivalent SQL (DuckDB dialect) over filing_exhibits and sentiment_lexicon.  Tokens are runs of
@@ -117,3 +118,43 @@ def exhibit_classifier_inputs(exhibits: DataFrame, limit: int = CLASSIFIER_CHAR_
     chars = F.length("body").cast("int")
     return en.select("exhibit_id", "accession_number", cut_chars(F.col("body"), limit).alias("text"),
                      chars.alias("original_chars"), (chars > limit).alias("truncated"))
+
+
+def gold_from_exhibits(silver: DataFrame, responses: DataFrame, exhibits: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Gold rows plus ``exhibits``, the number of English exhibits behind the label.
+
+    A filing with such exhibits takes label and confidence from the lexicon
+    hits of all of them together; others keep what the classifier said.
+    ``silver`` carries the unique ``path`` of each row.
+    """
+    english = spread(exhibits.where((F.col("lang") == "en") & (F.col("accession_number") != "")))
+    hits = lexicon_hits(english, "body", lexicon, ["accession_number"]).groupBy("accession_number").agg(
+        F.count(F.lit(1)).alias("exhibits"), F.sum("positive_hits").alias("positive_hits"),
+        F.sum("negative_hits").alias("negative_hits"))
+    texts = score_hits(hits, ["accession_number", "exhibits"]).select(
+        F.col("accession_number").alias("_of"), "exhibits", F.col("label").alias("_text_label"),
+        F.struct(*[F.col(name).alias(name.capitalize()) for name in SCORE_COLUMNS]).alias("_text_scores"))
+    filings = G.attach_responses(silver, responses, salt_col="path") \
+        .withColumn("_key", G.join_key(F.col("accession_number"), F.col("path")))
+    joined = filings.join(texts, F.col("_key") == F.col("_of"), "left")
+    read = F.col("_of").isNotNull()
+    scores = F.struct(*[F.when(read, F.col("_text_scores")[name]).otherwise(F.col("_resp_scores")[name]).alias(name)
+                        for name in map(str.capitalize, SCORE_COLUMNS)])
+    chosen = joined.withColumns({"_label": F.when(read, F.col("_text_label")).otherwise(F.col("_resp_label")),
+                                 "_scores": scores, "exhibits": F.coalesce("exhibits", F.lit(0)).cast("bigint")})
+    return G.derive_signals(chosen, "_label", "_scores").select(*G.GOLD_COLUMNS, "exhibits")
+
+
+def classifier_calibration(exhibits: DataFrame, responses: DataFrame) -> DataFrame:
+    """How often analysts agree with the hosted classifier, by the tenth in which its confidence lies."""
+    latest = G.latest_responses(responses).where(F.col("_resp_label").isNotNull()).select(
+        F.col("_resp_accession").alias("accession_number"), F.col("_resp_label").alias("label"),
+        G.label_confidence(F.col("_resp_label"), F.col("_resp_scores")).alias("confidence"))
+    judged = exhibits.where(F.col("analyst_label").isNotNull()).join(latest, "accession_number") \
+        .where(F.col("confidence").between(0, 1))  # not a number sorts above all others
+    parts = F.round(F.col("confidence") * 10_000).cast("bigint")
+    return judged.groupBy(F.least(F.floor(parts / 1000) * 10, F.lit(90)).cast("int").alias("confidence_from")).agg(
+        F.count(F.lit(1)).alias("exhibits"), F.count_if(F.col("analyst_label") == F.col("label")).alias("agreed"),
+        (F.sum(parts) / 10_000 / F.count(F.lit(1))).alias("avg_confidence")) \
+        .select("confidence_from", "exhibits", "agreed", (F.col("agreed") / F.col("exhibits")).alias("agreed_share"),
+                "avg_confidence")

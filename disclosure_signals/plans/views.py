@@ -84,6 +84,38 @@ def query_gold(spark: SparkSession, gold: DataFrame, sql: str, prefix: str = "")
     return spark.sql(sql)
 
 
+def register_filters(spark: SparkSession, gold: DataFrame, prefix: str = "") -> None:
+    """Let SQL choose what the dashboard chooses, with two table functions over Gold.
+
+    ``filing_feed(signals)`` gives the feed of an array of trading signals, of
+    all if it is empty; ``filing_watchlist(match)`` gives the watchlist for
+    'any' or 'all' and nothing for other words.
+    """
+    filing_intelligence(gold).createOrReplaceTempView(f"{prefix}feed_rows")
+    both = watchlist(gold, "all").withColumn("strict", F.lit(True)).unionByName(
+        watchlist(gold, "any").withColumn("strict", F.lit(False)))
+    both.createOrReplaceTempView(f"{prefix}watchlist_rows")
+    for name, parameter, rows, condition in (
+            ("filing_feed", "signals ARRAY<STRING>", "feed_rows",
+             "coalesce(size(signals), 0) <= 0 OR array_contains(signals, trading_signal)"),
+            ("filing_watchlist", "match STRING", "watchlist_rows",
+             "strict = CASE match WHEN 'all' THEN true WHEN 'any' THEN false END")):
+        columns = [f for f in spark.table(f"{prefix}{rows}").schema if f.name != "strict"]
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{name}({parameter}) RETURNS TABLE("
+                  + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns) + ") RETURN SELECT "
+                  + ", ".join(f.name for f in columns) + f" FROM {prefix}{rows} WHERE {condition}")
+
+
+EVENT_TYPES_BY_CHOICE = """
+SELECT event_type, count_if(choice = 'all') AS all_filings, count_if(choice = 'chosen') AS chosen_filings,
+       count_if(choice = 'any') AS watchlist_any, count_if(choice = 'strict') AS watchlist_all
+FROM (SELECT event_type, 'all' AS choice FROM filing_feed(array())
+      UNION ALL SELECT event_type, 'chosen' FROM filing_feed(array('BULLISH', 'BEARISH'))
+      UNION ALL SELECT event_type, 'any' FROM filing_watchlist('any')
+      UNION ALL SELECT event_type, 'strict' FROM filing_watchlist('all'))
+GROUP BY event_type"""
+
+
 # Dashboard figures -------------------------------------------------------------
 
 def feed_kpis(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_conf
+from ..session import ensure_conf, scratch_path
 
 PARTITION_COLUMNS = ("filing_year", "filing_month")
 # Months of one micro-batch that are written at the same time.
@@ -213,6 +213,20 @@ def rebuild_month(gold: DataFrame, path: str, year: int, month: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/filing_year={year}/filing_month={month}")
 
 
+def replace_months(rows: DataFrame, path: str, months: DataFrame) -> None:
+    """Replace the listed ``months`` (filing_year, filing_month) of a stored layer by ``rows``, which hold only those.
+
+    A listed month without rows is emptied; all others keep their files.
+    """
+    staged = scratch_path(rows.sparkSession, "months")
+    write_layer(rows, staged)
+    fresh = rows.sparkSession.read.schema(rows.schema).parquet(staged).select(rows.columns)
+    (fresh.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    for gone in months.join(fresh.select(*PARTITION_COLUMNS).distinct(), list(PARTITION_COLUMNS), "left_anti").collect():
+        rebuild_month(fresh, path, gone["filing_year"], gone["filing_month"])
+
+
 def stored_months(spark: SparkSession, path: str) -> DataFrame:
     """Rows and data files of each month that a stored layer holds."""
     return spark.read.parquet(path).groupBy(*PARTITION_COLUMNS).agg(
