@@ -329,6 +329,17 @@ def unscored_filings(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.unscored_filings(attached)
 
 
+def bronze_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of the landed documents with their JSON types, per landing month."""
+    return Q.bronze_key_drift(load_table(spark, base_dir, "bronze_files"))
+
+
+def signal_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each filing's way from publication to its signal, and the stage it has reached."""
+    silver = B.silver_versions(load_table(spark, base_dir, "bronze_files"), load_table(spark, base_dir, "event_rules"))
+    return Q.signal_latency(_feed_entries(spark, base_dir), silver, load_table(spark, base_dir, "sentiment_responses"))
+
+
 def bronze_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landing folder: files, bytes and rejected documents."""
     return Q.bronze_landing_volume(_parsed(spark, base_dir, carry=("size_bytes",)))

@@ -61,15 +61,24 @@ def _loads(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint:
 
 # Feed ingestion ------------------------------------------------------------------------
 
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # State that expires would otherwise ask for batches without data for ever, and a single run would never end.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
 def _start_with_state(start: Callable, spark: SparkSession):
     """Call ``start`` with state kept on disk: a query takes over the settings of the moment it starts."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name) for name in _STATE_CONF}
+    for name, value in _STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         return start()
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_feed_ingest(polls: DataFrame, rules: DataFrame, seen: DataFrame, bronze_root: str,
