@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterator
 from multiprocessing.pool import ThreadPool
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,17 +79,25 @@ def _landed(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_size").alias("size_bytes"))
 
 
-def _empty_files(spark: SparkSession, glob: str) -> DataFrame:
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
     """Files without a byte, which Spark's file sources list but never scan.
 
-    They are the listed files less the scanned ones.  Neither side opens a
-    file, and the listing stays in the JVM.
+    The driver names the landing folders, one a day; each is listed by a task,
+    which passes on its empty files only.
     """
-    files = spark.read.format("binaryFile").load(glob)
-    names = Column(spark._jvm.org.apache.spark.sql.functions.lit(files._jdf.inputFiles()))
-    listed = spark.range(1).select(F.explode(names).alias("_file")).select(_short_path(F.col("_file")).alias("path"))
-    scanned = files.select(_short_path(F.col("_metadata.file_path")).alias("path"))
-    return listed.join(scanned, "path", "left_anti").select(
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*")
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []
+    days = [(re.sub("^file:/+", "/", f.getPath().toString()),) for f in found if f.isDirectory()]
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for day in batch["day"].to_pylist():
+                store, folder = fs.FileSystem.from_uri(day)
+                empty = [f"{os.path.basename(folder)}/{f.base_name}" for f in store.get_file_info(fs.FileSelector(folder))
+                         if f.size == 0 and f.base_name.endswith(".json") and f.base_name[0] not in "._"]
+                yield pa.RecordBatch.from_pydict({"path": pa.array(empty, pa.string())})
+
+    return spark.createDataFrame(days, "day string").mapInArrow(list_folders, "path string").select(
         "path", F.lit("").alias("content"), F.lit(None).cast("timestamp").alias("modified_at"),
         F.lit(0).cast("bigint").alias("size_bytes"))
 
@@ -110,7 +123,7 @@ def read_bronze(spark: SparkSession, root: str, layout: str = "files") -> DataFr
     ensure_conf(spark)
     glob = f"{root.rstrip('/')}/*/*.json"
     if layout == "files":
-        return _landed(spark.read.text(glob, wholetext=True)).unionByName(_empty_files(spark, glob))
+        return _landed(spark.read.text(glob, wholetext=True)).unionByName(_empty_files(spark, root.rstrip('/')))
     if layout == "lines":
         return _name_lines(_landed(spark.read.text(glob)).where(F.trim(F.col("content")) != ""))
     raise ValueError("layout must be 'files' or 'lines'")
