@@ -63,8 +63,9 @@ def run_sentiment_with_model(spark: SparkSession, silver_path: str, rules: DataF
     """The sentiment job with a live classifier instead of stored responses.
 
     Builds each filing's narrative, scores the distinct narratives in
-    requests of at most ``batch_size`` texts on the executors, waiting
-    ``pause_seconds`` after each for a rate-limited service, and writes Gold; rows of a failed request take NEUTRAL and 0.5.
+    requests of at most ``batch_size`` texts on the executors, at most one per
+    ``pause_seconds`` for a rate-limited service, and writes Gold; rows of a
+    failed request take NEUTRAL and 0.5.
     """
     silver = LY.read_silver(spark, silver_path)
     scored = SE.score_distinct(SE.with_narrative(silver, rules), "narrative", classifier, batch_size, pause_seconds)
@@ -90,19 +91,18 @@ def run_reconcile(spark: SparkSession, files: DataFrame, silver_path: str, gold_
 
 def run_feed_ingest(spark: SparkSession, polls: DataFrame, rules: DataFrame, seen_root: str,
                     bronze_root: str) -> DataFrame:
-    """One ingestion run: land new 8-K filings in Bronze, then publish the grown seen set.
+    """One ingestion run: land new 8-K filings in Bronze, then add them to the seen set.
 
-    Bronze is only appended to.  The seen set is replaced by a new snapshot
-    after the landing committed; a run that dies in between lands the same
-    filings again on retry, which the Silver upsert collapses by accession.
+    Both are only appended to.  The seen set grows after the landing has
+    committed; a run that dies in between lands the same filings again on
+    retry, which the Silver upsert collapses by accession.
     """
-    seen = SEEN.read_seen(spark, seen_root)
-    new = I.feed_to_bronze(FEED.parse_feed(polls, rules, keep=("polled_at",)), seen)
+    new = SEEN.drop_seen(I.first_sightings(FEED.parse_feed(polls, rules, keep=("polled_at",))), seen_root)
     staged = scratch_path(spark, "ingest")
     new.write.parquet(staged)
     landed = spark.read.parquet(staged)
     LY.write_bronze(landed, bronze_root)
-    SEEN.write_seen(I.merge_seen(seen, landed), seen_root)
+    SEEN.add_seen(I.as_seen(landed), seen_root)
     return landed
 
 
@@ -227,12 +227,12 @@ def rescore_stored_gold(spark: SparkSession, silver_path: str, responses: DataFr
 def feed_documents(filings: DataFrame) -> DataFrame:
     """New feed filings, which carry their polled_at, as landed Bronze documents.
 
-    The path follows from the filing alone, so landing it again adds nothing,
-    and sorts behind other files of its day: of two versions landed at the same
-    moment the feed's counts.
+    The path follows from the filing alone, so landing it again adds nothing.
+    Its name marks the feed's version, which counts among versions landed at
+    the same moment.
     """
     fields = [c for c in I.INGEST_COLUMNS if c != "fingerprint"]
-    path = F.concat(F.date_format("polled_at", "yyyy-MM-dd"), F.lit("/feed-"), "fingerprint", F.lit(".json"))
+    path = F.concat(F.date_format("polled_at", "yyyy-MM-dd"), F.lit(UP.FEED_FILE), "fingerprint", F.lit(".json"))
     return filings.select(path.alias("path"), F.to_json(F.struct(*fields)).alias("content"),
                           F.col("polled_at").alias("modified_at"))
 
@@ -246,10 +246,9 @@ def refresh_from_feed(spark: SparkSession, polls: DataFrame, rules: DataFrame, r
     that stopped before repeats the same steps, each of which replaces or skips
     what it finds done.  ``load`` names the run in the quarantine.
     """
-    seen = SEEN.read_seen(spark, seen_root)
     entries = FEED.parse_feed(polls, rules, keep=("polled_at",))
     staged = scratch_path(spark, "refresh")
-    I.new_filings(I.first_sightings(entries, keep=("polled_at",)), seen).write.parquet(staged)
+    SEEN.drop_seen(I.first_sightings(entries, keep=("polled_at",)), seen_root).write.parquet(staged)
     new = spark.read.parquet(staged)
     documents = feed_documents(new)
     PK.pack_bronze(spark, documents, bronze_root)
@@ -257,4 +256,4 @@ def refresh_from_feed(spark: SparkSession, polls: DataFrame, rules: DataFrame, r
     LY.append_quarantine_load(S.rejected_documents(parsed), quarantine_path, load)
     merge_into_silver(spark, S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), silver_path)
     LY.write_gold(G.silver_to_gold(spark.read.parquet(silver_path), responses, salt_col="path"), gold_path)
-    SEEN.write_seen(I.merge_seen(seen, new), seen_root)
+    SEEN.add_seen(I.as_seen(new), seen_root)

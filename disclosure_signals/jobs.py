@@ -573,7 +573,7 @@ def refresh_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = S.parse_documents(PK.read_packed(spark, f"{root}/bronze"), carry=("modified_at",))
     LY.write_quarantine(S.rejected_documents(parsed), f"{root}/quarantine")
     B.merge_into_silver(spark, S.to_silver(parsed, rules, keep=UP.VERSION_COLUMNS), f"{root}/silver")
-    SEEN.write_seen(load_table(spark, base_dir, "seen_fingerprints"), f"{root}/seen")
+    SEEN.add_seen(load_table(spark, base_dir, "seen_fingerprints"), f"{root}/seen")
     B.refresh_from_feed(spark, load_table(spark, base_dir, "feed_polls"), rules,
                         load_table(spark, base_dir, "sentiment_responses"), f"{root}/seen", f"{root}/bronze",
                         f"{root}/silver", f"{root}/gold", f"{root}/quarantine", "feed")

@@ -1,29 +1,61 @@
-"""The dedup store: fingerprints of ingested filings, replaced by whole snapshots.
-
-Each update writes a complete new snapshot in its own partition folder
-(``snapshot=<n>``, increasing).  Readers take the greatest snapshot, so a
-reader sees either the previous set or the new one, never a half-written set:
-a snapshot only becomes visible once its write job has committed.
+"""The dedup store: fingerprints of ingested filings, in a bucketed table that only grows.
+
+A run appends the fingerprints of the filings it took in and leaves the stored
+ones alone.  The table is bucketed by fingerprint, so looking filings up moves
+only the new ones over the network.  Fingerprints are stored in lower case.  A
+run that is repeated may append one twice, which changes no result; runs add
+theirs after their filings have landed, so a half-committed append names landed
+filings only.
 """
 
 from __future__ import annotations
 
-import time
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Buckets of a new store; an existing one keeps its own number, which its folder names.
+BUCKETS = 64
+
+
+def _bucket_count(spark: SparkSession, root: str, default: int) -> int:
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/buckets-*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders) or []
+    return max((int(f.getPath().getName().split("-")[1]) for f in found), default=default)
 
-from .snapshots import read_latest, write_snapshot
 
-SEEN_SCHEMA = "fingerprint string, first_seen_at timestamp"
+def _open(spark: SparkSession, root: str, buckets: int = BUCKETS) -> tuple[str, int]:
+    """Name in the session's catalog and number of buckets of the store under ``root``, made if there is none."""
+    root = root.rstrip("/")
+    buckets = _bucket_count(spark, root, buckets)
+    name = f"seen_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    location = f"{root}/buckets-{buckets}".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (fingerprint string, first_seen_at timestamp) USING parquet "
+              f"CLUSTERED BY (fingerprint) INTO {buckets} BUCKETS LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return name, buckets
 
 
 def read_seen(spark: SparkSession, root: str) -> DataFrame:
-    """The latest snapshot of the seen set (empty when none was written yet)."""
-    return read_latest(spark, root, "snapshot", SEEN_SCHEMA).select("fingerprint", "first_seen_at")
+    """One row per stored fingerprint with the earliest time it was seen."""
+    return spark.table(_open(spark, root)[0]).groupBy("fingerprint").agg(F.min("first_seen_at").alias("first_seen_at"))
+
+
+def drop_seen(filings: DataFrame, root: str) -> DataFrame:
+    """Filings whose ``fingerprint``, in lower case, is not stored.
+
+    The filings are dealt to the buckets and the stored side stays in place.  An
+    anti join would be moved below that step and shuffle both.
+    """
+    name, buckets = _open(filings.sparkSession, root)
+    stored = filings.sparkSession.table(name).select("fingerprint", F.lit(True).alias("_stored"))
+    return filings.repartition(buckets, "fingerprint").join(stored, "fingerprint", "left") \
+        .where(F.col("_stored").isNull()).drop("_stored")
 
 
-def write_seen(seen: DataFrame, root: str, snapshot: int | None = None) -> int:
-    """Write ``seen`` as a new complete snapshot; returns its number."""
-    number = snapshot if snapshot is not None else time.time_ns() // 1000
-    write_snapshot(seen.select("fingerprint", "first_seen_at"), root, number)
-    return number
+def add_seen(seen: DataFrame, root: str, buckets: int = BUCKETS) -> None:
+    """Append rows (fingerprint, first_seen_at), one file per bucket."""
+    name, buckets = _open(seen.sparkSession, root, buckets)
+    seen.groupBy(F.lower("fingerprint").alias("fingerprint")).agg(F.min("first_seen_at").alias("first_seen_at")) \
+        .repartition(buckets, "fingerprint").write.insertInto(name)

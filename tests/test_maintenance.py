@@ -48,7 +48,7 @@ def test_newer_version_moves_month(spark, sf001):
 def test_feed_ingest_runs_are_idempotent(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     seen_root, bronze_root = os.path.join(scratch, "seen"), os.path.join(scratch, "bronze")
-    SEEN.write_seen(load_table(spark, sf001, "seen_fingerprints"), seen_root, snapshot=1)
+    SEEN.add_seen(load_table(spark, sf001, "seen_fingerprints"), seen_root, buckets=4)
     polls = load_table(spark, sf001, "feed_polls")
     rules = load_table(spark, sf001, "event_rules")
     landed = batch.run_feed_ingest(spark, polls, rules, seen_root, bronze_root)
@@ -57,4 +57,25 @@ def test_feed_ingest_runs_are_idempotent(spark, sf001):
     assert again.count() == 0
     assert LY.read_bronze(spark, bronze_root).count() == landed.count()
     seen = SEEN.read_seen(spark, seen_root)
-    assert seen.count() == jobs.update_seen_fingerprints(spark, sf001).count()
+    assert sorted(map(tuple, seen.collect())) == sorted(map(tuple, jobs.update_seen_fingerprints(spark, sf001).collect()))
+
+
+def test_lookups_leave_stored_fingerprints_in_place(spark, tmp_path):
+    root = str(tmp_path / "it's seen")
+    t0 = dt.datetime(2026, 3, 2)
+    schema = "fingerprint string, first_seen_at timestamp"
+    SEEN.add_seen(spark.createDataFrame([("AA", t0), ("aa", t0 - dt.timedelta(1)), ("bb", None)], schema), root, buckets=4)
+    files = set((tmp_path / "it's seen").rglob("*.parquet"))
+    SEEN.add_seen(spark.createDataFrame([("cc", t0), ("aa", t0)], schema), root)
+    assert files and files < set((tmp_path / "it's seen").rglob("*.parquet"))
+    assert {tuple(r) for r in SEEN.read_seen(spark, root).collect()} == \
+        {("aa", t0 - dt.timedelta(1)), ("bb", None), ("cc", t0)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = SEEN.drop_seen(spark.createDataFrame([("cc",), ("dd",), (None,)], "fingerprint string").distinct(), root)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert {r.fingerprint for r in new.collect()} == {"dd", None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(fingerprint") == 2  # distinct, then buckets

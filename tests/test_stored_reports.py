@@ -113,7 +113,7 @@ def test_refresh_equals_a_full_rebuild_and_repeats_without_effect(spark, base, t
     at_path = {name: str(tmp_path / name) for name in ("seen", "bronze", "silver", "gold", "quarantine")}
     packed.pack_bronze(spark, files, at_path["bronze"])
     batch.merge_into_silver(spark, batch.silver_versions(files, rules), at_path["silver"])
-    seen_store.write_seen(seen, at_path["seen"])
+    seen_store.add_seen(seen, at_path["seen"])
     for load in ("1", "2"):
         batch.refresh_from_feed(spark, polls, rules, responses, *at_path.values(), load)
         bronze = packed.read_packed(spark, at_path["bronze"])

@@ -1,3 +1,6 @@
+import time
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +77,22 @@ def test_score_batches_failures_and_limits(spark):
     assert not out[55]["failed"]
 
 
+def test_a_pause_limits_the_requests_of_all_tasks_together(spark, tmp_path):
+    def classifier(texts):
+        with open(tmp_path / uuid.uuid4().hex, "w") as file:
+            file.write(f"{time.time()} {len(texts)}")
+        return [("NEUTRAL", None)] * len(texts)
+
+    # Made-up texts in many small partitions.
+    df = spark.range(1000).selectExpr("id", "string(id) AS text").repartition(16)
+    scored = score_batches(df, "text", classifier, batch_size=25, pause_seconds=0.1, lanes=4).collect()
+    assert {r.id for r in scored} == set(range(1000)) and {r.label for r in scored} == {"NEUTRAL"}
+    times, sizes = zip(*sorted(tuple(map(float, path.read_text().split())) for path in tmp_path.iterdir()))
+    assert len(sizes) <= 44 and sum(size == 25 for size in sizes) >= 36
+    for k, start in enumerate(times):
+        assert sum(start <= t < start + 1 for t in times[k:]) <= 10 + 4
+
+
 def test_model_scoring_matches_lexicon_and_falls_back(spark, sf001):
     by_model = {r["filing_id"] + "|" + r["accession_number"]: r for r in jobs.score_with_model(spark, sf001).collect()}
     lexicon = jobs.narrative_lexicon_sentiment(spark, sf001).collect()
