@@ -40,6 +40,8 @@ from .words import BASE, blocks, mix, range_hashes, text_bytes
 LENGTH = 400
 GRAM = 8
 PARTITION_SUFFIXES = 20_000
+#: What tells rows apart: their doc_id (0 for null) and a hash of it and the text.
+KEY = ("doc", "version")
 CROWD = 1_000
 
 #: Byte codes of a second hash: two that agree make 128 bits.
@@ -151,10 +153,10 @@ def _anchor_rows(documents: DataFrame, length: int) -> DataFrame:
             half = range_hashes(data, place, place + length - length // 2) if len(place) else np.zeros(0, np.uint64)
             base = offsets[row]
             yield pa.RecordBatch.from_pydict({
-                "doc": batch["doc"].take(pa.array(row)), "half": half.view(np.int64), "place": (place - base).astype(np.int32),
+                **{name: batch[name].take(pa.array(row)) for name in KEY}, "half": half.view(np.int64), "place": (place - base).astype(np.int32),
                 "first": (first - base).astype(np.int32), "last": (last - base).astype(np.int32)})
 
-    return documents.mapInArrow(rows, "doc long, half long, place int, first int, last int")
+    return documents.mapInArrow(rows, "doc long, version long, half long, place int, first int, last int")
 
 
 def _runs(held: DataFrame, length: int, partitions: int) -> DataFrame:
@@ -162,12 +164,12 @@ def _runs(held: DataFrame, length: int, partitions: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, limit=1 << 24):
             found: dict[int, dict[tuple, list]] = {}
-            for doc, text, places in zip(batch["doc"].to_pylist(), batch["text"].to_pylist(), batch["anchors"]):
+            for doc, version, text, places in zip(*(batch[n].to_pylist() for n in (*KEY, "text")), batch["anchors"]):
                 raw = (text or "").encode()
                 fields = places.values
                 for half, place, first, last in zip(*(fields.field(k).to_pylist() for k in range(4))):
                     suffix = (raw[place:last + length], raw[first:place], place - last)
-                    found.setdefault(half % partitions, {}).setdefault(suffix, []).append((doc, place))
+                    found.setdefault(half % partitions, {}).setdefault(suffix, []).append((doc, version, place))
             for partition, suffixes in found.items():
                 ordered = sorted(suffixes)
                 shared, rest = front_code([s[0] for s in ordered])
@@ -177,11 +179,12 @@ def _runs(held: DataFrame, length: int, partitions: int) -> DataFrame:
                     "rest": [rest], "before": [[s[1] for s in ordered]],
                     "least": pa.array([[s[2] for s in ordered]], pa.list_(pa.int32())),
                     "copies": pa.array([[len(p) for p in at]], pa.list_(pa.int32())),
-                    "docs": [[d for p in at for d, _ in p]],
-                    "places": pa.array([[x for p in at for _, x in p]], pa.list_(pa.int32()))})
+                    "docs": [[d for p in at for d, _, _ in p]], "versions": [[v for p in at for _, v, _ in p]],
+                    "places": pa.array([[x for p in at for _, _, x in p]], pa.list_(pa.int32()))})
 
     return held.mapInArrow(send, "partition int, shared array<int>, rest array<binary>, before array<binary>, "
-                                 "least array<int>, copies array<int>, docs array<long>, places array<int>")
+                                 "least array<int>, copies array<int>, docs array<long>, versions array<long>, "
+                                 "places array<int>")
 
 
 def repeated_starts(group: list[tuple[bytes, bytes, int, int]], length: int) -> list[np.ndarray]:
@@ -207,13 +210,13 @@ def repeated_starts(group: list[tuple[bytes, bytes, int, int]], length: int) ->
 
 
 def _merge(runs: DataFrame, length: int) -> DataFrame:
-    """Repeated stretches (doc, start, end) from all runs of each partition."""
+    """Repeated stretches (doc, version, start, end) from all runs of each partition."""
     half = length - length // 2
 
     def merge(table: pa.Table) -> pa.Table:
         columns = {name: table[name].to_pylist() for name in table.column_names if name != "partition"}
         owners = [np.cumsum([0, *copies]) for copies in columns["copies"]]
-        out: dict[str, list] = {"doc": [], "start": [], "end": []}
+        out: dict[str, list] = {"doc": [], "version": [], "start": [], "end": []}
 
         def close(group: dict[tuple, list]) -> None:
             members = [(suffix, before, least, sum(owners[r][i + 1] - owners[r][i] for r, i in held))
@@ -225,6 +228,7 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
                         for k in range(owners[run][item], owners[run][item + 1]):
                             place = columns["places"][run][k]
                             out["doc"].append(columns["docs"][run][k])
+                            out["version"].append(columns["versions"][run][k])
                             out["start"].append(place - high + 1)
                             out["end"].append(place - low + length)
 
@@ -238,16 +242,19 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
         close(group)
         return pa.table({k: pa.array(v, pa.int64()) for k, v in out.items()})
 
-    return runs.groupBy("partition").applyInArrow(merge, "doc long, start long, end long")
+    return runs.groupBy("partition").applyInArrow(merge, "doc long, version long, start long, end long")
 
 
 def repeated_anchors(found: DataFrame) -> DataFrame:
-    """Per doc the anchors whose half string occurs again: ``anchors`` to merge (n of them), and ``crowded`` ones."""
+    """Per row the anchors whose half string occurs again: ``anchors`` to merge (n of them), and ``crowded`` ones.
+
+    Rows with equal keys are equal, so their anchors are collected once.
+    """
     twice = found.groupBy("half").agg(F.count("*").alias("n")).where("n > 1") \
         .select("half", (F.col("n") > CROWD).alias("crowd"))
-    return found.join(twice, "half").groupBy("doc").agg(
-        F.collect_list(F.when(~F.col("crowd"), F.struct("half", "place", "first", "last"))).alias("anchors"),
-        F.collect_list(F.when(F.col("crowd"), F.struct("place", "first", "last"))).alias("crowded"),
+    return found.join(twice, "half").groupBy(*KEY).agg(
+        F.collect_set(F.when(~F.col("crowd"), F.struct("half", "place", "first", "last"))).alias("anchors"),
+        F.collect_set(F.when(F.col("crowd"), F.struct("place", "first", "last"))).alias("crowded"),
         F.count_if(~F.col("crowd")).alias("n"))
 
 
@@ -281,29 +288,29 @@ def _range_rows(documents: DataFrame, length: int, width: int) -> DataFrame:
                 common = range_hashes(data, anchor - near, anchor - near - width + 1 + length)
                 whole = range_hashes(data, low, high + length, _OTHER_CODES)
                 yield pa.RecordBatch.from_pydict({
-                    "doc": batch["doc"].take(pa.array(text[part][row])), "place": (anchor - base).astype(np.int32),
+                    **{name: batch[name].take(pa.array(text[part][row])) for name in KEY}, "place": (anchor - base).astype(np.int32),
                     "first": (low - base).astype(np.int32), "last": (high - base).astype(np.int32),
                     "common": common.view(np.int64), "whole": whole.view(np.int64)})
 
-    return documents.mapInArrow(rows, "doc long, place int, first int, last int, common long, whole long")
+    return documents.mapInArrow(rows, "doc long, version long, place int, first int, last int, common long, whole long")
 
 
 def _count_crowded(texts: DataFrame, crowded: DataFrame, length: int, folder: str) -> DataFrame:
-    """Repeated stretches (doc, start, end) at the anchors of crowded half strings.
+    """Repeated stretches (doc, version, start, end) at the anchors of crowded half strings.
 
     Of ranges with the same text one goes on to the next width, on behalf of all.
     """
     stretches = []
     for width in sorted({length // 2, max(2, length // 25), 1}, reverse=True):
-        _range_rows(texts.join(crowded, "doc").select("doc", "text", "crowded"), length, width) \
+        _range_rows(texts.join(crowded, [*KEY]).select(*KEY, "text", "crowded"), length, width) \
             .write.parquet(f"{folder}/ranges-{width}")
         found = texts.sparkSession.read.parquet(f"{folder}/ranges-{width}")
         kinds = found.groupBy("common", "whole").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc", "place", "first", "last")).alias("one"))
+            F.count("*").alias("n"), F.min(F.struct(*KEY, "place", "first", "last")).alias("one"))
         stretches.append(found.join(kinds.where("n > 1").select("common", "whole"), ["common", "whole"]).select(
-            "doc", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end")))
+            *KEY, F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end")))
         several = kinds.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1").select("common")
-        crowded = kinds.join(several, "common").select("one.*").groupBy("doc").agg(
+        crowded = kinds.join(several, "common").select("one.*").groupBy(*KEY).agg(
             F.collect_list(F.struct("place", "first", "last")).alias("crowded"))
     return reduce(DataFrame.union, stretches)
 
@@ -313,12 +320,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool =
 
     ``with_text`` adds the remaining bytes, which may cut characters apart.
     Null counts as empty; texts shorter than ``length`` bytes keep everything;
-    doc_id must not repeat: rows that do are left whole.  An empty table gives
-    no rows.
+    doc_id may repeat or be null: each row counts as a text of its own.  An
+    empty table gives no rows.
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "repeats")
-    texts = documents.select(F.col("doc_id").alias("doc"), "text")
+    texts = documents.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"),
+                             F.xxhash64("doc_id", "text").alias("version"), "doc_id", "text")
     long = texts.where(F.octet_length("text") >= length)
     _anchor_rows(long, length).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
@@ -326,21 +334,21 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool =
     held = spark.read.parquet(f"{folder}/held")
     suffixes, crowds = held.agg(F.sum("n"), F.count_if(F.size("crowded") > 0)).first()
     partitions = 1 + (suffixes or 0) // PARTITION_SUFFIXES
-    runs = _runs(long.join(held.where("n > 0"), "doc").select("doc", "text", "anchors"), length, partitions)
+    runs = _runs(long.join(held.where("n > 0"), [*KEY]).select(*KEY, "text", "anchors"), length, partitions)
     _merge(runs, length).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
     if crowds:
-        crowded = held.where(F.size("crowded") > 0).select("doc", "crowded")
+        crowded = held.where(F.size("crowded") > 0).select(*KEY, "crowded")
         stretches = stretches.union(_count_crowded(long, crowded, length, folder))
-    stretches = stretches.groupBy("doc").agg(
-        F.collect_list(F.struct("start", "end")).alias("stretches"))
+    stretches = stretches.groupBy(*KEY).agg(
+        F.collect_set(F.struct("start", "end")).alias("stretches"))
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             rows = []
-            for doc, text, found in zip(batch["doc"].to_pylist(), batch["text"].to_pylist(), batch["stretches"]):
+            for doc, text, found in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["stretches"]):
                 raw, kept, done, spans, last = (text or "").encode(), [], 0, 0, -1
                 pairs = zip(*(found.values.field(k).to_pylist() for k in (0, 1))) if found.is_valid else ()
                 for start, end in sorted(pairs):
@@ -355,4 +363,4 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool =
             yield pa.RecordBatch.from_arrays([pa.array(c) if k else pa.array(c, pa.int64()) for k, c in enumerate(columns)],
                                              [field.split()[0] for field in schema.split(", ")])
 
-    return texts.join(stretches, "doc", "left").mapInArrow(cut, schema)
+    return texts.join(stretches, [*KEY], "left").mapInArrow(cut, schema)

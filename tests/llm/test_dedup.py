@@ -111,6 +111,15 @@ def test_repeated_passages_match_all_strings(spark):
     assert suffix_dedup.remove_repeats(frame(spark, []), 40).count() == 0
 
 
+def test_rows_with_one_doc_id_are_texts_of_their_own(spark):
+    rng = random.Random(12)
+    alone, shared = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (300, 100))
+    rows = [(1, alone), (1, f"x{shared}y"), (None, f"{shared} and more"), (None, "short"), (2, shared), (2, shared)]
+    found = suffix_dedup.remove_repeats(frame(spark, rows), 40).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == \
+        [(0, 5, 0), (0, 109, 100), (1, 102, 100), (1, 300, 0), (2, 100, 100), (2, 100, 100)]
+
+
 def test_crowded_half_strings_are_not_merged(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CROWD", 20)
     rng = random.Random(9)
@@ -123,7 +132,7 @@ def test_crowded_half_strings_are_not_merged(spark, monkeypatch):
     rows = [(key, noise(60) + passages[key % 7] + noise(60)) for key in range(420)]
     rows += [(1000 + key, rows[6][1]) for key in range(30)] + [(2000, "a" * 300), (2001, None)]
     documents = frame(spark, rows)
-    texts = documents.selectExpr("doc_id as doc", "text").where("octet_length(text) >= 40")
+    texts = documents.selectExpr("doc_id as doc", "0L as version", "text").where("octet_length(text) >= 40")
     held = suffix_dedup.repeated_anchors(suffix_dedup._anchor_rows(texts, 40)).collect()
     merged = Counter(anchor.half for row in held for anchor in row.anchors)
     assert max(merged.values(), default=0) <= 20 and sum(len(row.crowded) for row in held) > 300
