@@ -4,13 +4,18 @@ Assignments to password-like names, access keys and long hexadecimal runs are
 found by their format.  They also label a bounded sample of documents, from
 which the field learns to tag every token as the beginning of a secret, inside
 one, or outside, from its shape, its neighbouring words and the kind of file.
+So that it learns more than those formats, it also sees the same texts with
+random secrets of other alphabets, behind other names or none.
 All tokens of all texts are then decoded by Viterbi; secrets that no format
 covers are reported as kind ``tagged``.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,8 +31,12 @@ KINDS = ("assign", "access", "hex", "tagged")
 SLOT_BITS = 16
 TRAINING_ROWS = 1_000
 WINDOW = 12
-#: Training windows without a secret from each sampled text, taken from anywhere in it.
+#: Training windows without a secret from each sampled text, taken from anywhere in it; half are those most like one.
 QUIET_WINDOWS = 4
+#: Copies of each sampled text with other secrets in place of its own.
+ALTERED_COPIES = 2
+ALPHABETS = ("0123456789ABCDEF", string.digits + string.ascii_lowercase, string.digits + string.ascii_letters,
+             string.digits + string.ascii_letters + "+/", string.digits + string.ascii_letters + "!#$%&*?^~")
 #: Feature of the tokens that fill up the last window of a text.
 PADDING = 5 << SLOT_BITS
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -45,7 +54,11 @@ _SUSPECT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 _SHAPE = np.array([1 if 48 <= b < 58 else 2 if 65 <= b < 91 else 4 if 97 <= b < 103 else 8 if 103 <= b < 123
                    else 16 if chr(b) in "+/_.=-" else 32 if chr(b) in "\"'`" else 0 if b <= 32
                    else 64 if b < 128 else 128 for b in range(256)], np.uint8)
+_SIGNS = np.uint64(0b11110000)
 _LENGTHS = np.array([4, 8, 12, 16, 24, 40])
+_CHANGES = np.array([2, 5])
+# Digit, upper case and lower case; 0 for all other bytes.
+_CASE = np.array([1 if 48 <= b < 58 else 2 if 65 <= b < 91 else 3 if 97 <= b < 123 else 0 for b in range(256)], np.uint8)
 _CODE_SIGNS = np.isin(np.arange(256), [ord(c) for c in "{}[]()<>=;#$\\|"])
 
 
@@ -60,6 +73,26 @@ def find_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def altered(text: str, found: list[tuple[int, int, int]], seed: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with a random secret in place of each found one, and where those are."""
+    rng = random.Random(seed)
+    parts, spans, done, size = [], [], 0, 0
+    for start, kind, end in found:
+        if start < done:
+            continue
+        word = rng.choice(re.findall(r"[A-Za-z]{2,8}", text[max(0, start - 80):start]) or ["key"])
+        word = rng.choice((word, word.upper()))
+        name = rng.choice(("", "", f"{word}=", f"{word}_", f"{word}: "))
+        quote = rng.choice(("", "", '"'))
+        length = rng.choice((rng.randrange(10, 20), rng.randrange(20, 45)))
+        secret = name + quote + "".join(rng.choices(rng.choice(ALPHABETS), k=length)) + quote
+        parts += [text[done:start], secret]
+        size += start - done
+        spans.append((size, kind, size + len(secret)))
+        size, done = size + len(secret), end + (text[end:end + 1] in ('"', "'"))
+    return "".join(parts) + text[done:], spans
+
+
 class Field(NamedTuple):
     """Weights of the random field: one row per feature slot and tag, and between successive tags."""
 
@@ -67,19 +100,30 @@ class Field(NamedTuple):
     moves: np.ndarray
 
 
+def case_changes(data: np.ndarray, words: Words) -> np.ndarray:
+    """How often each token changes between digits, upper and lower case: many times in random strings."""
+    case = _CASE[data]
+    at = np.flatnonzero(case)
+    steps = np.zeros(len(data) + 1, np.int64)
+    steps[at[1:] + 1] = (np.diff(at) < 3) & (np.diff(case[at].astype(np.int8)) != 0)
+    total = np.cumsum(steps)
+    return total[words.ends] - total[np.minimum(words.starts + 1, words.ends)]
+
+
 def token_features(data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
-    """Feature slots of every token: shape, shape with file kind, previous, own and next word."""
+    """Feature slots of every token: shape of its letters, whole shape with file kind, previous, own and next word."""
     if not len(words.starts):
         return np.zeros((0, 5), np.int64)
     shape = np.bitwise_or.reduceat(_SHAPE[data], words.starts).astype(np.uint64)
     shape |= np.digitize(words.ends - words.starts, _LENGTHS).astype(np.uint64) << np.uint64(8)
+    shape |= np.digitize(case_changes(data, words), _CHANGES).astype(np.uint64) << np.uint64(11)
     signs = np.concatenate([[0], np.cumsum(_CODE_SIGNS[data])])[offsets]
     share = np.diff(signs) / np.maximum(1, np.diff(offsets))
     counts = np.diff(words.offsets)
     kind = np.repeat(np.digitize(share, [0.002, 0.02]).astype(np.uint64), counts)
     before, after = np.roll(words.hashes, 1), np.roll(words.hashes, -1)
     before[words.offsets[:-1][counts > 0]] = after[words.offsets[1:][counts > 0] - 1] = 0
-    parts = [shape, shape << np.uint64(2) | kind, before, words.hashes, after]
+    parts = [shape & ~_SIGNS, shape << np.uint64(2) | kind, before, words.hashes, after]
     return np.stack([((part * np.uint64(2 * k + 0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
                      | k << SLOT_BITS for k, part in enumerate(parts)], axis=1)
 
@@ -114,7 +158,7 @@ def train_field(features: np.ndarray, tags: np.ndarray, steps: int = 100, streng
                           for tag in range(3)], axis=1)
         slope = (np.append(slope.ravel(), (joint - pairs).ravel()) + strength * theta) / n
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        theta -= 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        theta -= 0.2 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     slots = np.zeros((PADDING + 1, 3), np.float32)
     slots[used] = theta[:-9].reshape(-1, 3)
     return Field(slots[:PADDING], theta[-9:].reshape(3, 3))
@@ -155,33 +199,51 @@ def decode(features: np.ndarray, edges: np.ndarray, field: Field) -> np.ndarray:
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows of a column: those with a secret, and QUIET_WINDOWS others of each text.
-
-    The others are those with the smallest hash of text and place.  The last
-    window of a text is filled up with outside tokens, as in decoding.
+    """Training windows of a column: those with a secret, those of altered copies, and QUIET_WINDOWS others of each text."""
+    own = [text or "" for text in texts.to_pylist()]
+    found = [find_formats(text) for text in own]
+    parts = [_cut(own, found, QUIET_WINDOWS)]
+    secret = [k for k, spans in enumerate(found) if spans]
+    for copy in range(ALTERED_COPIES if secret else 0):
+        copies = [altered(own[k], found[k], zlib.crc32(own[k].encode()) + copy) for k in secret]
+        parts.append(_cut(*map(list, zip(*copies)), 0))
+    features, tags = zip(*parts)
+    return np.concatenate(features), np.concatenate(tags)
+
+
+def _cut(texts: list[str], found: list[list[tuple[int, int, int]]], quiet: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and tags of all windows that touch a found secret, and of ``quiet`` others of each text.
+
+    Half of the others hold the most changes of case, as random strings do; the
+    rest, and ties, go by the hash of text and place.  The last window of a text
+    is filled up with outside tokens, as in decoding.
     """
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pa.array(texts, pa.string()))
     words = split_words(data, offsets)
-    features = token_features(data, offsets, words)
-    chosen, tagged = [], []
-    for row, text in enumerate(texts.to_pylist()):
+    features, changes = token_features(data, offsets, words), case_changes(data, words)
+    chosen, tagged = [np.zeros((0, WINDOW, 5), np.int64)], [np.zeros((0, WINDOW), np.int64)]
+    for row, text in enumerate(texts):
         first, last = words.offsets[row], words.offsets[row + 1]
         count = -(-(last - first) // WINDOW)
         tags = np.full(count * WINDOW, OUTSIDE)
         own = np.full((count * WINDOW, 5), PADDING)
         own[:last - first] = features[first:last]
-        for start, _, end in find_formats(text or ""):
+        for start, _, end in found[row]:
             a, b = (len(text[:p].encode()) + offsets[row] for p in (start, end))
             hit = np.flatnonzero((words.starts[first:last] < b) & (words.ends[first:last] > a))
             tags[hit], tags[hit[:1]] = INSIDE, BEGIN
         tags = tags.reshape(-1, WINDOW)
         secret = tags.any(axis=1)
         order = np.argsort(mix(words.hashes[first:last].sum(dtype=np.uint64) + np.arange(count, dtype=np.uint64)))
-        taken = np.concatenate([np.flatnonzero(secret), order[~secret[order]][:QUIET_WINDOWS]])
+        order = order[~secret[order]]
+        most = np.zeros(count * WINDOW, np.int64)
+        most[:last - first] = changes[first:last]
+        alike = order[np.argsort(-most.reshape(-1, WINDOW).max(axis=1)[order], kind="stable")][:quiet // 2]
+        others = order[~np.isin(order, alike)][:quiet - len(alike)]
+        taken = np.concatenate([np.flatnonzero(secret), alike, others])
         chosen.append(own.reshape(-1, WINDOW, 5)[taken])
         tagged.append(tags[taken])
-    return (np.concatenate([np.zeros((0, WINDOW, 5), np.int64), *chosen]),
-            np.concatenate([np.zeros((0, WINDOW), np.int64), *tagged]))
+    return np.concatenate(chosen), np.concatenate(tagged)
 
 
 def training_ids(documents: DataFrame, rows: int) -> DataFrame:

@@ -1,4 +1,5 @@
 """All addresses, numbers and credentials here are made up for the tests."""
+import itertools
 import random
 import re
 
@@ -46,6 +47,53 @@ def test_secret_tagger_generalises(spark):
     assert all(found[k].spans == "" for k in [*range(100, 160), 300, 301])
 
 
+def test_secrets_without_a_known_format(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def key(signs, n): return "".join(rng.choice(signs) for _ in range(n))
+    def prose(n): return " ".join(key(letters, rng.randrange(2, 11)) for _ in range(n))
+    # Made-up texts: the training part holds no credential but hexadecimal tokens.
+    rows = [(k, f'{prose(30)} token = "{key("0123456789abcdef", 40)}" {prose(20)}') for k in range(300)]
+    rows += [(1000 + k, f"{prose(40)} {key(letters, 5)}.{k}@mail{k % 9}.example.com {prose(9)}") for k in range(300)]
+    field = secrets.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    mixed = letters + letters.upper() + "0123456789"
+    planted = [lambda: f"the passphrase is {key(mixed + '!#%&', 16)} for now", lambda: f"use ghp_{key(mixed, 36)} to push",
+               lambda: f"AUTH={key(mixed, 24)} in the settings", lambda: f"key {key('0123456789ABCDEF', 32)} expires"]
+    clean = ["see https://www.example.com/news/2026/07/04/index.html for more", "at 2026-07-04T12:30:00Z the run ended",
+             "version 12.4.1-rc2 of internationalization", "call +49 30 1234567 or write to Anna.Smith@example.org",
+             "the COVID-19 figures of McDonald's in New-York", "invoice 2026/000123 over 1,234,567.89 EUR"]
+    texts = [(100 * n + k, f"{prose(20)} {plant()} {prose(20)}") for n, plant in enumerate(planted) for k in range(40)]
+    texts += [(1000 + k, f"{prose(20)} {text} {prose(20)}") for k, text in enumerate(clean * 20)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"), field).collect()
+    hit = [sum(any(s.kind == 3 for s in r.spans) for r in found if r.doc_id // 100 == n) for n in range(4)]
+    wrong = [sum(bool(r.spans) for r in found if r.doc_id >= 1000 and (r.doc_id - 1000) % len(clean) == n) for n in range(len(clean))]
+    assert min(hit) >= 34 and sum(wrong) <= 3, (hit, wrong)
+
+
+def test_secret_formats_equal_plain_patterns():
+    plain = (re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII),
+             re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+"))
+    rng = random.Random(8)
+    pieces = ["Token", "apikey", "API_KEY", "secret", " ", ":", "=", '"', "'", "AKIA", "AKIAQ7Z", "ZX81", "0a1b2c3d", "ff", "/+", "\u0130", "\u017f", "é", "\n"]
+    for _ in range(5000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(25)))
+        expected = [(m.start(), 0, m.end()) for m in plain[0].finditer(text) if len(m[2]) >= 12]
+        expected += [(m.start(), k, m.end()) for k, least in ((1, 18), (2, 16)) for m in plain[k].finditer(text) if len(m[0]) >= least]
+        assert secrets.find_formats(text) == sorted(expected), text
+
+
+def test_viterbi_equals_all_tag_paths():
+    rng = np.random.default_rng(7)
+    for _ in range(40):
+        local, moves = rng.normal(0, 2, (5, 3)), rng.normal(0, 1, (3, 3))
+
+        def worth(path):
+            full = (secrets.OUTSIDE, *path, secrets.OUTSIDE)
+            return sum(local[range(5), path]) + sum(moves[a, b] for a, b in zip(full, full[1:]))
+        assert tuple(secrets.viterbi(local, moves)) == max(itertools.product(range(3), repeat=5), key=worth)
+
+
 def test_long_chains_of_patterns_are_followed_to_their_end(spark):
     edges = [("p0", f"seed{k}", True) for k in range(3)] + [("p0", f"new0-{k}", False) for k in range(2)]
     for n in range(1, 7):
