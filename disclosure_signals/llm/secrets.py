@@ -102,12 +102,13 @@ class Field(NamedTuple):
 
 def case_changes(data: np.ndarray, words: Words) -> np.ndarray:
     """How often each token changes between digits, upper and lower case: many times in random strings."""
+    if not len(words.starts):
+        return np.zeros(0, np.int64)
     case = _CASE[data]
-    at = np.flatnonzero(case)
-    steps = np.zeros(len(data) + 1, np.int64)
-    steps[at[1:] + 1] = (np.diff(at) < 3) & (np.diff(case[at].astype(np.int8)) != 0)
-    total = np.cumsum(steps)
-    return total[words.ends] - total[np.minimum(words.starts + 1, words.ends)]
+    steps = np.zeros(len(data), np.uint8)
+    steps[1:] = (case[1:] != case[:-1]) & (case[1:] > 0) & (case[:-1] > 0)
+    steps[words.starts] = 0
+    return np.add.reduceat(steps, words.starts, dtype=np.int64)
 
 
 def token_features(data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
@@ -186,8 +187,9 @@ def decode(features: np.ndarray, edges: np.ndarray, field: Field) -> np.ndarray:
     are searched.
     """
     local = sum(field.slots[features[:, k]] for k in range(features.shape[1]))
-    gain = 2 * float(field.moves.max() - field.moves.min())
-    open_at = np.flatnonzero(local[:, OUTSIDE] - local[:, 1:].max(axis=1) <= gain)
+    moves = field.moves
+    gain = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE]).max(axis=1)
+    open_at = np.flatnonzero((local[:, 1:] + gain[1:] >= local[:, [OUTSIDE]]).any(axis=1))
     tags = np.zeros(len(local), np.int8)
     if len(open_at):
         starts = np.isin(open_at, edges)
