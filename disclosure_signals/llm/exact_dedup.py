@@ -115,7 +115,9 @@ def without_duplicates(documents: DataFrame) -> DataFrame:
     digest = F.sha2(normalised(F.col("text")), 256)
     dropped = deduplicate(documents).where("not kept").select(
         F.col("doc_id").alias("_dropped_id"), F.col("digest").alias("_dropped_digest")).distinct()
-    marked = documents.withColumn("_digest", digest)
+    # Longer than any column's name, so it replaces none.
+    name = "_" * max(map(len, documents.columns)) + "digest"
+    marked = documents.withColumn(name, digest)
     return marked.join(dropped, (marked["doc_id"] == dropped["_dropped_id"])
-                       & (marked["_digest"] == dropped["_dropped_digest"]), "left_anti") \
-        .dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+                       & (marked[name] == dropped["_dropped_digest"]), "left_anti") \
+        .dropDuplicates(["doc_id", name]).drop(name)

@@ -21,8 +21,9 @@ def test_exact_groups_and_colliding_digests(spark):
         found = exact_dedup.deduplicate(frame(spark, rows), digest=digest).collect()
         assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == expected
         assert len(found) == len(rows) and all(r.kept == (r.doc_id == r.keep_id) for r in found)
-    kept = exact_dedup.without_duplicates(frame(spark, rows))
-    assert kept.columns == ["doc_id", "text", "digest", "component"]
+    kept = exact_dedup.without_duplicates(frame(spark, rows).withColumn("_digest", F.lit(5)))
+    assert kept.columns == ["doc_id", "text", "digest", "component", "_digest"]
+    assert {r["_digest"] for r in kept.collect()} == {5}
     assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7, 8]
     assert exact_dedup.deduplicate(frame(spark, [])).count() == 0
 

@@ -23,6 +23,25 @@ def test_formats_equal_plain_patterns():
             [m.span() for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+def test_card_and_phone_formats_equal_plain_patterns():
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(sum(divmod(d, 10)) for d in doubled) % 10 == 0
+
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+    rng, hits = random.Random(3), [0, 0]
+    for _ in range(30_000):
+        text = "".join(rng.choice(("0", "4", "17", "925", "6011", " ", "-", "+", "(", ".", "a", "\u0663")) for _ in range(rng.randrange(16)))
+        digits = re.compile("[0-9]")
+        expected = [[m.span() for m in card.finditer(text)
+                     if 12 <= len(digits.findall(m[0])) <= 19 and luhn(digits.findall(m[0]))],
+                    [m.span() for m in phone.finditer(text) if 9 <= len(digits.findall(m[0])) <= 15]]
+        found = personal_data.find_formats(text)
+        assert [[(a, b) for a, k, b in found if k == kind] for kind in (2, 3)] == expected, text
+        hits = [n + len(e) for n, e in zip(hits, expected)]
+    assert min(hits) > 100
+
+
 def test_context_patterns_find_new_identifiers(spark):
     rows = [(k, f"filler words member id 4111 1111 1111 111{1} and" if k == 0 else f"text number {k} member mail u{k}@example.org end")
             for k in range(6)]

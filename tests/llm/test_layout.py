@@ -1,6 +1,7 @@
 import os
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,3 +80,25 @@ def test_shards_move_only_into_the_new_one(spark):
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     counts = np.bincount(sharding.jump_hash(keys, 8), minlength=8)
     assert counts.min() > 2300 and (sharding.jump_hash(keys, 1) == 0).all()
+
+
+def test_jump_hash_equals_one_key_at_a_time():
+    def plain(key, shards):
+        place, jump = -1, 0
+        while jump < shards:
+            place = jump
+            key = (key * 2862933555777941757 + 1) % 2**64
+            jump = int((place + 1) * (2**31 / ((key >> 33) + 1)))
+        return place
+
+    keys = np.random.default_rng(2).integers(0, 2**64, 500, np.uint64)
+    for shards in (1, 2, 8, 9, 1000):
+        assert sharding.jump_hash(keys, shards).tolist() == [plain(int(key), shards) for key in keys]
+
+
+def test_shards_report_size_and_checksum(spark):
+    rows = [(1, "aé"), (2, None), (None, ""), (3, "x" * 100_000), (3, "x" * 100_000)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == \
+        Counter((d, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for d, t in rows)
+    assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string"), 8).count() == 0
