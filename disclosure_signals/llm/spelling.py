@@ -170,6 +170,15 @@ def _named(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(name, "node long, word string, n long")
 
 
+def _sorted(frame: DataFrame) -> DataFrame:
+    """Ask for a join by sorting both sides.
+
+    A word makes many rows in Python, which Spark's size estimates take for
+    few: it would gather them in the driver to broadcast them.
+    """
+    return frame.hint("merge")
+
+
 def _next_stride(left: Column) -> Column:
     """The largest power of two that fits into ``left`` letters, and 0 at the end of a word."""
     return F.when(left > 0, F.call_function("shiftleft", F.lit(1), F.length(F.bin(left)) - 1)).otherwise(0)
@@ -195,7 +204,7 @@ def near_words(words: DataFrame) -> DataFrame:
     def step(states: DataFrame, edges: DataFrame, level: int) -> None:
         left = F.col("left") - _next_stride(F.col("left"))
         ways = edges.repartition("node", "label").distinct()
-        states.join(ways, ["node", "label"]).where("child != word").select(
+        states.join(_sorted(ways), ["node", "label"]).where("child != word").select(
             "word", F.col("child").alias("node"), F.get("rest", F.lit(1)).alias("label"), left.alias("left"),
             F.slice("rest", 2, F.size("rest")).alias("rest"), _next_stride(left).alias("stride")) \
             .write.partitionBy("stride").parquet(f"{folder}/level={level}")
@@ -211,7 +220,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     named = _named(words)
     found = reached(0).select("word", "node").distinct()
-    pairs = found.join(named.toDF("word", "a", "a_n"), "word").join(named.toDF("node", "b", "b_n"), "node") \
+    pairs = found.join(_sorted(named.toDF("word", "a", "a_n")), "word") \
+        .join(_sorted(named.toDF("node", "b", "b_n")), "node") \
         .where(F.levenshtein("a", "b", 1) == 1)
     return pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),

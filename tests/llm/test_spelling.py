@@ -1,6 +1,7 @@
 import random
 
 from disclosure_signals.llm import spelling
+from disclosure_signals.session import scratch_path
 
 
 def one_edit(a, b):
@@ -36,6 +37,13 @@ def test_near_words_and_forms_equal_a_plain_search(spark):
     assert spelling.spelling_forms(table.limit(0)).count() == 0
 
 
+def test_search_gathers_no_words_in_the_driver(spark, capsys):
+    table = spark.createDataFrame([(w, 3) for w in made_up_words()], "word string, n long")
+    table.write.parquet(folder := scratch_path(spark, "made-up-words"))
+    spelling.near_words(spark.read.parquet(folder)).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_words_are_letter_runs(spark):
     rows = [("Straße STRASSE straße",), ("ÀÉ-àé ÿþ×÷ abc1def – ‘abc’",), (None,), ("",), ("straße" * 3000 + "ž",)]
     documents = spark.createDataFrame([(t, 1) for (t,) in rows], "text string, n int")
