@@ -154,3 +154,12 @@ def test_landed_feed_files_arrive_once_over_restarts(spark, tmp_path):
         [("1", "01"), ("2", "01"), ("3", "02"), ("4", "03"), ("7", "06")]
     assert {r.company_name for r in landed} == {"A & B"} and {r.event_type for r in landed} == {"DEAL"}
     assert [r.poll_id for r in spark.read.parquet(str(tmp_path / "broken")).collect()] == [4]
+
+
+def test_first_sightings_need_no_python_per_filing(spark, tmp_path, capsys):
+    from disclosure_signals.streaming.sightings import first_sightings
+
+    (tmp_path / "polls").mkdir()
+    polls = spark.readStream.schema("fingerprint string, polled_at timestamp, poll_id long").parquet(str(tmp_path / "polls"))
+    first_sightings(polls, polls.select("fingerprint")).explain()
+    assert "StateStoreSave" in (plan := capsys.readouterr().out) and "TransformWithState" not in plan
