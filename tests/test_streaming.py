@@ -163,3 +163,17 @@ def test_first_sightings_need_no_python_per_filing(spark, tmp_path, capsys):
     polls = spark.readStream.schema("fingerprint string, polled_at timestamp, poll_id long").parquet(str(tmp_path / "polls"))
     first_sightings(polls, polls.select("fingerprint")).explain()
     assert "StateStoreSave" in (plan := capsys.readouterr().out) and "TransformWithState" not in plan
+
+
+def test_a_filing_that_lands_again_keeps_its_file(spark, tmp_path):
+    """Filings made up for the test."""
+    filings = spark.createDataFrame([("1", "Société", "2026-07-01T10:00:00"), ("2", None, "2026-07-02T10:00:00")],
+                                    "accession_number string, company_name string, ingested_at string")
+    landed = []
+    for _ in range(2):
+        LY.append_bronze_load(filings, str(tmp_path), "a")
+        landed.append(sorted((str(f), f.read_text()) for f in tmp_path.glob("*/*.json")))
+    assert landed[0] == landed[1]
+    assert [text for _, text in landed[0]] == [
+        '{"accession_number":"1","company_name":"Société","ingested_at":"2026-07-01T10:00:00"}\n',
+        '{"accession_number":"2","ingested_at":"2026-07-02T10:00:00"}\n']
