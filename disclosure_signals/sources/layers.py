@@ -9,7 +9,7 @@ from multiprocessing.pool import ThreadPool
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import StorageLevel, TaskContext, inheritable_thread_target
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,20 +184,20 @@ def append_load(rows: DataFrame, path: str, load: str) -> None:
     Writing the same ``load`` again, after a failure, replaces only those
     folders.  Readers see them as part of the month, and a month that is
     rebuilt or merged replaces them with its other files.  Each month is a
-    write of its own, several at a time: a micro-batch holds few of them.
+    write of its own, several at a time, which reads that month only: the
+    micro-batch is staged by month first.
     """
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = scratch_path(rows.sparkSession, "load")
+    write_layer(rows, staged)
+    fresh = rows.sparkSession.read.schema(rows.schema).parquet(staged)
 
     def write_month(key: Row) -> None:
-        month_rows(rows, *key).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(
+        month_rows(fresh, *key).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(
             f"{path.rstrip('/')}/filing_year={key[0]}/filing_month={key[1]}/load-{load}")
 
-    try:
-        months = rows.select(*PARTITION_COLUMNS).distinct().collect()
-        with ThreadPool(PARALLEL_WRITES) as pool:
-            pool.map(inheritable_thread_target(rows.sparkSession)(write_month), months)
-    finally:
-        rows.unpersist()
+    months = fresh.select(*PARTITION_COLUMNS).distinct().collect()
+    with ThreadPool(PARALLEL_WRITES) as pool:
+        pool.map(inheritable_thread_target(rows.sparkSession)(write_month), months)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
