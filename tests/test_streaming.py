@@ -156,6 +156,29 @@ def test_landed_feed_files_arrive_once_over_restarts(spark, tmp_path):
     assert [r.poll_id for r in spark.read.parquet(str(tmp_path / "broken")).collect()] == [4]
 
 
+def test_landed_feed_files_are_read_once_for_ingestion_and_quarantine(spark, tmp_path, monkeypatch):
+    """Feed documents made up for the test, one of them cut off."""
+    from disclosure_signals.sources import feed
+
+    text = ("<feed><entry><title>8-K - Café (0000000001) (Filer)</title><link href='x'/><summary>Item 1.01: x</summary>"
+            "<updated>2026-07-01T10:00:00-04:00</updated><category term='8-K'/>"
+            "<id>urn:filing:accession-number=1</id></entry></feed>")
+    (tmp_path / "20260701T100100000000-1-200.xml").write_text(text, encoding="utf-8")
+    (tmp_path / "20260701T100200000000-2-200.xml").write_text(text[:-9], encoding="utf-8")
+    opened, read_files, quarantined = [], feed.stream_feed_files, []
+    monkeypatch.setattr(feed, "stream_feed_files", lambda *args: opened.append(args) or read_files(*args))
+    run = ST.run_feed_quarantine
+    monkeypatch.setattr(ST, "run_feed_quarantine",
+                        lambda polls, path, checkpoint: quarantined.append(path) or run(polls, path, checkpoint))
+    rules = spark.createDataFrame([("DEAL", "1.01", 3)], "event_type string, item_code string, severity_score int")
+    seen = spark.createDataFrame([], "fingerprint string, first_seen_at timestamp")
+    landed = jobs.ingest_feed_files(spark, str(tmp_path), rules, seen).collect()
+    assert len(opened) == 1
+    assert [(r.accession_number, r.company_name, r.ingested_at) for r in landed] == [("1", "Café", "2026-07-01T10:01:00")]
+    assert [(r.poll_id, r.size_bytes) for r in spark.read.parquet(*quarantined).collect()] == \
+        [(2, len(text.encode()) - 9)]
+
+
 def test_first_sightings_need_no_python_per_filing(spark, tmp_path, capsys):
     from disclosure_signals.streaming.sightings import first_sightings
 
