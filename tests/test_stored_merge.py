@@ -28,6 +28,29 @@ def test_merge_keeps_every_other_row_of_stored_silver(spark, sf001, tmp_path):
     assert len(after) > len(before) / 2
 
 
+def test_merge_reads_each_document_once(spark, sf001, tmp_path):
+    """Filings made up for the test, one of them broken."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    filing = '{"accession_number": "%d", "company_name": "A", "form_type": "8-K", "filed_date": "2026-0%d-01"}'
+    documents = spark.createDataFrame(
+        [(f"2026-07-01/{k}.json", filing % (k, k)) for k in (1, 2, 3)] + [("2026-07-01/4.json", '{"accession')],
+        "path string, content string").selectExpr("*", "timestamp'2026-07-01' AS modified_at", "length(content) AS size_bytes")
+    silver, rejected = str(tmp_path / "silver"), []
+    for _ in range(2):
+        read.value = 0
+        batch.merge_documents(spark, documents.mapInArrow(count, documents.schema), load_table(spark, sf001, "event_rules"),
+                              silver, lambda rows: rejected.extend(r.path for r in rows.collect()))
+        assert read.value == 4
+    assert rejected == ["2026-07-01/4.json"] * 2
+    assert sorted(r.accession_number for r in LY.read_silver(spark, silver).collect()) == ["1", "2", "3"]
+
+
 def test_unreadable_silver_stops_the_merge(spark, sf001, tmp_path):
     rules = load_table(spark, sf001, "event_rules")
     new = batch.silver_versions(load_table(spark, sf001, "bronze_corrections").limit(3), rules)
