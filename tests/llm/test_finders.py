@@ -2,6 +2,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -226,3 +227,18 @@ def test_toxicity_on_held_out_texts(spark):
     found = dict(tuple(r) for r in documents.select("doc_id", toxicity.score(documents["text"], model)).collect())
     assert all((found[k] >= 0.5) == bool(y) for k, y in labels[300:])
     assert found[900] == found[901] < 0.5
+
+
+def test_toxicity_training_holds_few_bytes_per_feature():
+    rng = np.random.default_rng(3)
+    letters = [np.frombuffer(b, np.uint8) for b in (b"abcdefgh", b"stuvwxyz")]
+    toxic = np.arange(400) % 2
+    texts = pa.array([rng.choice(letters[y], 15_000).tobytes().decode() for y in toxic])
+    tracemalloc.start()
+    try:
+        model = toxicity.train(texts, toxic, steps=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.count_nonzero(model.weights) > 100_000
+    assert peak < 250_000_000
