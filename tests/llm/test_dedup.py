@@ -139,3 +139,12 @@ def test_crowded_half_strings_are_not_merged(spark, monkeypatch):
     assert max(merged.values(), default=0) <= 20 and sum(len(row.crowded) for row in held) > 300
     found = suffix_dedup.remove_repeats(documents, 40).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == removed(rows, 40)
+
+
+def test_state_is_read_back_once_and_stored(spark, tmp_path):
+    landed = spark.createDataFrame([("aa", 1, 3, "x"), ("aa", 2, 5, "y"), ("bb", 3, 1, "x")],
+                                   "digest string, doc_id long, n_chars long, locator string")
+    landed.write.parquet(f"{tmp_path}/landed/one")
+    state = exact_dedup.update_state(spark, f"{tmp_path}/landed", f"{tmp_path}/checkpoint")
+    assert sorted(tuple(r) for r in state.collect()) == [("aa", 2, "y", 2), ("bb", 3, "x", 1)]
+    assert state.inputFiles()
