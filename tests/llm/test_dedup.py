@@ -141,6 +141,27 @@ def test_crowded_half_strings_are_not_merged(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in found} == removed(rows, 40)
 
 
+def test_lines_repeated_within_a_text_go_on_once(spark, monkeypatch):
+    rng = random.Random(14)
+
+    def noise(most):
+        return "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(most)))
+
+    # Made-up lines, repeated side by side or with other text in between.
+    line, long_line = "ijklmnop\n", "".join(rng.choice("ijklmnop") for _ in range(90))
+    rows = [(key, noise(60) + line * rng.randrange(5, 90) + noise(60)) for key in range(60)]
+    rows += [(100 + key, "".join(long_line + noise(50) for _ in range(8))) for key in range(30)]
+    rows += [(200, "xyz" * 100), (201, "q" * 39), (202, "r" * 41), (203, None)]
+    documents = frame(spark, rows)
+    texts = documents.selectExpr("doc_id as doc", "0L as version", "text").where("octet_length(text) >= 40")
+    per_text = suffix_dedup._anchor_rows(texts, 40).where("half IS NOT NULL").groupBy("doc", "half").count()
+    assert per_text.where("doc < 100").agg(F.max("count")).first()[0] <= 4
+    for crowd in (20, 1_000):
+        monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+        found = suffix_dedup.remove_repeats(documents, 40).collect()
+        assert {r.doc_id: tuple(r)[1:] for r in found} == removed(rows, 40)
+
+
 def test_state_is_read_back_once_and_stored(spark, tmp_path):
     landed = spark.createDataFrame([("aa", 1, 3, "x"), ("aa", 2, 5, "y"), ("bb", 3, 1, "x")],
                                    "digest string, doc_id long, n_chars long, locator string")
